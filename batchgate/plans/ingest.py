@@ -291,40 +291,54 @@ def rejection_report(t: BatchTables, plan: DataFrame) -> DataFrame:
     return summarize_offenders(offenders)
 
 
+def publish_plan(t: BatchTables, store: Store, plan: DataFrame, as_of=DEFAULT_AS_OF) -> None:
+    """Publish every committed batch of ``plan`` that the store has not logged yet."""
+    committed = plan.where(F.col("status") == COMMITTED).select("batch_id", "ingest_id")
+    pending = committed.join(store.logged_ids(), "ingest_id", "left_anti")
+    if pending.limit(1).count() == 0:
+        return
+    experiments = stage_experiments(read_manifest(t.batches, t.manifest_lines), as_of).join(
+        pending, "batch_id"
+    )
+    resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
+    results = drop_incomplete(resolved).join(pending, "batch_id")
+    log_rows = plan.join(pending.select("batch_id"), "batch_id", "left_semi")
+    store.publish(experiments, results, log_rows)
+
+
+def write_reports(t: BatchTables, plan: DataFrame, folder: str) -> None:
+    """Rejection messages and the drop report of the judged batches."""
+    root = folder.rstrip("/")
+    rejection_report(t, plan).write.mode("overwrite").parquet(f"{root}/rejections")
+    resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
+    drop_report(resolved).write.mode("overwrite").parquet(f"{root}/drop_report")
+
+
+PLAN_COLUMNS = (
+    "batch_id",
+    "status",
+    "failed_check",
+    "ingest_id",
+    "n_experiments",
+    "n_results",
+    "n_results_dropped",
+)
+
+
 def ingest_all_batches(
     t: BatchTables,
     store: Store,
     as_of=DEFAULT_AS_OF,
-    write_reports: bool = True,
+    reports: bool = True,
 ) -> DataFrame:
     """Validate every pending batch in submission order and publish each one
     that passes, all-or-nothing per batch.  Returns one row per batch:
     batch_id, status, failed_check, ingest_id and the three counts."""
     plan = plan_ingest(t)
-    committed = plan.where(F.col("status") == COMMITTED).select("batch_id", "ingest_id")
-    pending = committed.join(store.logged_ids(), "ingest_id", "left_anti")
-    if pending.limit(1).count() > 0:
-        experiments = stage_experiments(read_manifest(t.batches, t.manifest_lines), as_of).join(
-            pending, "batch_id"
-        )
-        resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
-        results = drop_incomplete(resolved).join(pending, "batch_id")
-        log_rows = plan.join(pending.select("batch_id"), "batch_id", "left_semi")
-        store.publish(experiments, results, log_rows)
-    if write_reports:
-        root = store.root.rstrip("/")
-        rejection_report(t, plan).write.mode("overwrite").parquet(f"{root}/reports/rejections")
-        resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
-        drop_report(resolved).write.mode("overwrite").parquet(f"{root}/reports/drop_report")
-    return plan.select(
-        "batch_id",
-        "status",
-        "failed_check",
-        "ingest_id",
-        "n_experiments",
-        "n_results",
-        "n_results_dropped",
-    )
+    publish_plan(t, store, plan, as_of)
+    if reports:
+        write_reports(t, plan, f"{store.root.rstrip('/')}/reports")
+    return plan.select(*PLAN_COLUMNS)
 
 
 def only_batch(t: BatchTables, batch_id: int) -> BatchTables:

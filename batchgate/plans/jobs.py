@@ -325,11 +325,11 @@ def ingest_all_batches(spark: SparkSession, tables_dir: str, store_dir: str | No
     """Ingest every pending batch in submission order into ``store_dir``.
 
     The store starts from the folder's own experiments, de_results and
-    ingest_log.  Without ``store_dir`` the store lives in the shared folder
-    under a name derived from ``tables_dir``, so a rerun resumes it.
+    ingest_log.  Pass the same ``store_dir`` again to resume an interrupted
+    run; without it a new store folder is made in the shared folder.
     """
     t = _t(spark, tables_dir)
-    root = store_dir or shared_path(spark, "store", stable_name(tables_dir))
+    root = store_dir or shared_path(spark, "store", fresh_name("all"))
     return I.ingest_all_batches(t, _store(spark, t, root))
 
 
@@ -364,3 +364,34 @@ def ingest_one_batch(
             raise I.IngestRejected(-1, "no batch passes", 0, "")
     root = store_dir or shared_path(spark, "store", fresh_name("one"))
     return I.ingest_one_batch(t, _store(spark, t, root), batch_id)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _work_dir(spark: SparkSession, kind: str, work_dir: str | None) -> str:
+    return work_dir or shared_path(spark, "streams", fresh_name(kind))
+
+
+def streaming_drop_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the result lines and return the drop counts once all have been read.
+
+    Pass the same ``work_dir`` again to resume; without it a new one is made.
+    """
+    from batchgate.streaming.drop_report import streaming_drop_report as run
+
+    return run(spark, tables_dir, _work_dir(spark, "drops", work_dir))
+
+
+def streaming_batch_verdicts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the batch tables and return each batch's current verdict."""
+    from batchgate.streaming.verdicts import streaming_batch_verdicts as run
+
+    return run(spark, tables_dir, _work_dir(spark, "verdicts", work_dir))
+
+
+def streaming_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the batch tables, ingesting batches as they complete."""
+    from batchgate.streaming.ingest import streaming_ingest as run
+
+    return run(spark, tables_dir, _work_dir(spark, "ingest", work_dir))
