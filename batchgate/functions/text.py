@@ -92,16 +92,13 @@ def is_number(c: Column | str) -> Column:
 
 
 def to_double(c: Column | str) -> Column:
-    """Parse number text (see :data:`NUMBER_PATTERN`); anything else is NULL."""
+    """Parse number text (see :data:`NUMBER_PATTERN`); anything else is NULL.
+
+    Spark's cast reads every accepted form except a signed nan, the only case
+    in which it returns NULL for text that matched the pattern.
+    """
     c = col_(c)
-    low = F.lower(c)
-    return (
-        F.when(~c.rlike(NUMBER_PATTERN), F.lit(None).cast("double"))
-        .when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-        .when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .otherwise(c.try_cast("double"))
-    )
+    return F.when(c.rlike(NUMBER_PATTERN), F.coalesce(c.try_cast("double"), F.lit(float("nan"))))
 
 
 def is_malformed_number(c: Column | str) -> Column:

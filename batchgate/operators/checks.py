@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.text import (
     codepoints,
-    file_id,
     has_non_ascii,
     is_bad_date,
     is_csv,
     nullify,
 )
-from batchgate.operators.staging import line_problems, manifest_ids
+from batchgate.operators.results import ResultLines
+from batchgate.operators.staging import manifest_ids
 from batchgate.operators.unicode_ids import with_normalized
 from batchgate.schemas import (
     DECLARED_MANIFEST_HEADER,
@@ -107,34 +107,28 @@ def check_new_ids(manifest_lines: DataFrame, experiments: DataFrame) -> DataFram
     )
 
 
-def check_malformed_lines(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
+def check_malformed_lines(r: ResultLines) -> DataFrame:
     """Result lines with an unparsable number or the wrong field count."""
-    lines = line_problems(result_files, result_lines)
-    return lines.where(F.col("bad_value").isNotNull() | F.col("ragged")).select(
-        "batch_id",
-        F.concat(
-            F.col("file_name"),
-            F.lit(": "),
-            F.coalesce(F.col("bad_value"), F.lit("ragged line")),
-        ).alias("offender"),
+    return r.problem_lines().select(
+        "batch_id", F.concat(F.col("file_name"), F.lit(": "), F.col("problem")).alias("offender")
     )
 
 
-def line_file_ids(result_lines: DataFrame) -> DataFrame:
-    """Distinct (batch_id, file_id) of '.csv' files that hold at least one line."""
+def malformed_line_counts(r: ResultLines) -> DataFrame:
+    """(batch_id, n_offenders) of check_malformed_lines, from per-file counts."""
     return (
-        result_lines.where(is_csv("file_name"))
-        .select("batch_id", "file_name")
-        .distinct()
-        .select("batch_id", file_id("file_name").alias("file_id"))
+        r.files.groupBy("batch_id")
+        .agg(F.sum("n_problems").alias("n_offenders"))
+        .where(F.col("n_offenders") > 0)
     )
 
 
-def check_orphan_files(manifest_lines: DataFrame, result_lines: DataFrame) -> DataFrame:
+def check_orphan_files(manifest_lines: DataFrame, r: ResultLines) -> DataFrame:
     """Files with lines whose id matches no manifest id of the batch; non-ASCII
     ids are followed by their code points."""
     ids = manifest_ids(manifest_lines).withColumnRenamed("experiment_id", "file_id")
-    orphans = line_file_ids(result_lines).join(ids, ["batch_id", "file_id"], "left_anti")
+    with_lines = r.files.select("batch_id", F.col("file_experiment_id").alias("file_id"))
+    orphans = with_lines.join(ids, ["batch_id", "file_id"], "left_anti")
     fid = F.col("file_id")
     return orphans.select(
         "batch_id",
@@ -144,45 +138,42 @@ def check_orphan_files(manifest_lines: DataFrame, result_lines: DataFrame) -> Da
     )
 
 
-def check_missing_files(manifest_lines: DataFrame, result_lines: DataFrame) -> DataFrame:
+def check_missing_files(manifest_lines: DataFrame, r: ResultLines) -> DataFrame:
     """Manifest lines whose id contributed no result line (repeats each count)."""
     lines = manifest_lines.select("batch_id", nullify("experiment_id").alias("file_id")).where(
         F.col("file_id").isNotNull()
     )
-    return lines.join(line_file_ids(result_lines), ["batch_id", "file_id"], "left_anti").select(
+    with_lines = r.files.select("batch_id", F.col("file_experiment_id").alias("file_id"))
+    return lines.join(with_lines, ["batch_id", "file_id"], "left_anti").select(
         "batch_id", F.col("file_id").alias("offender")
     )
 
 
-def check_usable_rows(manifest_lines: DataFrame, usable: DataFrame) -> DataFrame:
+def check_usable_rows(manifest_lines: DataFrame, r: ResultLines) -> DataFrame:
     """Manifest lines whose every result line was dropped (or never read)."""
     lines = manifest_lines.select("batch_id", nullify("experiment_id").alias("experiment_id")).where(
         F.col("experiment_id").isNotNull()
     )
-    kept = usable.select("batch_id", "experiment_id").distinct()
-    return lines.join(kept, ["batch_id", "experiment_id"], "left_anti").select(
+    return lines.join(r.usable_experiments, ["batch_id", "experiment_id"], "left_anti").select(
         "batch_id", F.col("experiment_id").alias("offender")
     )
 
 
-def check_unique_pairs(usable: DataFrame) -> DataFrame:
+def check_unique_pairs(r: ResultLines) -> DataFrame:
     """Gene and experiment pairs on two or more usable lines of a batch."""
-    return (
-        usable.groupBy("batch_id", "gene_id", "experiment_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select("batch_id", F.concat_ws("/", "gene_id", "experiment_id").alias("offender"))
+    return r.pair_findings.where(F.col("n") > 1).select(
+        "batch_id", F.concat_ws("/", "gene_id", "experiment_id").alias("offender")
     )
 
 
-def check_known_genes(usable: DataFrame, genes: DataFrame) -> DataFrame:
+def check_known_genes(r: ResultLines) -> DataFrame:
     """Genes on usable lines that the catalog does not hold (exact match)."""
-    catalog = genes.select("gene_id")
+    if r.genes is None:
+        raise ValueError("judging genes needs the gene catalog")
     return (
-        usable.select("batch_id", "gene_id")
-        .distinct()
-        .join(catalog, "gene_id", "left_anti")
+        r.pair_findings.where(~F.col("known"))
         .select("batch_id", F.col("gene_id").alias("offender"))
+        .distinct()
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.text import ALL_ASCII_LABEL, codepoints, file_id, is_csv
-from batchgate.operators.unicode_ids import with_normalized
+from batchgate.operators.unicode_ids import id_key_table
 
 FIXED_LABEL = "yes -- fixed by normalization"
 UNFIXED_LABEL = "NO -- still unmatched, see section 3"
@@ -37,15 +37,11 @@ def list_result_ids(result_files: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(ids: DataFrame) -> DataFrame:
-    """(batch_id, experiment_id, normalized_id) with the key computed per distinct id."""
-    keys = with_normalized(ids.select("experiment_id").distinct())
-    return ids.join(keys, "experiment_id")
-
-
 def _sides(files: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both id sides with their match keys, computed once for the union."""
     manifest = ids.where(F.col("experiment_id").isNotNull())
-    return _keyed(files), _keyed(manifest)
+    keys = id_key_table(files.select("experiment_id").union(manifest.select("experiment_id")))
+    return files.join(keys, "experiment_id"), manifest.join(keys, "experiment_id")
 
 
 def _norm_matches(file_side: DataFrame, manifest_side: DataFrame) -> DataFrame:

@@ -5,10 +5,8 @@ These are the steps an ingest runs before judging a batch.  They work on all
 pending batches at once; every frame carries ``batch_id`` and every grouping
 includes it, so one job covers any number of batches.
 
-Result lines are the largest input.  They are joined only to per-file and
-per-batch tables (one row per file or batch), which Spark broadcasts when its
-size estimate allows and otherwise joins with adaptive skew splitting; the
-line table itself is never grouped by ``batch_id`` alone.
+Result lines are the largest input; see :mod:`batchgate.operators.results`
+for how they are summarized per file before any join.
 """
 
 from __future__ import annotations
@@ -20,14 +18,12 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.text import (
     file_id,
-    header_width,
     is_bad_date,
     is_csv,
-    is_number,
     nullify,
     parse_manifest_date,
-    to_double,
 )
+from batchgate.operators.results import ResultLines
 from batchgate.schemas import (
     DECLARED_MANIFEST_HEADER,
     ID_LIST_SEPARATOR,
@@ -98,37 +94,9 @@ def tag_file_ids(result_lines: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(result_files: DataFrame) -> DataFrame:
-    """One row per '.csv' file: its header width (copies of a file collapse)."""
-    return (
-        result_files.where(is_csv("file_name"))
-        .select("batch_id", "file_name", header_width("header").alias("header_width"))
-        .dropDuplicates(["batch_id", "file_name"])
-    )
-
-
-def line_problems(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
-    """Lines of '.csv' files with ``bad_value`` (the first unparsable number, or
-    NULL) and ``ragged`` (field count differs from the file's header)."""
-    lines = result_lines.where(is_csv("file_name")).join(
-        file_headers(result_files), ["batch_id", "file_name"], "left"
-    )
-    lv, sv = nullify("log2fc"), nullify("stat_value")
-    bad_value = F.when(lv.isNotNull() & ~is_number(lv), F.col("log2fc")).when(
-        sv.isNotNull() & ~is_number(sv), F.col("stat_value")
-    )
-    ragged = F.coalesce(F.col("n_fields") != F.col("header_width"), F.lit(False))
-    return lines.withColumn("bad_value", bad_value).withColumn("ragged", ragged)
-
-
 def malformed_batches(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
     """Distinct batch_id of batches with at least one unreadable result line."""
-    return (
-        line_problems(result_files, result_lines)
-        .where(F.col("bad_value").isNotNull() | F.col("ragged"))
-        .select("batch_id")
-        .distinct()
-    )
+    return ResultLines(result_files, result_lines).unreadable_batches
 
 
 def read_results(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
@@ -139,15 +107,7 @@ def read_results(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
     become doubles.  A batch with any unparsable number or ragged line
     contributes nothing, rather than having bad text silently turned into NULL.
     """
-    lines = result_lines.where(is_csv("file_name"))
-    good = lines.join(malformed_batches(result_files, result_lines), "batch_id", "left_anti")
-    return good.select(
-        "batch_id",
-        nullify("gene_id").alias("gene_id"),
-        file_id("file_name").alias("file_experiment_id"),
-        to_double(nullify("log2fc")).alias("log2fc"),
-        to_double(nullify("stat_value")).alias("stat_value"),
-    )
+    return ResultLines(result_files, result_lines).read()
 
 
 def resolve_results(read: DataFrame, manifest_lines: DataFrame) -> DataFrame:
@@ -206,11 +166,18 @@ def drop_report(resolved: DataFrame) -> DataFrame:
     )
 
 
-def result_counts(resolved: DataFrame) -> DataFrame:
-    """Per batch: resolved lines and usable lines (partial aggregation first)."""
-    return resolved.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_resolved"),
-        F.count_if(is_usable()).alias("n_results"),
+def drop_report_of(r: ResultLines) -> DataFrame:
+    """The drop report from per-file counts, without touching single lines."""
+    return (
+        r.readable_files.where(F.col("n_dropped") > 0)
+        .select(
+            "batch_id",
+            F.col("file_experiment_id").alias("experiment"),
+            F.col("n_dropped").alias("rows_dropped"),
+            F.col("n_gene_null").alias("missing_gene_id"),
+            F.col("n_log_missing").alias("missing_log2fc"),
+        )
+        .orderBy("batch_id", "experiment")
     )
 
 
@@ -248,24 +215,24 @@ def batch_summary(
     ingest_log: DataFrame,
 ) -> DataFrame:
     """The log row each readable batch would get if it were ingested now."""
-    resolved = resolve_results(read_results(result_files, result_lines), manifest_lines)
+    r = ResultLines(result_files, result_lines, manifest_lines)
     readable = (
         batches.where(F.col("manifest_header").isNotNull())
         .select("batch_id")
-        .join(malformed_batches(result_files, result_lines), "batch_id", "left_anti")
+        .join(r.unreadable_batches, "batch_id", "left_anti")
     )
     return (
         readable.join(manifest_summary(manifest_lines), "batch_id", "left")
-        .join(result_counts(resolved), "batch_id", "left")
+        .join(r.batch_counts, "batch_id", "left")
         .crossJoin(next_ingest_id(ingest_log))
         .select(
             "batch_id",
             "next_ingest_id",
-            F.coalesce("n_experiments", F.lit(0)).alias("n_experiments"),
-            F.coalesce("n_results", F.lit(0)).alias("n_results"),
-            (F.coalesce("n_resolved", F.lit(0)) - F.coalesce("n_results", F.lit(0))).alias(
-                "n_results_dropped"
-            ),
+            F.coalesce("n_experiments", F.lit(0)).cast("long").alias("n_experiments"),
+            F.coalesce("n_results", F.lit(0)).cast("long").alias("n_results"),
+            (F.coalesce("n_resolved", F.lit(0)) - F.coalesce("n_results", F.lit(0)))
+            .cast("long")
+            .alias("n_results_dropped"),
             "experiment_ids",
         )
     )

@@ -15,23 +15,32 @@ from batchgate.functions.text import (
     canonical_deltas,
     codepoints,
     file_id,
+    has_non_ascii,
     has_variant,
     is_csv,
     list_nonnull,
     normalized_id,
 )
+from batchgate.session import materialize
 from batchgate.schemas import MANIFEST_FIELDS
 
 
-def with_normalized(ids: DataFrame, col: str = "experiment_id", out: str = "normalized_id") -> DataFrame:
-    """Add the match key of ``col``; ``ids`` should hold distinct values."""
-    return ids.withColumn(out, normalized_id(col))
+def id_key_table(ids: DataFrame, col: str = "experiment_id", out: str = "normalized_id") -> DataFrame:
+    """(col, out): the match key of every distinct non-null value of ``col``.
+
+    An all-ASCII id is its own key, so only ids with other characters go
+    through Python, once each; the small result is stored in the shared
+    folder so that every join of the job reads the same keys.
+    """
+    distinct = ids.select(col).where(F.col(col).isNotNull()).distinct()
+    plain = distinct.where(~has_non_ascii(col)).withColumn(out, F.col(col))
+    other = distinct.where(has_non_ascii(col)).withColumn(out, normalized_id(col))
+    return materialize(plain.unionByName(other), "id_keys")
 
 
-def normalize_column(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add the match key of ``col`` to any frame, computing it per distinct value."""
-    keys = with_normalized(df.select(col).where(F.col(col).isNotNull()).distinct(), col, out)
-    return df.join(keys, col, "left")
+def with_normalized(ids: DataFrame, col: str = "experiment_id", out: str = "normalized_id") -> DataFrame:
+    """Add the match key of ``col`` (NULL for a NULL id)."""
+    return ids.join(id_key_table(ids, col, out), col, "left")
 
 
 def seen_ids(manifest_lines: DataFrame, result_files: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.operators import checks as C
-from batchgate.operators.staging import drop_incomplete, read_results, resolve_results
+from batchgate.operators.results import ResultLines
 from batchgate.schemas import CHECK_ORDER, OFFENDER_SAMPLE_SIZE
 from batchgate.sources.tables import BatchTables
 
 
-def usable_lines(t: BatchTables) -> DataFrame:
-    resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
-    return drop_incomplete(resolved)
+def result_lines_of(t: BatchTables) -> ResultLines:
+    return ResultLines(t.result_files, t.result_lines, t.manifest_lines, t.genes)
 
 
-def store_independent_offenders(t: BatchTables) -> dict[str, DataFrame]:
+def store_independent_offenders(t: BatchTables, r: ResultLines | None = None) -> dict[str, DataFrame]:
     """Offenders of the checks that look at nothing but the batch and the catalog."""
-    usable = usable_lines(t)
+    r = r or result_lines_of(t)
     return {
         "check_batch_layout": C.check_batch_layout(t.batches, t.result_files),
         "check_manifest_header": C.check_manifest_header(t.batches),
@@ -27,12 +26,12 @@ def store_independent_offenders(t: BatchTables) -> dict[str, DataFrame]:
         "check_required_fields": C.check_required_fields(t.manifest_lines),
         "check_unique_ids": C.check_unique_ids(t.manifest_lines),
         "check_reserved_delimiter": C.check_reserved_delimiter(t.manifest_lines),
-        "check_malformed_lines": C.check_malformed_lines(t.result_files, t.result_lines),
-        "check_orphan_files": C.check_orphan_files(t.manifest_lines, t.result_lines),
-        "check_missing_files": C.check_missing_files(t.manifest_lines, t.result_lines),
-        "check_usable_rows": C.check_usable_rows(t.manifest_lines, usable),
-        "check_unique_pairs": C.check_unique_pairs(usable),
-        "check_known_genes": C.check_known_genes(usable, t.genes),
+        "check_malformed_lines": C.check_malformed_lines(r),
+        "check_orphan_files": C.check_orphan_files(t.manifest_lines, r),
+        "check_missing_files": C.check_missing_files(t.manifest_lines, r),
+        "check_usable_rows": C.check_usable_rows(t.manifest_lines, r),
+        "check_unique_pairs": C.check_unique_pairs(r),
+        "check_known_genes": C.check_known_genes(r),
     }
 
 
@@ -65,6 +64,43 @@ def check_offenders(t: BatchTables) -> DataFrame:
     return labelled({name: frames[name] for name in CHECK_ORDER})
 
 
+def labelled_counts(frames: dict[str, DataFrame], r: ResultLines | None = None) -> DataFrame:
+    """(batch_id, check_order, check_name, n_offenders) of the given checks.
+
+    All checks are counted in one aggregation over their union.  Unreadable
+    lines can be as many as the lines themselves, so with ``r`` their count
+    comes from the per-file summary instead of from one row per line.
+    """
+    parts = []
+    for name, frame in frames.items():
+        if name == "check_malformed_lines" and r is not None:
+            rows = C.malformed_line_counts(r).select("batch_id", F.col("n_offenders").alias("n"))
+        else:
+            rows = frame.select("batch_id", F.lit(1).cast("long").alias("n"))
+        parts.append(
+            rows.select(
+                "batch_id",
+                F.lit(CHECK_ORDER.index(name)).alias("check_order"),
+                F.lit(name).alias("check_name"),
+                F.col("n").cast("long").alias("n"),
+            )
+        )
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("batch_id", "check_order", "check_name").agg(
+        F.sum("n").cast("long").alias("n_offenders")
+    )
+
+
+def check_counts(t: BatchTables) -> DataFrame:
+    """Offender counts of every check per batch."""
+    r = result_lines_of(t)
+    frames = store_independent_offenders(t, r)
+    frames.update(store_dependent_offenders(t))
+    return labelled_counts(frames, r)
+
+
 def offender_counts(offenders: DataFrame) -> DataFrame:
     return offenders.groupBy("batch_id", "check_order", "check_name").agg(
         F.count(F.lit(1)).alias("n_offenders")
@@ -82,9 +118,12 @@ def first_failures(counts: DataFrame) -> DataFrame:
     )
 
 
-def batch_first_failure(batches: DataFrame, offenders: DataFrame) -> DataFrame:
-    """One row per batch: its first failing check (NULL when all pass)."""
-    first = first_failures(offender_counts(offenders))
+def batch_first_failure(batches: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per batch: its first failing check (NULL when all pass).
+
+    ``counts`` is (batch_id, check_order, check_name, n_offenders), as from
+    :func:`check_counts`."""
+    first = first_failures(counts)
     return batches.select("batch_id").join(first, "batch_id", "left").select(
         "batch_id",
         "failed_check",

@@ -31,25 +31,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.functions.text import nullify
+from batchgate.operators.results import ResultLines
 from batchgate.operators.staging import (
+    DEFAULT_AS_OF,
     drop_incomplete,
-    drop_report,
+    drop_report_of,
     manifest_ids,
     manifest_summary,
     next_ingest_id,
     read_manifest,
-    read_results,
-    resolve_results,
-    result_counts,
     stage_experiments,
-    DEFAULT_AS_OF,
 )
 from batchgate.operators.unicode_ids import with_normalized
 from batchgate.operators.verdicts import (
-    check_offenders,
     first_failures,
     labelled,
-    offender_counts,
+    labelled_counts,
+    result_lines_of,
     store_dependent_offenders,
     store_independent_offenders,
     summarize_offenders,
@@ -200,13 +198,13 @@ def store_offenders(
     return {"check_new_ids": new_ids, "check_ambiguous_ids": ambiguous}
 
 
-def batch_counts(t: BatchTables) -> DataFrame:
+def batch_counts(t: BatchTables, r: ResultLines | None = None) -> DataFrame:
     """Per batch: manifest lines, usable and resolved lines, sorted id list."""
-    resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
+    r = r or result_lines_of(t)
     return (
         t.batches.select("batch_id")
         .join(manifest_summary(t.manifest_lines), "batch_id", "left")
-        .join(result_counts(resolved), "batch_id", "left")
+        .join(r.batch_counts, "batch_id", "left")
         .select(
             "batch_id",
             F.coalesce("n_experiments", F.lit(0)).alias("n_experiments"),
@@ -227,8 +225,9 @@ def plan_ingest(t: BatchTables) -> DataFrame:
     checkpointed: it is small (one row per batch) and reused by publishing.
     """
     order = submission_order(t.batches)
-    local_counts = offender_counts(labelled(store_independent_offenders(t))).checkpoint()
-    initial_store_counts = offender_counts(labelled(store_dependent_offenders(t)))
+    r = result_lines_of(t)
+    local_counts = labelled_counts(store_independent_offenders(t, r), r).checkpoint()
+    initial_store_counts = labelled_counts(store_dependent_offenders(t))
     failing = local_counts.select("batch_id").union(initial_store_counts.select("batch_id")).distinct()
     candidates = order.join(failing, "batch_id", "left_anti")
     keys = id_keys(t.manifest_lines).join(candidates.select("batch_id"), "batch_id", "left_semi")
@@ -238,7 +237,7 @@ def plan_ingest(t: BatchTables) -> DataFrame:
         "experiment_id", "normalized_id", F.col("ord").alias("c_ord")
     )
     growing = store_offenders(t.manifest_lines, order, t.experiments, committed_keys)
-    counts = local_counts.unionByName(offender_counts(labelled(growing)))
+    counts = local_counts.unionByName(labelled_counts(growing))
     verdicts = order.join(first_failures(counts), "batch_id", "left")
     w = Window.orderBy("ord")
     committed = (
@@ -251,7 +250,7 @@ def plan_ingest(t: BatchTables) -> DataFrame:
     )
     plan = (
         verdicts.join(committed, "batch_id", "left")
-        .join(batch_counts(t), "batch_id", "left")
+        .join(batch_counts(t, r), "batch_id", "left")
         .select(
             "batch_id",
             "ord",
@@ -300,8 +299,7 @@ def publish_plan(t: BatchTables, store: Store, plan: DataFrame, as_of=DEFAULT_AS
     experiments = stage_experiments(read_manifest(t.batches, t.manifest_lines), as_of).join(
         pending, "batch_id"
     )
-    resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
-    results = drop_incomplete(resolved).join(pending, "batch_id")
+    results = drop_incomplete(result_lines_of(t).resolved()).join(pending, "batch_id")
     log_rows = plan.join(pending.select("batch_id"), "batch_id", "left_semi")
     store.publish(experiments, results, log_rows)
 
@@ -310,8 +308,7 @@ def write_reports(t: BatchTables, plan: DataFrame, folder: str) -> None:
     """Rejection messages and the drop report of the judged batches."""
     root = folder.rstrip("/")
     rejection_report(t, plan).write.mode("overwrite").parquet(f"{root}/rejections")
-    resolved = resolve_results(read_results(t.result_files, t.result_lines), t.manifest_lines)
-    drop_report(resolved).write.mode("overwrite").parquet(f"{root}/drop_report")
+    drop_report_of(result_lines_of(t)).write.mode("overwrite").parquet(f"{root}/drop_report")
 
 
 PLAN_COLUMNS = (
@@ -363,26 +360,25 @@ def ingest_one_batch(t: BatchTables, store: Store, batch_id: int, as_of=DEFAULT_
     )
     if current.batches.limit(1).count() == 0:
         raise ValueError(f"no batch {batch_id}")
-    offenders = check_offenders(current)
-    first = first_failures(offender_counts(offenders)).collect()
+    r = result_lines_of(current)
+    frames = store_independent_offenders(current, r)
+    frames.update(store_dependent_offenders(current))
+    first = first_failures(labelled_counts(frames, r)).collect()
     if first:
         name = first[0]["failed_check"]
-        msg = summarize_offenders(offenders.where(F.col("check_name") == name)).first()
+        msg = summarize_offenders(labelled({name: frames[name]})).first()
         raise IngestRejected(batch_id, name, msg["n_offenders"], msg["offenders"])
-    resolved = resolve_results(
-        read_results(current.result_files, current.result_lines), current.manifest_lines
-    )
-    report = drop_report(resolved)
+    report = drop_report_of(r)
     n_files = report.count()
     report.show(n=max(n_files, 1), truncate=False)
-    summary = batch_counts(current).crossJoin(next_ingest_id(current.ingest_log))
+    summary = batch_counts(current, r).crossJoin(next_ingest_id(current.ingest_log))
     row = summary.first()
     ingest_id = row["next_ingest_id"]
     ids = current.batches.select("batch_id").withColumn("ingest_id", F.lit(ingest_id).cast("long"))
     experiments = stage_experiments(read_manifest(current.batches, current.manifest_lines), as_of).join(
         ids, "batch_id"
     )
-    results = drop_incomplete(resolved).join(ids, "batch_id")
+    results = drop_incomplete(r.resolved()).join(ids, "batch_id")
     log_row = summary.select(
         F.col("next_ingest_id").cast("long").alias("ingest_id"),
         F.col("n_experiments").cast("long").alias("n_experiments"),

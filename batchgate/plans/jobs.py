@@ -17,6 +17,7 @@ from batchgate.operators import preflight as P
 from batchgate.operators import staging as S
 from batchgate.operators import unicode_ids as U
 from batchgate.operators import verdicts as V
+from batchgate.operators.results import ResultLines
 from batchgate.plans import ingest as I
 from batchgate.session import fresh_name, shared_path, stable_name
 from batchgate.sources.store import Store
@@ -27,12 +28,12 @@ def _t(spark: SparkSession, tables_dir: str) -> BatchTables:
     return load_tables(spark, tables_dir)
 
 
-def _usable(t: BatchTables) -> DataFrame:
-    return V.usable_lines(t)
+def _lines(t: BatchTables) -> ResultLines:
+    return V.result_lines_of(t)
 
 
 def _resolved(t: BatchTables) -> DataFrame:
-    return S.resolve_results(S.read_results(t.result_files, t.result_lines), t.manifest_lines)
+    return _lines(t).resolved()
 
 
 # ------------------------------------------------------------------ checks
@@ -70,31 +71,31 @@ def check_new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.check_malformed_lines(t.result_files, t.result_lines)
+    return C.check_malformed_lines(_lines(t))
 
 
 def check_orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.check_orphan_files(t.manifest_lines, t.result_lines)
+    return C.check_orphan_files(t.manifest_lines, _lines(t))
 
 
 def check_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.check_missing_files(t.manifest_lines, t.result_lines)
+    return C.check_missing_files(t.manifest_lines, _lines(t))
 
 
 def check_usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.check_usable_rows(t.manifest_lines, _usable(t))
+    return C.check_usable_rows(t.manifest_lines, _lines(t))
 
 
 def check_unique_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.check_unique_pairs(_usable(_t(spark, tables_dir)))
+    return C.check_unique_pairs(_lines(_t(spark, tables_dir)))
 
 
 def check_known_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.check_known_genes(_usable(t), t.genes)
+    return C.check_known_genes(_lines(t))
 
 
 def check_ambiguous_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def check_ambiguous_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_first_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return V.batch_first_failure(t.batches, V.check_offenders(t))
+    return V.batch_first_failure(t.batches, V.check_counts(t))
 
 
 def summarize_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.drop_report(_resolved(_t(spark, tables_dir)))
+    return S.drop_report_of(_lines(_t(spark, tables_dir)))
 
 
 def dropped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +336,7 @@ def ingest_all_batches(spark: SparkSession, tables_dir: str, store_dir: str | No
 
 def first_acceptable_batch(t: BatchTables) -> int | None:
     """The earliest submitted batch that passes every check against the store."""
-    verdicts = V.batch_first_failure(t.batches, V.check_offenders(t))
+    verdicts = V.batch_first_failure(t.batches, V.check_counts(t))
     row = (
         verdicts.where(F.col("failed_check").isNull())
         .join(I.submission_order(t.batches), "batch_id")

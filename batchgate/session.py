@@ -8,7 +8,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -83,3 +83,16 @@ def stable_name(*values: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A name no earlier run has used."""
     return f"{prefix}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a small intermediate table to the shared folder and read it back.
+
+    This cuts the lineage (a lost executor does not send Spark back to the
+    inputs), lets every later use read the table instead of recomputing it,
+    and gives the optimizer the table's real size for its join choices.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, "tables", fresh_name(name))
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.operators.verdicts import batch_first_failure, check_offenders
+from batchgate.operators.verdicts import batch_first_failure, check_counts
 from batchgate.sources.store import path_exists
 from batchgate.sources.tables import BatchTables
 from batchgate.streaming.landing import BATCH_TABLES, land, landed, landed_epoch, tagged_stream
@@ -49,7 +49,7 @@ def judge_epoch(spark: SparkSession, tables_dir: str, work_dir: str, epoch_id: i
     t = t.replace(
         **{name: t.table(name).join(touched, "batch_id", "left_semi") for name in BATCH_TABLES}
     )
-    fresh = batch_first_failure(t.batches, check_offenders(t))
+    fresh = batch_first_failure(t.batches, check_counts(t))
     previous = current_verdicts(verdict_log(spark, root), before_epoch=epoch_id)
     changed = fresh.join(
         previous,
