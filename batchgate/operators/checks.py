@@ -19,7 +19,7 @@ from batchgate.functions.text import (
 )
 from batchgate.operators.results import ResultLines
 from batchgate.operators.staging import manifest_ids
-from batchgate.operators.unicode_ids import with_normalized
+from batchgate.operators.unicode_ids import id_key_table
 from batchgate.schemas import (
     DECLARED_MANIFEST_HEADER,
     ID_LIST_SEPARATOR,
@@ -177,18 +177,22 @@ def check_known_genes(r: ResultLines) -> DataFrame:
     )
 
 
-def check_ambiguous_ids(manifest_lines: DataFrame, experiments: DataFrame) -> DataFrame:
+def check_ambiguous_ids(
+    manifest_lines: DataFrame, experiments: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
     """Normalized ids that two or more spellings share, at least one from the batch.
 
     Works without pairing batches with the store: per normalized id the store
     contributes a count of its spellings, and per batch group the spellings the
-    store also holds are subtracted, so the union size is exact.
+    store also holds are subtracted, so the union size is exact.  ``keys``
+    (experiment_id, normalized_id) may be given when already computed.
     """
     batch_ids = manifest_ids(manifest_lines)
     stored = (
         experiments.select("experiment_id").where(F.col("experiment_id").isNotNull()).distinct()
     )
-    keys = with_normalized(batch_ids.select("experiment_id").union(stored).distinct())
+    if keys is None:
+        keys = id_key_table(batch_ids.select("experiment_id").union(stored))
     in_batch = batch_ids.join(keys, "experiment_id").join(
         stored.withColumn("in_store", F.lit(True)), "experiment_id", "left"
     )

@@ -35,11 +35,11 @@ def store_independent_offenders(t: BatchTables, r: ResultLines | None = None) ->
     }
 
 
-def store_dependent_offenders(t: BatchTables) -> dict[str, DataFrame]:
+def store_dependent_offenders(t: BatchTables, keys: DataFrame | None = None) -> dict[str, DataFrame]:
     """Offenders of the checks that compare a batch with the store."""
     return {
         "check_new_ids": C.check_new_ids(t.manifest_lines, t.experiments),
-        "check_ambiguous_ids": C.check_ambiguous_ids(t.manifest_lines, t.experiments),
+        "check_ambiguous_ids": C.check_ambiguous_ids(t.manifest_lines, t.experiments, keys),
     }
 
 

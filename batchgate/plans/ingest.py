@@ -26,6 +26,8 @@ after a stop computes the same plan and publishes only what is not yet logged.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +44,8 @@ from batchgate.operators.staging import (
     read_manifest,
     stage_experiments,
 )
-from batchgate.operators.unicode_ids import with_normalized
+from batchgate.operators.unicode_ids import id_key_table
+from batchgate.session import materialize
 from batchgate.operators.verdicts import (
     first_failures,
     labelled,
@@ -79,26 +82,49 @@ def submission_order(batches: DataFrame) -> DataFrame:
     return batches.select("batch_id", F.struct("submitted_at", "batch_id").alias("ord"))
 
 
-def id_keys(manifest_lines: DataFrame) -> DataFrame:
-    """(batch_id, experiment_id, normalized_id) over distinct manifest ids."""
-    ids = manifest_ids(manifest_lines)
-    keys = with_normalized(ids.select("experiment_id").distinct())
-    return ids.join(keys, "experiment_id")
+@dataclass
+class IngestRun:
+    """What one ingest run shares between its steps: the tables, the result
+    line summaries and the match keys of every manifest and stored id."""
+
+    t: BatchTables
+
+    @cached_property
+    def r(self) -> ResultLines:
+        return result_lines_of(self.t)
+
+    @cached_property
+    def order(self) -> DataFrame:
+        return submission_order(self.t.batches)
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        ids = manifest_ids(self.t.manifest_lines).select("experiment_id")
+        return id_key_table(ids.union(self.t.experiments.select("experiment_id")))
+
+    @cached_property
+    def batch_keys(self) -> DataFrame:
+        """(batch_id, experiment_id, normalized_id) over distinct manifest ids."""
+        return manifest_ids(self.t.manifest_lines).join(self.keys, "experiment_id")
 
 
 def decide_commits(candidates: DataFrame, keys: DataFrame) -> DataFrame:
     """Greedy commit decisions for candidates taken in ``ord`` order.
 
-    ``candidates`` is (batch_id, ord); ``keys`` is (batch_id, experiment_id,
-    normalized_id) of the candidates.  Returns (batch_id, ord, committed).
+    ``candidates`` is (batch_id, ord); ``keys`` is (batch_id, normalized_id) of
+    the candidates.  Returns (batch_id, ord, committed).  Each round is two
+    group-bys over small tables; the state (one row per candidate) is stored
+    between rounds so that the plan never grows.
     """
     has_keys = keys.select("batch_id").distinct().withColumn("has_keys", F.lit(True))
-    state = candidates.join(has_keys, "batch_id", "left").select(
-        "batch_id",
-        "ord",
-        F.when(F.col("has_keys").isNull(), F.lit("C")).otherwise(F.lit("U")).alias("status"),
-    ).checkpoint()
-    keys = keys.select("batch_id", "normalized_id").distinct().checkpoint()
+    state = materialize(
+        candidates.join(has_keys, "batch_id", "left").select(
+            "batch_id",
+            "ord",
+            F.when(F.col("has_keys").isNull(), F.lit("C")).otherwise(F.lit("U")).alias("status"),
+        ),
+        "commit_state",
+    )
     while state.where(F.col("status") == "U").limit(1).count() > 0:
         k = keys.join(state, "batch_id")
         per_norm = k.groupBy("normalized_id").agg(
@@ -114,9 +140,8 @@ def decide_commits(candidates: DataFrame, keys: DataFrame) -> DataFrame:
                 F.min(F.coalesce(F.col("u_min") == F.col("ord"), F.lit(False))).alias("first"),
             )
         )
-        state = (
-            state.join(per_batch, "batch_id", "left")
-            .select(
+        state = materialize(
+            state.join(per_batch, "batch_id", "left").select(
                 "batch_id",
                 "ord",
                 F.when(F.col("status") != "U", F.col("status"))
@@ -124,8 +149,8 @@ def decide_commits(candidates: DataFrame, keys: DataFrame) -> DataFrame:
                 .when(F.col("first"), F.lit("C"))
                 .otherwise(F.lit("U"))
                 .alias("status"),
-            )
-            .checkpoint()
+            ),
+            "commit_state",
         )
     return state.select("batch_id", "ord", (F.col("status") == "C").alias("committed"))
 
@@ -135,13 +160,15 @@ def store_offenders(
     order: DataFrame,
     stored: DataFrame,
     committed_keys: DataFrame,
+    keys: DataFrame,
 ) -> dict[str, DataFrame]:
     """``check_new_ids`` and ``check_ambiguous_ids`` against a growing store.
 
     The store a batch sees is ``stored`` (the initial experiments) plus every
     row of ``committed_keys`` (experiment_id, normalized_id, c_ord) whose
     ``c_ord`` comes before the batch.  Each normalized id has at most one
-    committed spelling, which keeps every join one-to-one per key.
+    committed spelling, which keeps every join one-to-one per key.  ``keys``
+    holds the match key of every manifest and stored id.
     """
     base = stored.select("experiment_id").where(F.col("experiment_id").isNotNull()).distinct()
     lines = (
@@ -150,21 +177,13 @@ def store_offenders(
         .join(order, "batch_id")
     )
     first_commit = committed_keys.groupBy("experiment_id").agg(F.min("c_ord").alias("c_ord"))
-    flagged = lines.join(base.withColumn("in_base", F.lit(True)), "experiment_id", "left").join(
-        first_commit, "experiment_id", "left"
-    )
+    base_flag = base.withColumn("in_base", F.lit(True))
+    flagged = lines.join(base_flag, "experiment_id", "left").join(first_commit, "experiment_id", "left")
     new_ids = flagged.where(
         F.col("in_base").isNotNull() | F.coalesce(F.col("c_ord") < F.col("ord"), F.lit(False))
     ).select("batch_id", F.col("experiment_id").alias("offender"))
 
     batch_ids = lines.select("batch_id", "experiment_id", "ord").distinct()
-    keys = with_normalized(
-        batch_ids.select("experiment_id")
-        .union(base)
-        .union(committed_keys.select("experiment_id"))
-        .distinct()
-    )
-    base_flag = base.withColumn("in_base", F.lit(True))
     per_norm_base = (
         base.join(keys, "experiment_id").groupBy("normalized_id").agg(F.count(F.lit(1)).alias("n_base"))
     )
@@ -217,26 +236,33 @@ def batch_counts(t: BatchTables, r: ResultLines | None = None) -> DataFrame:
     )
 
 
-def plan_ingest(t: BatchTables) -> DataFrame:
+def committed_keys_of(run: IngestRun, plan: DataFrame) -> DataFrame:
+    return run.batch_keys.join(
+        plan.where(F.col("status") == COMMITTED).select("batch_id", "ord"), "batch_id"
+    ).select("experiment_id", "normalized_id", F.col("ord").alias("c_ord"))
+
+
+def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
     """The verdict of every batch when all are ingested in submission order.
 
     Columns: batch_id, ord, status, failed_check, n_offenders, ingest_id,
-    n_experiments, n_results, n_results_dropped, experiment_ids.  The frame is
-    checkpointed: it is small (one row per batch) and reused by publishing.
+    n_experiments, n_results, n_results_dropped, experiment_ids.  The plan is
+    small (one row per batch) and is stored, since publishing reuses it.
     """
-    order = submission_order(t.batches)
-    r = result_lines_of(t)
-    local_counts = labelled_counts(store_independent_offenders(t, r), r).checkpoint()
-    initial_store_counts = labelled_counts(store_dependent_offenders(t))
+    run = run or IngestRun(t)
+    order, r = run.order, run.r
+    local_counts = materialize(
+        labelled_counts(store_independent_offenders(t, r), r), "local_counts"
+    )
+    initial_store_counts = labelled_counts(store_dependent_offenders(t, run.keys))
     failing = local_counts.select("batch_id").union(initial_store_counts.select("batch_id")).distinct()
     candidates = order.join(failing, "batch_id", "left_anti")
-    keys = id_keys(t.manifest_lines).join(candidates.select("batch_id"), "batch_id", "left_semi")
-    keys = keys.checkpoint()
-    decided = decide_commits(candidates, keys)
+    keys = run.batch_keys.join(candidates.select("batch_id"), "batch_id", "left_semi")
+    decided = decide_commits(candidates, keys.select("batch_id", "normalized_id").distinct())
     committed_keys = keys.join(decided.where("committed"), "batch_id").select(
         "experiment_id", "normalized_id", F.col("ord").alias("c_ord")
     )
-    growing = store_offenders(t.manifest_lines, order, t.experiments, committed_keys)
+    growing = store_offenders(t.manifest_lines, order, t.experiments, committed_keys, run.keys)
     counts = local_counts.unionByName(labelled_counts(growing))
     verdicts = order.join(first_failures(counts), "batch_id", "left")
     w = Window.orderBy("ord")
@@ -267,19 +293,16 @@ def plan_ingest(t: BatchTables) -> DataFrame:
             F.when(F.col("failed_check").isNull(), F.col("experiment_ids")).alias("experiment_ids"),
         )
     )
-    return plan.checkpoint()
+    return materialize(plan, "ingest_plan")
 
 
-def rejection_report(t: BatchTables, plan: DataFrame) -> DataFrame:
+def rejection_report(run: IngestRun, plan: DataFrame) -> DataFrame:
     """For each rejected batch: its failing check, offender count and message."""
-    order = submission_order(t.batches)
-    committed_keys = (
-        id_keys(t.manifest_lines)
-        .join(plan.where(F.col("status") == COMMITTED).select("batch_id", "ord"), "batch_id")
-        .select("experiment_id", "normalized_id", F.col("ord").alias("c_ord"))
+    t = run.t
+    frames = store_independent_offenders(t, run.r)
+    frames.update(
+        store_offenders(t.manifest_lines, run.order, t.experiments, committed_keys_of(run, plan), run.keys)
     )
-    frames = store_independent_offenders(t)
-    frames.update(store_offenders(t.manifest_lines, order, t.experiments, committed_keys))
     offenders = labelled(frames).join(
         plan.where(F.col("status") == REJECTED).select(
             "batch_id", F.col("failed_check").alias("check_name")
@@ -290,25 +313,28 @@ def rejection_report(t: BatchTables, plan: DataFrame) -> DataFrame:
     return summarize_offenders(offenders)
 
 
-def publish_plan(t: BatchTables, store: Store, plan: DataFrame, as_of=DEFAULT_AS_OF) -> None:
+def publish_plan(
+    t: BatchTables, store: Store, plan: DataFrame, as_of=DEFAULT_AS_OF, r: ResultLines | None = None
+) -> None:
     """Publish every committed batch of ``plan`` that the store has not logged yet."""
     committed = plan.where(F.col("status") == COMMITTED).select("batch_id", "ingest_id")
     pending = committed.join(store.logged_ids(), "ingest_id", "left_anti")
     if pending.limit(1).count() == 0:
         return
+    r = r or result_lines_of(t)
     experiments = stage_experiments(read_manifest(t.batches, t.manifest_lines), as_of).join(
         pending, "batch_id"
     )
-    results = drop_incomplete(result_lines_of(t).resolved()).join(pending, "batch_id")
+    results = drop_incomplete(r.resolved()).join(pending, "batch_id")
     log_rows = plan.join(pending.select("batch_id"), "batch_id", "left_semi")
     store.publish(experiments, results, log_rows)
 
 
-def write_reports(t: BatchTables, plan: DataFrame, folder: str) -> None:
+def write_reports(run: IngestRun, plan: DataFrame, folder: str) -> None:
     """Rejection messages and the drop report of the judged batches."""
     root = folder.rstrip("/")
-    rejection_report(t, plan).write.mode("overwrite").parquet(f"{root}/rejections")
-    drop_report_of(result_lines_of(t)).write.mode("overwrite").parquet(f"{root}/drop_report")
+    rejection_report(run, plan).write.mode("overwrite").parquet(f"{root}/rejections")
+    drop_report_of(run.r).write.mode("overwrite").parquet(f"{root}/drop_report")
 
 
 PLAN_COLUMNS = (
@@ -331,10 +357,11 @@ def ingest_all_batches(
     """Validate every pending batch in submission order and publish each one
     that passes, all-or-nothing per batch.  Returns one row per batch:
     batch_id, status, failed_check, ingest_id and the three counts."""
-    plan = plan_ingest(t)
-    publish_plan(t, store, plan, as_of)
+    run = IngestRun(t)
+    plan = plan_ingest(t, run)
+    publish_plan(t, store, plan, as_of, run.r)
     if reports:
-        write_reports(t, plan, f"{store.root.rstrip('/')}/reports")
+        write_reports(run, plan, f"{store.root.rstrip('/')}/reports")
     return plan.select(*PLAN_COLUMNS)
 
 
