@@ -116,18 +116,20 @@ class ResultLines:
             F.count_if(~would_be_usable()).alias("n_incomplete"),
             F.grouping_id().alias("gid"),
         )
-        per_shape = agg.where(F.col("gid") == 1).withColumn("known", F.lit(None).cast("boolean"))
-        per_gene = agg.where((F.col("gid") == 2) & F.col("usable_gene").isNotNull())
+        # One filter over one branch keeps the plan to a single scan: shape rows
+        # always stay; gene rows stay when they repeat or the catalog lacks them.
+        shape_row = F.col("gid") == 1
+        gene_row = (F.col("gid") == 2) & F.col("usable_gene").isNotNull()
         if self.genes is None:
-            per_gene = per_gene.where(F.col("n_lines") > 1).withColumn("known", F.lit(None).cast("boolean"))
-        else:
-            catalog = self.genes.select(F.col("gene_id").alias("usable_gene")).distinct()
-            per_gene = (
-                per_gene.join(catalog.withColumn("known", F.lit(True)), "usable_gene", "left")
-                .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
-                .where((F.col("n_lines") > 1) | ~F.col("known"))
+            keep = shape_row | (gene_row & (F.col("n_lines") > 1))
+            return materialize(
+                agg.withColumn("known", F.lit(None).cast("boolean")).where(keep), "line_summary"
             )
-        return materialize(per_shape.unionByName(per_gene), "line_summary")
+        catalog = self.genes.select(F.col("gene_id").alias("usable_gene")).distinct()
+        joined = agg.join(catalog.withColumn("in_catalog", F.lit(True)), "usable_gene", "left")
+        known = F.when(gene_row, F.coalesce(F.col("in_catalog"), F.lit(False)))
+        keep = shape_row | (gene_row & ((F.col("n_lines") > 1) | ~known))
+        return materialize(joined.withColumn("known", known).drop("in_catalog").where(keep), "line_summary")
 
     @cached_property
     def shapes(self) -> DataFrame:

@@ -297,19 +297,33 @@ def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
 
 
 def rejection_report(run: IngestRun, plan: DataFrame) -> DataFrame:
-    """For each rejected batch: its failing check, offender count and message."""
+    """For each rejected batch: its failing check, offender count and message.
+
+    Only the checks that actually rejected a batch are evaluated again (the
+    plan names at most one check per batch, so this is a short list).
+    """
     t = run.t
-    frames = store_independent_offenders(t, run.r)
-    frames.update(
-        store_offenders(t.manifest_lines, run.order, t.experiments, committed_keys_of(run, plan), run.keys)
-    )
-    offenders = labelled(frames).join(
-        plan.where(F.col("status") == REJECTED).select(
-            "batch_id", F.col("failed_check").alias("check_name")
-        ),
-        ["batch_id", "check_name"],
-        "left_semi",
+    failed = {
+        row["failed_check"]
+        for row in plan.where(F.col("status") == REJECTED).select("failed_check").distinct().collect()
+    }
+    frames = {}
+    if failed - {"check_new_ids", "check_ambiguous_ids"}:
+        local = store_independent_offenders(t, run.r)
+        frames.update({name: frame for name, frame in local.items() if name in failed})
+    if failed & {"check_new_ids", "check_ambiguous_ids"}:
+        growing = store_offenders(
+            t.manifest_lines, run.order, t.experiments, committed_keys_of(run, plan), run.keys
+        )
+        frames.update({name: frame for name, frame in growing.items() if name in failed})
+    rejected = plan.where(F.col("status") == REJECTED).select(
+        "batch_id", F.col("failed_check").alias("check_name")
     )
+    if not frames:
+        return summarize_offenders(
+            labelled({"check_batch_layout": t.batches.select("batch_id", F.lit("").alias("offender"))})
+        ).limit(0)
+    offenders = labelled(frames).join(rejected, ["batch_id", "check_name"], "left_semi")
     return summarize_offenders(offenders)
 
 
