@@ -84,11 +84,13 @@ class ResultLines:
         result_lines: DataFrame,
         manifest_lines: DataFrame | None = None,
         genes: DataFrame | None = None,
+        with_pairs: bool | None = None,
     ):
         self.result_files = result_files
         self.result_lines = result_lines
         self.manifest_lines = manifest_lines
         self.genes = genes
+        self.with_pairs = genes is not None if with_pairs is None else with_pairs
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -104,18 +106,29 @@ class ResultLines:
         pairs that repeat or name a gene outside the catalog are kept, so the
         stored summary stays small.
         """
-        lines = self.typed.withColumn("usable_gene", F.when(would_be_usable(), F.col("gene_id")))
-        keys = ["batch_id", "file_name", "n_fields", "usable_gene"]
-        agg = lines.groupingSets(
-            [["batch_id", "file_name", "n_fields"], ["batch_id", "file_name", "usable_gene"]], *keys
-        ).agg(
+        counts = [
             F.count(F.lit(1)).alias("n_lines"),
             F.count_if(F.col("bad_value").isNotNull()).alias("n_bad"),
             F.count_if(F.col("gene_id").isNull()).alias("n_gene_null"),
             F.count_if(log2fc_missing()).alias("n_log_missing"),
             F.count_if(~would_be_usable()).alias("n_incomplete"),
-            F.grouping_id().alias("gid"),
-        )
+        ]
+        if not self.with_pairs:
+            shapes_only = self.typed.groupBy("batch_id", "file_name", "n_fields").agg(*counts)
+            return materialize(
+                shapes_only.select(
+                    "*",
+                    F.lit(None).cast("string").alias("usable_gene"),
+                    F.lit(1).alias("gid"),
+                    F.lit(None).cast("boolean").alias("known"),
+                ),
+                "line_summary",
+            )
+        lines = self.typed.withColumn("usable_gene", F.when(would_be_usable(), F.col("gene_id")))
+        keys = ["batch_id", "file_name", "n_fields", "usable_gene"]
+        agg = lines.groupingSets(
+            [["batch_id", "file_name", "n_fields"], ["batch_id", "file_name", "usable_gene"]], *keys
+        ).agg(*counts, F.grouping_id().alias("gid"))
         # One filter over one branch keeps the plan to a single scan: shape rows
         # always stay; gene rows stay when they repeat or the catalog lacks them.
         shape_row = F.col("gid") == 1
@@ -188,6 +201,8 @@ class ResultLines:
         """(batch_id, gene_id, experiment_id, n, known) for usable gene/experiment
         pairs of readable batches that repeat (n > 1) or whose gene the catalog
         lacks; ``known`` is NULL when no catalog was given."""
+        if not self.with_pairs:
+            raise ValueError("gene pairs were not summarized; build ResultLines with with_pairs=True")
         matched = self.readable_files.where(F.col("experiment_id").isNotNull()).select(
             "batch_id", "file_name", "experiment_id"
         )
@@ -241,11 +256,14 @@ class ResultLines:
 
     def problem_lines(self) -> DataFrame:
         """Unreadable lines with the offending text: an unparsable value first,
-        else 'ragged line' (the field count differs from the header)."""
-        ragged_shapes = self.shapes.where(F.col("ragged")).select("batch_id", "file_name", "n_fields")
-        ragged = self.typed.join(ragged_shapes, ["batch_id", "file_name", "n_fields"], "left_semi")
-        bad = self.typed.where(F.col("bad_value").isNotNull())
-        ragged_only = ragged.where(F.col("bad_value").isNull())
-        return bad.unionByName(ragged_only).select(
+        else 'ragged line' (the field count differs from the header).  One scan:
+        the few ragged (file, field count) shapes are joined to the lines."""
+        ragged_shapes = (
+            self.shapes.where(F.col("ragged"))
+            .select("batch_id", "file_name", "n_fields")
+            .withColumn("is_ragged", F.lit(True))
+        )
+        lines = self.typed.join(ragged_shapes, ["batch_id", "file_name", "n_fields"], "left")
+        return lines.where(F.col("bad_value").isNotNull() | F.col("is_ragged").isNotNull()).select(
             "batch_id", "file_name", F.coalesce(F.col("bad_value"), F.lit("ragged line")).alias("problem")
         )

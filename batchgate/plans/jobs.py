@@ -28,8 +28,11 @@ def _t(spark: SparkSession, tables_dir: str) -> BatchTables:
     return load_tables(spark, tables_dir)
 
 
-def _lines(t: BatchTables) -> ResultLines:
-    return V.result_lines_of(t)
+def _lines(t: BatchTables, pairs: bool = False) -> ResultLines:
+    """Result line summaries; gene pairs are summarized only when a job needs them."""
+    if pairs:
+        return V.result_lines_of(t)
+    return ResultLines(t.result_files, t.result_lines, t.manifest_lines)
 
 
 def _resolved(t: BatchTables) -> DataFrame:
@@ -90,12 +93,12 @@ def check_usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_unique_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.check_unique_pairs(_lines(_t(spark, tables_dir)))
+    return C.check_unique_pairs(_lines(_t(spark, tables_dir), pairs=True))
 
 
 def check_known_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.check_known_genes(_lines(t))
+    return C.check_known_genes(_lines(t, pairs=True))
 
 
 def check_ambiguous_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
