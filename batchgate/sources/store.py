@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchgate.schemas import DE_RESULTS_SCHEMA, EXPERIMENTS_SCHEMA, INGEST_LOG_SCHEMA
