@@ -69,40 +69,41 @@ def list_batch_folders(spark: SparkSession, root: str) -> DataFrame:
     folder ('results') and result file ('result_file').
 
     This is file metadata only -- the same listing Spark's own file sources
-    make before reading -- and it includes zero-byte and hidden files.
+    make before reading -- taken with four glob calls however many batches
+    there are, and it includes zero-byte and hidden files.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
+    Path = jvm.org.apache.hadoop.fs.Path
+    base = Path(root)
     fs = base.getFileSystem(conf)
 
+    def glob(*parts: str):
+        found = fs.globStatus(Path(base, "/".join(parts)))
+        return list(found) if found is not None else []
+
     def located(status):
         uri = status.getPath().toUri()
         scheme = uri.getScheme() or "file"
-        fs_root = f"{scheme}://{uri.getAuthority() or ''}"
-        return fs_root, uri.getPath()
+        return f"{scheme}://{uri.getAuthority() or ''}", uri.getPath()
 
     rows = []
-    for folder in fs.listStatus(base):
-        if not folder.isDirectory():
-            continue
-        name = folder.getPath().getName()
-        rows.append((name, "folder", None, None, None, None, folder.getModificationTime()))
-        manifest = jvm.org.apache.hadoop.fs.Path(folder.getPath(), MANIFEST_NAME)
-        if fs.exists(manifest) and fs.getFileStatus(manifest).isFile():
-            st = fs.getFileStatus(manifest)
+    for st in glob("*"):
+        if st.isDirectory():
+            rows.append((st.getPath().getName(), "folder", None, None, None, None, st.getModificationTime()))
+    for st in glob("*", MANIFEST_NAME):
+        if st.isFile():
+            folder = st.getPath().getParent().getName()
+            rows.append((folder, "manifest", *located(st), MANIFEST_NAME, st.getLen(), st.getModificationTime()))
+    for st in glob("*", RESULTS_DIR):
+        if st.isDirectory():
+            rows.append((st.getPath().getParent().getName(), "results", None, None, None, None, None))
+    for st in glob("*", RESULTS_DIR, "*"):
+        if st.isFile():
+            folder = st.getPath().getParent().getParent().getName()
             rows.append(
-                (name, "manifest", *located(st), MANIFEST_NAME, st.getLen(), st.getModificationTime())
+                (folder, "result_file", *located(st), st.getPath().getName(), st.getLen(), st.getModificationTime())
             )
-        results = jvm.org.apache.hadoop.fs.Path(folder.getPath(), RESULTS_DIR)
-        if fs.exists(results) and fs.getFileStatus(results).isDirectory():
-            rows.append((name, "results", None, None, None, None, None))
-            for st in fs.listStatus(results):
-                if st.isFile():
-                    rows.append(
-                        (name, "result_file", *located(st), st.getPath().getName(),
-                         st.getLen(), st.getModificationTime())
-                    )
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
@@ -116,44 +117,68 @@ def _open(fs_root: str, path: str):
     return fs.open_input_stream(path)
 
 
-def _decode(raw: bytes) -> tuple[str, bool, bool]:
+CHUNK_BYTES = 1 << 23
+ROWS_PER_BATCH = 1 << 16
+
+
+def _raw_lines(stream) -> Iterator[bytes]:
+    """The lines of a byte stream, split at LF, read a chunk at a time."""
+    rest = b""
+    while True:
+        chunk = stream.read(CHUNK_BYTES)
+        if not chunk:
+            break
+        parts = (rest + chunk).split(b"\n")
+        rest = parts.pop()
+        yield from parts
+    if rest:
+        yield rest
+
+
+def _result_records(stream) -> Iterator[tuple[list[str], str | None, bool, bool]]:
+    """(fields, header line or None, bom, crlf) per line of a result file."""
+    bom = crlf = False
+    for i, raw in enumerate(_raw_lines(stream)):
+        if i == 0:
+            bom = raw.startswith(BOM)
+            raw = raw[len(BOM):] if bom else raw
+            crlf = raw.endswith(b"\r")
+        line = (raw[:-1] if raw.endswith(b"\r") else raw).decode("utf-8")
+        yield line.split(","), (line if i == 0 else None), bom, crlf
+
+
+def _manifest_records(stream) -> Iterator[tuple[list[str], str | None, bool, bool]]:
+    """(fields, header line or None, bom, crlf) per CSV record of a manifest."""
+    raw = stream.read()
     bom = raw.startswith(BOM)
     text = raw[len(BOM):] if bom else raw
     first_end = text.find(b"\n")
     crlf = first_end > 0 and text[first_end - 1 : first_end] == b"\r"
-    return text.decode("utf-8"), bom, crlf
-
-
-def _lines(text: str) -> list[str]:
-    """Lines split at LF or CRLF only (other Unicode breaks stay in the text)."""
-    parts = text.split("\n")
-    if parts and parts[-1] == "":
-        parts.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in parts]
+    decoded = text.decode("utf-8")
+    first = decoded.split("\n", 1)[0]
+    first = first[:-1] if first.endswith("\r") else first
+    for i, fields in enumerate(csv.reader(io.StringIO(decoded, newline=""), strict=False)):
+        yield list(fields), (first if i == 0 else None), bom, crlf
 
 
 def _read_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per listed file: its records, numbered from 0 (the header, whose raw
-    line is kept as written)."""
+    line is kept as written).  Output is emitted in bounded batches, so a very
+    large file never sits in memory whole."""
+    columns = ("path", "record_no", "fields", "line", "bom", "crlf")
+    out = {c: [] for c in columns}
     for listing in batches:
-        out = {"path": [], "record_no": [], "fields": [], "line": [], "bom": [], "crlf": []}
         for fs_root, path, kind in zip(listing["fs_root"], listing["path"], listing["kind"]):
             with _open(fs_root, path) as stream:
-                raw = stream.read()
-            text, bom, crlf = _decode(raw)
-            lines = _lines(text)
-            if kind == "manifest":
-                records = csv.reader(io.StringIO(text, newline=""), strict=False)
-            else:
-                records = (line.split(",") for line in lines)
-            for i, fields in enumerate(records):
-                out["path"].append(path)
-                out["record_no"].append(i)
-                out["fields"].append(list(fields))
-                out["line"].append(lines[0] if i == 0 and lines else None)
-                out["bom"].append(bom)
-                out["crlf"].append(crlf)
-        yield pd.DataFrame(out, columns=list(out))
+                reader = _manifest_records if kind == "manifest" else _result_records
+                for i, (fields, line, bom, crlf) in enumerate(reader(stream)):
+                    for c, v in zip(columns, (path, i, fields, line, bom, crlf)):
+                        out[c].append(v)
+                    if len(out["path"]) >= ROWS_PER_BATCH:
+                        yield pd.DataFrame(out, columns=list(columns))
+                        out = {c: [] for c in columns}
+    if out["path"]:
+        yield pd.DataFrame(out, columns=list(columns))
 
 
 def read_records(listing: DataFrame) -> DataFrame:
