@@ -256,9 +256,10 @@ def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
     )
     initial_store_counts = labelled_counts(store_dependent_offenders(t, run.keys))
     failing = local_counts.select("batch_id").union(initial_store_counts.select("batch_id")).distinct()
-    candidates = order.join(failing, "batch_id", "left_anti")
+    candidates = materialize(order.join(failing, "batch_id", "left_anti"), "candidates")
     keys = run.batch_keys.join(candidates.select("batch_id"), "batch_id", "left_semi")
-    decided = decide_commits(candidates, keys.select("batch_id", "normalized_id").distinct())
+    candidate_keys = materialize(keys.select("batch_id", "normalized_id").distinct(), "candidate_keys")
+    decided = decide_commits(candidates, candidate_keys)
     committed_keys = keys.join(decided.where("committed"), "batch_id").select(
         "experiment_id", "normalized_id", F.col("ord").alias("c_ord")
     )
