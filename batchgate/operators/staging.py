@@ -31,7 +31,6 @@ from batchgate.schemas import (
     STORED_EXPERIMENT_FIELDS,
 )
 
-DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
 
 # ---------------------------------------------------------------- manifest
@@ -70,7 +69,7 @@ def read_manifest(batches: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_experiments(read: DataFrame, as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
+def stage_experiments(read: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Read manifest rows in the stored experiments layout (notes before geo_id),
     with a missing date replaced by ``as_of`` (today when ``as_of`` is None)."""
     default = F.lit(as_of) if as_of is not None else F.current_date()

@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from batchgate.functions.text import nullify
 from batchgate.operators.results import ResultLines
 from batchgate.operators.staging import (
-    DEFAULT_AS_OF,
     drop_incomplete,
     drop_report_of,
     manifest_ids,
@@ -329,7 +328,7 @@ def rejection_report(run: IngestRun, plan: DataFrame) -> DataFrame:
 
 
 def publish_plan(
-    t: BatchTables, store: Store, plan: DataFrame, as_of=DEFAULT_AS_OF, r: ResultLines | None = None
+    t: BatchTables, store: Store, plan: DataFrame, as_of=None, r: ResultLines | None = None
 ) -> None:
     """Publish every committed batch of ``plan`` that the store has not logged yet."""
     committed = plan.where(F.col("status") == COMMITTED).select("batch_id", "ingest_id")
@@ -366,7 +365,7 @@ PLAN_COLUMNS = (
 def ingest_all_batches(
     t: BatchTables,
     store: Store,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     reports: bool = True,
 ) -> DataFrame:
     """Validate every pending batch in submission order and publish each one
@@ -391,7 +390,7 @@ def only_batch(t: BatchTables, batch_id: int) -> BatchTables:
     )
 
 
-def ingest_one_batch(t: BatchTables, store: Store, batch_id: int, as_of=DEFAULT_AS_OF) -> DataFrame:
+def ingest_one_batch(t: BatchTables, store: Store, batch_id: int, as_of=None) -> DataFrame:
     """Validate one batch against the current store and, if it passes, publish it.
 
     Raises :class:`IngestRejected` naming the first failing check (nothing is

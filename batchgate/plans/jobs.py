@@ -7,6 +7,8 @@ not given they use a folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ from batchgate.sources.store import Store
 from batchgate.sources.tables import BatchTables, load_tables
 
 
+# The staging report fills a missing date_added with this fixed date, so that
+# its output does not change from day to day.
+STAGING_DATE = dt.date(2027, 1, 1)
+
+
 def _t(spark: SparkSession, tables_dir: str) -> BatchTables:
     return load_tables(spark, tables_dir)
 
@@ -127,9 +134,10 @@ def read_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_manifest(t.batches, t.manifest_lines)
 
 
-def stage_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_experiments(spark: SparkSession, tables_dir: str, as_of: dt.date = STAGING_DATE) -> DataFrame:
+    """Read manifests in the stored layout; a missing date becomes ``as_of``."""
     t = _t(spark, tables_dir)
-    return S.stage_experiments(S.read_manifest(t.batches, t.manifest_lines))
+    return S.stage_experiments(S.read_manifest(t.batches, t.manifest_lines), as_of)
 
 
 def tag_file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
