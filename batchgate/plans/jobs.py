@@ -21,6 +21,7 @@ from batchgate.operators import unicode_ids as U
 from batchgate.operators import verdicts as V
 from batchgate.operators.results import ResultLines
 from batchgate.plans import ingest as I
+from batchgate.schemas import INGEST_LOG_SCHEMA
 from batchgate.session import fresh_name, shared_path, stable_name
 from batchgate.sources.store import Store
 from batchgate.sources.tables import BatchTables, load_tables
@@ -367,13 +368,14 @@ def ingest_one_batch(
     """Validate one batch and publish it if it passes; returns its log row.
 
     Without ``batch_id`` the earliest submitted batch the store would accept is
-    taken; without ``store_dir`` a new store folder is made in the shared folder.
+    taken (no row when there is none); without ``store_dir`` a new store folder
+    is made in the shared folder.
     """
     t = _t(spark, tables_dir)
     if batch_id is None:
         batch_id = first_acceptable_batch(t)
         if batch_id is None:
-            raise I.IngestRejected(-1, "no batch passes", 0, "")
+            return spark.createDataFrame([], INGEST_LOG_SCHEMA)
     root = store_dir or shared_path(spark, "store", fresh_name("one"))
     return I.ingest_one_batch(t, _store(spark, t, root), batch_id)
 
