@@ -1,0 +1 @@
+"""DataFrame operators: staging, checks, verdicts, diagnosis, audits and reports."""

@@ -1,0 +1 @@
+"""Reading batch tables, batch folders and the published store."""
