@@ -1,11 +1,11 @@
 """Ingest batches continuously as their rows land.
 
 The four batch tables are streamed and landed exactly once per epoch (see
-:mod:`batchgate.streaming.landing`).  A landed batch is ready to be judged once
-it has stayed quiet for a whole epoch (it received rows earlier and none in the
-current one), and every landed batch is ready when an ``available_now`` run has
-drained its input.  Ready batches are judged together, in submission order,
-against the store as it is at that moment, exactly as the batch job does.
+:mod:`batchgate.streaming.landing`).  Every landed batch is ready to be judged
+when an ``available_now`` run has drained its input; a continuously running
+query also judges a batch once it has received no rows for a few epochs.
+Ready batches are judged together, in submission order, against the store as
+it is at that moment, exactly as the batch job does.
 
 Every judgement is written to ``<work>/plans/run=<k>`` before anything is
 published, and publishing skips ingest ids the store has logged already.  After
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from batchgate.plans.ingest import PLAN_COLUMNS, plan_ingest, publish_plan
 from batchgate.sources.store import Store, path_exists
 from batchgate.sources.tables import BatchTables
-from batchgate.streaming.landing import BATCH_TABLES, land, landed, landed_epoch, tagged_stream
+from batchgate.streaming.landing import BATCH_TABLES, land, landed, landed_epochs, tagged_stream
 
 PLAN_SCHEMA = (
     "batch_id long, status string, failed_check string, ingest_id long, n_experiments long, "
@@ -82,16 +82,26 @@ def run_streaming_ingest(
     work_dir: str,
     max_files: int | None = None,
     available_now: bool = True,
+    quiet_epochs: int = 3,
 ):
+    """Start (or resume) the streaming ingest.
+
+    With ``available_now`` the query lands everything available, stops, and
+    then judges every landed batch together, exactly as the batch job would.
+    Otherwise it keeps running, and after each epoch judges the batches that
+    received no rows during the last ``quiet_epochs`` epochs.
+    """
     root = work_dir.rstrip("/")
     stream = tagged_stream(spark, tables_dir, BATCH_TABLES, max_files)
 
     def on_epoch(df: DataFrame, epoch_id: int) -> None:
         if not df.isEmpty():
             land(df, epoch_id, root)
-        seen = landed_epoch(spark, root, epoch_id).select("batch_id").distinct()
+        if available_now:
+            return
+        recent = landed_epochs(spark, root, epoch_id - quiet_epochs + 1, epoch_id)
         everything = landed(spark, root, "batches").select("batch_id")
-        quiet = everything.join(seen, "batch_id", "left_anti")
+        quiet = everything.join(recent.select("batch_id").distinct(), "batch_id", "left_anti")
         settle(spark, tables_dir, root, quiet)
 
     writer = stream.writeStream.foreachBatch(on_epoch).option("checkpointLocation", f"{root}/checkpoint")

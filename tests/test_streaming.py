@@ -52,3 +52,19 @@ def test_streaming_ingest_matches_batch_ingest_and_resumes(spark, scratch, sf000
     again = spark_rows(SI.streaming_ingest(spark, sf0001, work))
     assert not diff(again, expected)
     assert store.de_results.count() == before
+
+
+def test_streaming_ingest_over_several_epochs(spark, scratch, sf0001):
+    """Each table arrives as two files, one per epoch; the end state is the batch job's."""
+    src = f"{scratch}/src"
+    for name in ("batches", "manifest_lines", "result_files", "result_lines"):
+        df = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        df.where(F.col("batch_id") % 2 == 0).coalesce(1).write.parquet(f"{src}/{name}.parquet")
+        df.where(F.col("batch_id") % 2 == 1).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+    for name in ("experiments", "de_results", "ingest_log", "genes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    work = f"{scratch}/ingest"
+    SI.run_streaming_ingest(spark, src, work, max_files=1)
+    got = spark_rows(SI.plan_log(spark, work).select(*SI.PLAN_COLUMNS))
+    expected = spark_rows(jobs.ingest_all_batches(spark, sf0001, store_dir=f"{scratch}/store"))
+    assert not diff(got, expected)
