@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from batchgate.operators import checks as C
 from batchgate.operators.results import ResultLines
+from batchgate.operators.unicode_ids import id_key_table
 from batchgate.schemas import CHECK_ORDER, OFFENDER_SAMPLE_SIZE
+from batchgate.session import run_together
 from batchgate.sources.tables import BatchTables
 
 
@@ -57,10 +59,21 @@ def labelled(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _prepared(t: BatchTables) -> tuple[ResultLines, DataFrame]:
+    """The result line summary and the id match keys, built at the same time
+    since neither depends on the other."""
+    r = result_lines_of(t)
+    ids = C.manifest_ids(t.manifest_lines).select("experiment_id")
+    stored = t.experiments.select("experiment_id")
+    _, keys = run_together(lambda: r.summary, lambda: id_key_table(ids.union(stored)))
+    return r, keys
+
+
 def check_offenders(t: BatchTables) -> DataFrame:
     """Every offender of every check, labelled with the check and its order."""
-    frames = store_independent_offenders(t)
-    frames.update(store_dependent_offenders(t))
+    r, keys = _prepared(t)
+    frames = store_independent_offenders(t, r)
+    frames.update(store_dependent_offenders(t, keys))
     return labelled({name: frames[name] for name in CHECK_ORDER})
 
 
@@ -95,9 +108,9 @@ def labelled_counts(frames: dict[str, DataFrame], r: ResultLines | None = None)
 
 def check_counts(t: BatchTables) -> DataFrame:
     """Offender counts of every check per batch."""
-    r = result_lines_of(t)
+    r, keys = _prepared(t)
     frames = store_independent_offenders(t, r)
-    frames.update(store_dependent_offenders(t))
+    frames.update(store_dependent_offenders(t, keys))
     return labelled_counts(frames, r)
 
 

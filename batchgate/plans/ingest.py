@@ -44,7 +44,7 @@ from batchgate.operators.staging import (
     stage_experiments,
 )
 from batchgate.operators.unicode_ids import id_key_table
-from batchgate.session import materialize
+from batchgate.session import materialize, run_together
 from batchgate.operators.verdicts import (
     first_failures,
     labelled,
@@ -249,6 +249,7 @@ def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
     small (one row per batch) and is stored, since publishing reuses it.
     """
     run = run or IngestRun(t)
+    run_together(lambda: run.r.summary, lambda: run.keys)
     order, r = run.order, run.r
     local_counts = materialize(
         labelled_counts(store_independent_offenders(t, r), r), "local_counts"

@@ -7,6 +7,8 @@ import logging
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,3 +98,13 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = shared_path(spark, "tables", fresh_name(name))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent Spark steps from separate threads so that their jobs
+    share the cluster instead of waiting for each other; returns their results."""
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
