@@ -374,9 +374,12 @@ def ingest_all_batches(
     batch_id, status, failed_check, ingest_id and the three counts."""
     run = IngestRun(t)
     plan = plan_ingest(t, run)
-    publish_plan(t, store, plan, as_of, run.r)
+    steps = [lambda: publish_plan(t, store, plan, as_of, run.r)]
     if reports:
-        write_reports(run, plan, f"{store.root.rstrip('/')}/reports")
+        # The reports live beside the store tables and do not depend on them,
+        # so they are written while the batches are published.
+        steps.append(lambda: write_reports(run, plan, f"{store.root.rstrip('/')}/reports"))
+    run_together(*steps)
     return plan.select(*PLAN_COLUMNS)
 
 
