@@ -6,20 +6,12 @@ from the TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
 from batchgate.session import build_session
-
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    path = os.path.join(root, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"{path} is not available")
-    return path
+from datasets import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from batchgate.plans import jobs
 from batchgate.sources.store import Store
 from batchgate.sources.tables import load_tables
 from compare import duckdb_connection, normalize_rows
-from conftest import data_dir
+from datasets import data_dir
 from ingest_oracle import sequential_ingest
 
 
