@@ -76,7 +76,7 @@ def _pack(buckets: int, window: int, run: int):
             messages = []
             for a, b in itertools.pairwise(edges.tolist()):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, _PACKED, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                with pa.ipc.new_stream(sink, _PACKED, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
                     writer.write_batch(table.slice(a, b - a))
                 messages.append(sink.getvalue().to_pybytes())
             yield pa.record_batch([pa.array(bucket[edges[:-1]]), pa.array(messages, pa.binary())], names=["bucket", "packed"])

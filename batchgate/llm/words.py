@@ -17,6 +17,7 @@ BLOCK_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_CHUNK = 1 << 16  # words hashed at once
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _BYTES = np.random.RandomState(11).randint(1, 1 << 63, 256, dtype=np.uint64)
@@ -67,14 +68,15 @@ class Block:
         return self.range_hashes(self.start, self.end, lower)
 
     def range_hashes(self, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each byte range."""
-        key = (lower, len(self.data))
-        if getattr(self, "_sums_of", None) != key:
-            terms = (_LOWERED if lower else _BYTES)[self.data] * _power(_FACTOR, len(self.data))
-            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-            self._sums_of = key
-        back = _power(_INVERSE, len(self.data) + 1)
-        return mix((self._sums[end] - self._sums[start]) * back[start])
+        """A 64-bit hash of each byte range; the ranges must be in the order of their starts."""
+        out = np.zeros(len(start), np.uint64)
+        for i in range(0, len(start), _CHUNK):
+            a, b = start[i : i + _CHUNK], end[i : i + _CHUNK]
+            data = self.data[a[0] : b.max()]
+            terms = (_LOWERED if lower else _BYTES)[data] * _power(_FACTOR, len(data))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+            out[i : i + _CHUNK] = mix((sums[b - a[0]] - sums[a - a[0]]) * _power(_INVERSE, len(data) + 1)[a - a[0]])
+        return out
 
     def plain(self) -> tuple[bytes, np.ndarray]:
         """The words joined by one space each, and where each word starts there."""
