@@ -8,19 +8,17 @@ takes the planned slot of its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchgate.llm.tables import materialize, read
-from batchgate.llm.vocabulary import Encoded, load, tokenizer_json
-from batchgate.llm.words import blocks
+from batchgate.llm.vocabulary import tokenizer_json, word_ids
+from batchgate.llm.words import Block, blocks, texts_of
 
 SEQUENCE = 2048
 DOCUMENT_END = 0
@@ -29,20 +27,6 @@ DOCUMENT_END = 0
 PARTS = 256
 STEP = 4096
 
-_WORD = re.compile(r"[^ \t-\r]+")
-
-
-@lru_cache(maxsize=2)
-def _word_ids(definition: str) -> Encoded:
-    """Each word's ids as little-endian 32-bit integers.
-
-    The tokenizer drops white space and never merges across it, so a text's ids are its words' ids.
-    """
-    import numpy as np
-
-    return Encoded(load(definition), lambda ids: np.asarray(ids, "<u4").tobytes())
-
-
 def tokenize_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE, end: int = DOCUMENT_END) -> DataFrame:
     """The ids of each document and its end token, cut into pieces of at most ``size``.
 
@@ -54,13 +38,13 @@ def tokenize_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE, end:
     last = end.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(shared.value)
+        known = word_ids(shared.value)
         for batch in blocks(batches):
-            words = [_WORD.findall(text or "") for text in batch.column(1).to_pylist()]
-            known.learn(set().union(*words))
+            found, at = known.encode(Block(texts_of(batch)))
+            data, at = found.astype("<u4").tobytes(), (4 * at).tolist()
             rows = []
-            for doc, own in zip(batch.column(0).to_pylist(), words, strict=True):
-                ids = b"".join([*map(known.__getitem__, own), last])
+            for doc, a, b in zip(batch.column(0).to_pylist(), at[:-1], at[1:], strict=True):
+                ids = data[a:b] + last
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     cut = ids[at : at + 4 * size]
                     rows.append((doc, piece, at // 4, len(cut) // 4, zlib.crc32(cut), cut))

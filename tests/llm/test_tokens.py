@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from batchgate.llm import packing, token_counts
-from batchgate.llm.vocabulary import load, tokenizer_json
+from batchgate.llm.vocabulary import load, tokenizer_json, word_ids
+from batchgate.llm.words import Block
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 ODD = [None, "", " ", "a", "it's  the\n\n end", "x<|endoftext|>y <|startoftext|>", "é é 漢字 \x1c\x85  ǅ", "ab " * 3000, "0123 !!! ...", "\U0001f600 it'S"]
@@ -39,6 +40,15 @@ def test_count_tokens(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(((i, len((t or "").encode()), len(encode(t or "", add_special_tokens=False).ids)) for i, t, _ in rows), key=repr)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(max_size=30) | st.text("aZéß×÷.,!?' \n1;İ-\u0301", max_size=12), max_size=5))
+def test_word_ids_equal_the_library(texts):
+    definition = tokenizer_json(WORD_BPE)
+    ids, at = word_ids(definition).encode(Block([t.encode() for t in texts]))
+    expected = [load(definition).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == expected
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_is_gapless_and_tight(seed):
     rnd = random.Random(seed)
