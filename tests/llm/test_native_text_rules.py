@@ -57,7 +57,7 @@ def test_bad_lines_go_and_reject_only_when_they_prevail(spark, line):
 
 def test_notices_are_found(spark):
     filler = " ".join(f"w{i}" for i in range(150))
-    changed = license_scan.NOTICES["BSD"].replace("binary forms", "binary formats")
+    changed = license_scan.NOTICES["BSD"].replace("are met", "are fulfilled")
     rows = [(i, f"{filler}\n{text}.\n{filler}") for i, text in enumerate(license_scan.NOTICES.values())]
     rows += [(50, filler), (51, None), (52, ""), (53, "license"), (54, changed), (54, changed), (None, "Licensed under CC BY-NC 4.0!")]
     got = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
