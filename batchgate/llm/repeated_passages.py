@@ -177,31 +177,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = np.concatenate([[False, True], ~gone, [False]])
             runs = edges[np.flatnonzero(keep[1:] != keep[:-1])].tolist()
             texts[i] = b"".join(texts[i][a:b] for a, b in zip(runs[0::2], runs[1::2], strict=True))
-        kept = [c for c in batch.schema.names if c not in ("_spans", "text")]
-        yield pa.record_batch(
-            [*(batch.column(batch.schema.get_field_index(c)) for c in kept), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(words), pa.array(removed)],
-            names=[*kept, "text", "n_words", "n_removed"],
-        )
+        at = batch.schema.get_field_index("text")
+        batch = batch.drop_columns(["_spans"]).set_column(at, "text", pa.array(texts, pa.binary()).cast(pa.string()))
+        yield pa.record_batch([*batch.columns, pa.array(words), pa.array(removed)], names=[*batch.schema.names, "n_words", "n_removed"])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents without the words that a window shared with an earlier document covers.
 
-    Takes doc_id and text; other columns are left out. Returns doc_id, text (what is
-    left, with its white space), n_words and n_removed. A null or empty text has no
-    words and stays as it is; a row without a doc_id stays whole.
+    Returns all columns of ``docs`` with the text that is left (and its white space), and n_words
+    and n_removed, which replace columns of these names. A null text counts as empty; texts
+    without words stay as they are, and so does a row without a doc_id.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
-    return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("text_key"))
-        .join(spans, ["doc_id", "text_key"], "left")
-        .select("doc_id", "text", "_spans")
-        .mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
-    )
+    docs = docs.drop("n_words", "n_removed")
+    found = repeated_spans(docs, window).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_spans")
+    own = (docs["doc_id"] == found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"])
+    schema = docs.selectExpr("*", "long(0) as n_words", "long(0) as n_removed").schema
+    return docs.join(found, own, "left").select(*docs.columns, "_spans").mapInArrow(_cut, schema)
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the words left."""
-    kept = remove_repeated_passages(read(spark, sf_dir, "documents"))
+    kept = remove_repeated_passages(read(spark, sf_dir, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
