@@ -193,7 +193,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     found = repeated_spans(docs, window).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_spans")
     own = (docs["doc_id"] == found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"])
-    schema = docs.selectExpr("*", "long(0) as n_words", "long(0) as n_removed").schema
+    schema = docs.selectExpr("*", "bigint(0) as n_words", "bigint(0) as n_removed").schema
     return docs.join(found, own, "left").select(*docs.columns, "_spans").mapInArrow(_cut, schema)
 
 
