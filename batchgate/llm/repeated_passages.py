@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from batchgate.llm.words import Block, blocks, ngrams, texts_of
 
 WINDOW = 13
 RUN = 3
+PARTS = 4  # a bucket is sorted in so many parts, one after another, to save memory
 
-_PACKED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("words", pa.binary())])
+_PACKED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("part", pa.int8()), ("words", pa.binary())])
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,13 +65,13 @@ def _pack(buckets: int, window: int, run: int):
                 continue
             bucket = (least >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
-            first, last, bucket = first[order], last[order], bucket[order].astype(np.int64)
+            first, last, least, bucket = first[order], last[order], least[order], bucket[order].astype(np.int64)
             joined, at = block.plain()
             strings = [joined[a:b] for a, b in zip(at[first].tolist(), (at[last] - 1).tolist(), strict=True)]
             text = block.text[first]
             ids, keys = (np.asarray(batch.column(c))[text] for c in ("doc_id", "text_key"))
             table = pa.record_batch(
-                [pa.array(ids), pa.array(keys), pa.array((first - block.first[text]).astype(np.int32)), pa.array(strings, pa.binary())],
+                [pa.array(ids), pa.array(keys), pa.array((first - block.first[text]).astype(np.int32)), pa.array((least % np.uint64(PARTS)).astype(np.int8)), pa.array(strings, pa.binary())],
                 schema=_PACKED,
             )
             edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
@@ -146,7 +148,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, run: int = RUN) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((b, m) for batch in batches for b, m in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
         for _, messages in itertools.groupby(rows, lambda row: row[0]):
-            yield _repeats(pa.concat_tables(pa.ipc.open_stream(m.as_buffer()).read_all() for _, m in messages), window)
+            packed = pa.concat_tables(pa.ipc.open_stream(m.as_buffer()).read_all() for _, m in messages)
+            for part in range(PARTS):
+                own = packed.filter(pc.equal(packed["part"], part))
+                if len(own):
+                    yield _repeats(own, window)
 
     return (
         docs.where("doc_id is not null and text is not null")

@@ -64,21 +64,23 @@ def train(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, twins: np.nd
     (rows, columns) are the features present; the rows after the labelled ones are
     counterfactual texts, and ``twins`` says of which labelled row each is the twin.
     """
-    x = np.zeros((len(toxic) + len(twins), width), np.float32)
-    x[rows, columns] = 1
-    gap = x[twins] - x[len(toxic) :]
-    x = x[: len(toxic)]
-    weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, len(toxic) - toxic.sum())).astype(np.float32)
-    w, b, m, v = np.zeros(width, np.float32), 0.0, np.zeros(width + 1), np.zeros(width + 1)
+    count = len(toxic) + len(twins)
+    weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, len(toxic) - toxic.sum()))
+    w, b, m, v = np.zeros(width), 0.0, np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, 401):
-        error = weight * (1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) - toxic)
-        slope = x.T @ error + ridge * w
+        total = np.bincount(rows, w[columns], count)
+        own = total[: len(toxic)]
+        pull = np.zeros(count)
+        error = weight * (1 / (1 + np.exp(-np.clip(own + b, -30, 30))) - toxic)
+        pull[: len(toxic)] = error
         if len(twins):
-            slope += fairness / len(twins) * (gap.T @ (gap @ w))
-        g = np.append(slope, error.sum())
+            gap = fairness / len(twins) * (own[twins] - total[len(toxic) :])
+            np.add.at(pull, twins, gap)
+            pull[len(toxic) :] -= gap
+        g = np.append(np.bincount(columns, pull[rows], width) + ridge * w, error.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-        w, b = w - move[:-1].astype(np.float32), b - move[-1]
+        w, b = w - move[:-1], b - move[-1]
     return w, float(b)
 
 
