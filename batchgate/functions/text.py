@@ -18,7 +18,7 @@ from batchgate.schemas import CANONICAL_DELTA, DELTA_VARIANTS, NULL_TOKENS
 # point and an optional exponent, or nan / inf / infinity in any case.
 NUMBER_PATTERN = (
     r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:nan|inf|infinity))$"
+    r"|(?i:nan|inf|infinity))\z"
 )
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"

@@ -54,7 +54,7 @@ from batchgate.operators.verdicts import (
     store_independent_offenders,
     summarize_offenders,
 )
-from batchgate.sources.store import Store
+from batchgate.sources.store import Store, path_exists
 from batchgate.sources.tables import BatchTables
 
 log = logging.getLogger(__name__)
@@ -363,6 +363,36 @@ PLAN_COLUMNS = (
 )
 
 
+SAVED_PLAN = (
+    "batch_id long, status string, failed_check string, ingest_id long, n_experiments long, "
+    "n_results long, n_results_dropped long, experiment_ids string, as_of date, run long"
+)
+
+
+def saved_plans(store: Store) -> DataFrame:
+    """What earlier runs decided for this store, with the date each of them used."""
+    path = f"{store.root.rstrip('/')}/plans"
+    if not path_exists(store.spark, path):
+        return store.spark.createDataFrame([], SAVED_PLAN)
+    return store.spark.read.schema(SAVED_PLAN).parquet(path)
+
+
+def save_plan(store: Store, plan: DataFrame, as_of=None) -> None:
+    """Record a run's decisions before anything is published, so that a stopped run can be finished."""
+    date = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    run = (saved_plans(store).agg(F.max("run")).first()[0] or 0) + 1
+    rows = plan.select(*PLAN_COLUMNS, "experiment_ids", date.alias("as_of"))
+    rows.write.mode("overwrite").parquet(f"{store.root.rstrip('/')}/plans/run={run}")
+
+
+def finish_plans(t: BatchTables, store: Store) -> None:
+    """Publish the committed batches of saved plans that the store has not logged, each with its run's date."""
+    plans = saved_plans(store)
+    left = plans.where(F.col("status") == COMMITTED).join(store.logged_ids(), "ingest_id", "left_anti")
+    for row in left.select("as_of").distinct().collect():
+        publish_plan(t, store, plans.where(F.col("as_of") == F.lit(row["as_of"])), row["as_of"])
+
+
 def ingest_all_batches(
     t: BatchTables,
     store: Store,
@@ -371,16 +401,30 @@ def ingest_all_batches(
 ) -> DataFrame:
     """Validate every pending batch in submission order and publish each one
     that passes, all-or-nothing per batch.  Returns one row per batch:
-    batch_id, status, failed_check, ingest_id and the three counts."""
-    run = IngestRun(t)
-    plan = plan_ingest(t, run)
-    steps = [lambda: publish_plan(t, store, plan, as_of, run.r)]
-    if reports:
-        # The reports live beside the store tables and do not depend on them,
-        # so they are written while the batches are published.
-        steps.append(lambda: write_reports(run, plan, f"{store.root.rstrip('/')}/reports"))
-    run_together(*steps)
-    return plan.select(*PLAN_COLUMNS)
+    batch_id, status, failed_check, ingest_id and the three counts.
+
+    Batches are judged against what the store holds, and once per store: a batch
+    that an earlier run judged keeps its outcome, and what a stopped run left
+    unpublished is finished first."""
+    finish_plans(t, store)
+    judged = materialize(saved_plans(store).select("batch_id").distinct(), "judged")
+    new = {
+        name: t.table(name).join(judged, "batch_id", "left_anti")
+        for name in ("batches", "manifest_lines", "result_files", "result_lines")
+    } if not judged.isEmpty() else {}
+    current = t.replace(
+        **new, experiments=store.experiments, de_results=store.de_results, ingest_log=store.ingest_log
+    )
+    if not current.batches.isEmpty():
+        run = IngestRun(current)
+        plan = plan_ingest(current, run)
+        save_plan(store, plan, as_of)
+        # The reports live beside the store tables.  They read what the plan was
+        # made from, so they are written before the store grows.
+        if reports:
+            write_reports(run, plan, f"{store.root.rstrip('/')}/reports")
+        finish_plans(t, store)
+    return saved_plans(store).join(t.batches.select("batch_id"), "batch_id", "left_semi").select(*PLAN_COLUMNS)
 
 
 def only_batch(t: BatchTables, batch_id: int) -> BatchTables:
@@ -431,5 +475,7 @@ def ingest_one_batch(t: BatchTables, store: Store, batch_id: int, as_of=None) ->
         F.col("n_results_dropped").cast("long").alias("n_results_dropped"),
         "experiment_ids",
     )
+    committed = ids.select("batch_id", F.lit(COMMITTED).alias("status"), F.lit(None).cast("string").alias("failed_check"))
+    save_plan(store, committed.crossJoin(log_row), as_of)
     store.publish(experiments, results, log_row)
     return store.ingest_log.where(F.col("ingest_id") == F.lit(ingest_id))

@@ -108,3 +108,16 @@ def test_rejected_batch_writes_nothing(spark, scratch, sf001):
     assert err.value.n_offenders == verdicts["n_offenders"]
     assert store.ingest_log.count() == t.ingest_log.count()
     assert store.de_results.count() == t.de_results.count()
+
+
+def test_one_batch_then_all_stores_each_batch_once(spark, scratch, sf001):
+    t, store = _store(spark, sf001, f"{scratch}/store")
+    first = jobs.first_acceptable_batch(t)
+    I.ingest_one_batch(t, store, first)
+    outcome = {r["batch_id"]: r for r in I.ingest_all_batches(t, store, reports=False).collect()}
+    assert len(outcome) == t.batches.count()
+    committed = [r for r in outcome.values() if r["status"] == "committed"]
+    assert first in {r["batch_id"] for r in committed}
+    assert len({r["ingest_id"] for r in committed}) == len(committed)
+    assert store.de_results.count() == t.de_results.count() + sum(r["n_results"] for r in committed)
+    assert store.ingest_log.count() == t.ingest_log.count() + len(committed)
