@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays, for use inside Arrow tasks.
 
 A word is a longest run of bytes other than the space and the ASCII control
-characters 9 to 13. All functions work on blocks of a few megabytes, so a task's
+characters 9 to 13. All functions work on blocks of two megabytes, so a task's
 memory does not depend on the size of its partition; one text is never split.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
