@@ -11,7 +11,8 @@ the candidates that remain.
   occur in another class.
 * Groups with a common MinHash value are linked through a few leaders each, so a group of
   thousands of near copies needs as many comparisons as it has members, not as it has pairs.
-* The lists then only have to give pairs whose components still differ.
+* The lists then only have to give pairs whose components still differ, and whose parity
+  maps allow the similarity: two sets differ in at least as many shingles as their maps do in bits.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from batchgate.llm.words import Block, blocks, mix, ngrams, texts_of
 SHINGLE = 5
 SIMILAR = 80  # per cent
 SALTS = 8  # parts of a group with one MinHash value, each with its own leaders
-LEADERS = 8  # leaders a document is compared with; the lists find what this misses
+LEADERS = 16  # leaders a document is compared with; the lists find what this misses
+TURNS = 4  # MinHash values, each with its own groups and leaders
+MAP_BITS = 512  # of a set's parity map
 CELLS = 1 << 18  # of the summary of list lengths, whose size does not depend on the data
 
 
@@ -78,6 +81,23 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= SIMILAR * (len(a) + len(b) - common)
 
 
+def parity_map(hashes: np.ndarray) -> bytes:
+    """MAP_BITS bits, each telling whether an odd number of the set's shingles falls on it."""
+    odd = np.bincount((mix(hashes) % np.uint64(MAP_BITS)).astype(np.int64), minlength=MAP_BITS) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def may_be_similar(n: np.ndarray, maps: np.ndarray, size: int, own: np.ndarray) -> np.ndarray:
+    """Which sets could be similar to one of ``size`` shingles, judged by sizes and parity maps; never misses one.
+
+    Similar sets differ in a share of (100 - SIMILAR) / (100 + SIMILAR) of their sizes' sum at most.
+    """
+    close = (100 * n >= SIMILAR * size) & (100 * size >= SIMILAR * n)
+    apart = np.bitwise_count(maps[close] ^ own).sum(axis=1, dtype=np.int64)
+    close[close] = (100 + SIMILAR) * apart <= (100 - SIMILAR) * (n[close] + size)
+    return close
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         sets = shingle_sets(texts_of(batch))
@@ -137,7 +157,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each set to a leader among those before it with the same key; rows come sorted by key."""
+    """Links each set to the leaders of its key that are similar; rows come sorted by key.
+
+    A set leads if it has no similar leader, or if it is central: similar to half of them. Leaders
+    without a similar set for the longest time give way to new ones.
+    """
     key, leaders = None, []
     for batch in batches:
         edges = []
@@ -145,22 +169,23 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if k != key:
                 key, leaders = k, []
             own = np.frombuffer(data, np.uint64)
-            leader = next((other for other, hashes in leaders if similar(own, hashes)), None)
-            if leader is None:
-                leaders = [(name, own), *leaders[: LEADERS - 1]]
-            else:
-                edges.append((name, leader))
+            close = [similar(own, hashes) for _, hashes in leaders]
+            near = list(itertools.compress(leaders, close))
+            edges.extend((name, leader) for leader, _ in near)
+            others = [leader for leader, same in zip(leaders, close, strict=True) if not same]
+            leads = [(name, own)] if 2 * len(near) >= len(leaders) or not near else []
+            leaders = [*leads, *near, *others][:LEADERS]
         yield pa.record_batch([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
 def _minhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set under two MinHash values, salted by different parts of its name."""
+    """Each set under several MinHash values, salted by different parts of its name."""
     for batch in batches:
         names, data = batch.column(0), batch.column(1)
         sets = [np.frombuffer(d, np.uint64) for d in data.to_pylist()]
-        for turn in (0, 1):
-            salt = [(n >> (8 * turn + 5)) % SALTS for n in names.to_pylist()]
-            keys = np.array([mix(s + np.uint64(turn)).min() * np.uint64(SALTS) + np.uint64(x) for s, x in zip(sets, salt, strict=True)], np.uint64)
+        for turn in range(TURNS):
+            salt = (names.to_numpy() >> (8 * turn + 5)).astype(np.uint64) % np.uint64(SALTS)
+            keys = mix(np.array([mix(s + np.uint64(turn)).min() for s in sets], np.uint64)) * np.uint64(SALTS) + salt
             yield pa.record_batch([pa.array(keys.astype(np.int64)), names, data], names=["key", "class", "hashes"])
 
 
@@ -196,9 +221,10 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if group[0][1] == group[-1][1]:
             continue
         part, name, n = (np.array([row[i] for row in group], np.int64) for i in (1, 2, 3))
+        maps = np.frombuffer(b"".join(row[4] for row in group), np.uint64).reshape(len(group), -1)
         after = np.searchsorted(part, part, side="right")
         for i, j in enumerate(after.tolist()):
-            close = name[j:][(100 * n[j:] >= SIMILAR * n[i]) & (100 * n[i] >= SIMILAR * n[j:])]
+            close = name[j:][may_be_similar(n[j:], maps[j:], n[i], maps[i])]
             a, b = np.minimum(close, name[i]), np.maximum(close, name[i])
             if len(a):
                 yield pa.record_batch([pa.array(a), pa.array(b), pa.array(np.minimum(spare(n[i]), spare(least_overlap(n[i]))).repeat(len(a)))], names=["a", "b", "need"])
@@ -216,12 +242,13 @@ def _links_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
         for batch in batches:
             for part, name, data in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
                 own = np.frombuffer(data, np.uint64)
+                parity = parity_map(own)
                 own = own[np.lexsort((own, shared.value[(own >> np.uint64(46)).astype(np.int64)]))][: short_lists(len(own))]
                 same = [pa.array(np.full(len(own), x)) for x in (part, name, len(data) // 8)]
-                yield pa.record_batch([pa.array(own.astype(np.int64)), *same], names=["hash", "part", "class", "n"])
+                yield pa.record_batch([pa.array(own.astype(np.int64)), *same, pa.array([parity] * len(own), pa.binary())], names=["hash", "part", "class", "n", "parity"])
 
     placed = sets.join(parts, sets["class"] == parts["node"], "left").select(F.coalesce("component", "class").alias("part"), "class", "hashes")
-    lists = materialize(placed.mapInArrow(short, "hash long, part long, class long, n long"), "lists")
+    lists = materialize(placed.mapInArrow(short, "hash long, part long, class long, n long, parity binary"), "lists")
     mixed = lists.groupBy("hash").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("hash")
     pairs = (
         lists.join(mixed, "hash", "left_semi")

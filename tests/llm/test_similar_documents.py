@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from batchgate.llm import similar_documents as sd
@@ -50,3 +51,19 @@ def test_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a b", 1), (4, "a b", 2), (4, "c", 3), (5, "c", 4)], "doc_id long, text string, n long")
     got = sorted(map(tuple, sd.similar_groups(rows).collect()), key=repr)
     assert got == [(4, 1, 4), (4, 1, 4), (5, 1, 4), (None, 1, 4)]
+
+
+def test_parity_maps_never_rule_out_a_similar_set():
+    rng = np.random.default_rng(5)
+    for size in (1, 4, 20, 150, 3000):
+        own = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        others = []
+        for share in (0, 0.05, 0.11, 0.2, 0.5):
+            changed = int(share * size)
+            others.append(np.unique(np.concatenate([own[changed:], rng.integers(0, 1 << 63, changed).astype(np.uint64)])))
+        n = np.array([len(o) for o in others])
+        maps = np.array([np.frombuffer(sd.parity_map(o), np.uint64) for o in [own, *others]])
+        allowed = sd.may_be_similar(n, maps[1:], len(own), maps[0])
+        assert all(a or not sd.similar(own, o) for a, o in zip(allowed, others, strict=True))
+        if size == 150:
+            assert not allowed[-1]
