@@ -66,7 +66,10 @@ REJECTED = "rejected"
 class IngestRejected(Exception):
     """A batch failed a check; nothing was written."""
 
-    def __init__(self, batch_id: int, check_name: str, n_offenders: int, offenders: str):
+    def __init__(
+        self, batch_id: int, check_name: str, n_offenders: int, offenders: str, drop_report: DataFrame | None = None
+    ):
+        self.drop_report = drop_report
         self.batch_id = batch_id
         self.check_name = check_name
         self.n_offenders = n_offenders
@@ -76,9 +79,9 @@ class IngestRejected(Exception):
         )
 
 
-def submission_order(batches: DataFrame) -> DataFrame:
-    """(batch_id, ord) where ``ord`` sorts batches by submission."""
-    return batches.select("batch_id", F.struct("submitted_at", "batch_id").alias("ord"))
+def submission_order(batches: DataFrame, order_by: tuple[str, ...] = ("submitted_at",)) -> DataFrame:
+    """(batch_id, ord) where ``ord`` sorts batches by submission, or by other columns."""
+    return batches.select("batch_id", F.struct(*order_by, "batch_id").alias("ord"))
 
 
 @dataclass
@@ -87,6 +90,7 @@ class IngestRun:
     line summaries and the match keys of every manifest and stored id."""
 
     t: BatchTables
+    order_by: tuple[str, ...] = ("submitted_at",)
 
     @cached_property
     def r(self) -> ResultLines:
@@ -94,7 +98,7 @@ class IngestRun:
 
     @cached_property
     def order(self) -> DataFrame:
-        return submission_order(self.t.batches)
+        return submission_order(self.t.batches, self.order_by)
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -333,7 +337,7 @@ def publish_plan(
 ) -> None:
     """Publish every committed batch of ``plan`` that the store has not logged yet."""
     committed = plan.where(F.col("status") == COMMITTED).select("batch_id", "ingest_id")
-    pending = committed.join(store.logged_ids(), "ingest_id", "left_anti")
+    pending = committed.join(store.finished_ids(), "ingest_id", "left_anti")
     if pending.limit(1).count() == 0:
         return
     r = r or result_lines_of(t)
@@ -345,11 +349,22 @@ def publish_plan(
     store.publish(experiments, results, log_rows)
 
 
-def write_reports(run: IngestRun, plan: DataFrame, folder: str) -> None:
-    """Rejection messages and the drop report of the judged batches."""
-    root = folder.rstrip("/")
-    rejection_report(run, plan).write.mode("overwrite").parquet(f"{root}/rejections")
-    drop_report_of(run.r).write.mode("overwrite").parquet(f"{root}/drop_report")
+def write_reports(run: IngestRun, plan: DataFrame, store: Store, number: int) -> None:
+    """Rejection messages and the drop report of the batches that run ``number`` judged."""
+    root = f"{store.root.rstrip('/')}/reports"
+    rejection_report(run, plan).write.mode("overwrite").parquet(f"{root}/rejections/run={number}")
+    drop_report_of(run.r).write.mode("overwrite").parquet(f"{root}/drop_report/run={number}")
+
+
+DROP_REPORT = "batch_id long, experiment string, rows_dropped long, missing_gene_id long, missing_log2fc long, run long"
+
+
+def drop_reports(store: Store) -> DataFrame:
+    """The drop reports of all runs over this store."""
+    path = f"{store.root.rstrip('/')}/reports/drop_report"
+    if not path_exists(store.spark, path):
+        return store.spark.createDataFrame([], DROP_REPORT)
+    return store.spark.read.schema(DROP_REPORT).parquet(path)
 
 
 PLAN_COLUMNS = (
@@ -377,10 +392,14 @@ def saved_plans(store: Store) -> DataFrame:
     return store.spark.read.schema(SAVED_PLAN).parquet(path)
 
 
+def next_run(store: Store) -> int:
+    return (saved_plans(store).agg(F.max("run")).first()[0] or 0) + 1
+
+
 def save_plan(store: Store, plan: DataFrame, as_of=None) -> None:
     """Record a run's decisions before anything is published, so that a stopped run can be finished."""
     date = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    run = (saved_plans(store).agg(F.max("run")).first()[0] or 0) + 1
+    run = next_run(store)
     rows = plan.select(*PLAN_COLUMNS, "experiment_ids", date.alias("as_of"))
     rows.write.mode("overwrite").parquet(f"{store.root.rstrip('/')}/plans/run={run}")
 
@@ -388,7 +407,7 @@ def save_plan(store: Store, plan: DataFrame, as_of=None) -> None:
 def finish_plans(t: BatchTables, store: Store) -> None:
     """Publish the committed batches of saved plans that the store has not logged, each with its run's date."""
     plans = saved_plans(store)
-    left = plans.where(F.col("status") == COMMITTED).join(store.logged_ids(), "ingest_id", "left_anti")
+    left = plans.where(F.col("status") == COMMITTED).join(store.finished_ids(), "ingest_id", "left_anti")
     for row in left.select("as_of").distinct().collect():
         publish_plan(t, store, plans.where(F.col("as_of") == F.lit(row["as_of"])), row["as_of"])
 
@@ -398,6 +417,7 @@ def ingest_all_batches(
     store: Store,
     as_of=None,
     reports: bool = True,
+    order_by: tuple[str, ...] = ("submitted_at",),
 ) -> DataFrame:
     """Validate every pending batch in submission order and publish each one
     that passes, all-or-nothing per batch.  Returns one row per batch:
@@ -413,16 +433,16 @@ def ingest_all_batches(
         for name in ("batches", "manifest_lines", "result_files", "result_lines")
     } if not judged.isEmpty() else {}
     current = t.replace(
-        **new, experiments=store.experiments, de_results=store.de_results, ingest_log=store.ingest_log
+        **new, experiments=store.experiments, de_results=store.de_results, ingest_log=store.used_log
     )
     if not current.batches.isEmpty():
-        run = IngestRun(current)
+        run = IngestRun(current, order_by)
         plan = plan_ingest(current, run)
-        save_plan(store, plan, as_of)
-        # The reports live beside the store tables.  They read what the plan was
-        # made from, so they are written before the store grows.
+        # The reports live beside the store tables.  They come before the saved plan, so
+        # a run stopped here judges its batches anew and writes the same reports again.
         if reports:
-            write_reports(run, plan, f"{store.root.rstrip('/')}/reports")
+            write_reports(run, plan, store, next_run(store))
+        save_plan(store, plan, as_of)
         finish_plans(t, store)
     return saved_plans(store).join(t.batches.select("batch_id"), "batch_id", "left_semi").select(*PLAN_COLUMNS)
 
@@ -445,7 +465,7 @@ def ingest_one_batch(t: BatchTables, store: Store, batch_id: int, as_of=None) ->
     written and no ingest_id is used).  Returns the log row that was appended.
     """
     current = only_batch(t, batch_id).replace(
-        experiments=store.experiments, de_results=store.de_results, ingest_log=store.ingest_log
+        experiments=store.experiments, de_results=store.de_results, ingest_log=store.used_log
     )
     if current.batches.limit(1).count() == 0:
         raise ValueError(f"no batch {batch_id}")
@@ -453,13 +473,12 @@ def ingest_one_batch(t: BatchTables, store: Store, batch_id: int, as_of=None) ->
     frames = store_independent_offenders(current, r)
     frames.update(store_dependent_offenders(current))
     first = first_failures(labelled_counts(frames, r)).collect()
+    report = drop_report_of(r)
+    report.show(n=max(report.count(), 1), truncate=False)
     if first:
         name = first[0]["failed_check"]
         msg = summarize_offenders(labelled({name: frames[name]})).first()
-        raise IngestRejected(batch_id, name, msg["n_offenders"], msg["offenders"])
-    report = drop_report_of(r)
-    n_files = report.count()
-    report.show(n=max(n_files, 1), truncate=False)
+        raise IngestRejected(batch_id, name, msg["n_offenders"], msg["offenders"], report)
     summary = batch_counts(current, r).crossJoin(next_ingest_id(current.ingest_log))
     row = summary.first()
     ingest_id = row["next_ingest_id"]

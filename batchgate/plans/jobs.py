@@ -20,11 +20,13 @@ from batchgate.operators import staging as S
 from batchgate.operators import unicode_ids as U
 from batchgate.operators import verdicts as V
 from batchgate.operators.results import ResultLines
+from batchgate.plans import folders
 from batchgate.plans import ingest as I
 from batchgate.schemas import INGEST_LOG_SCHEMA
 from batchgate.session import fresh_name, shared_path, stable_name
+from batchgate.sources import batch_folders
 from batchgate.sources.store import Store
-from batchgate.sources.tables import BatchTables, load_tables
+from batchgate.sources.tables import BatchTables, load_tables, read_table
 
 
 # The staging report fills a missing date_added with this fixed date, so that
@@ -409,3 +411,28 @@ def streaming_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None
     from batchgate.streaming.ingest import streaming_ingest as run
 
     return run(spark, tables_dir, _work_dir(spark, "ingest", work_dir))
+
+
+# ------------------------------------------------------------------ raw folders
+
+
+def read_batch_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the result files in raw batch folders, bound by each file's header."""
+    return batch_folders.read_result_lines(read_table(spark, tables_dir, "folder_files")).drop("n_columns")
+
+
+def read_folder_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every manifest line of raw batch folders, whatever its quoting and line ends."""
+    return batch_folders.read_manifests(read_table(spark, tables_dir, "folder_files"))
+
+
+def diagnose_batch_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw folder's file names against its manifest ids, before it is ingested."""
+    return folders.diagnose_folders(read_table(spark, tables_dir, "folder_files"))["summary"]
+
+
+def ingest_batch_folders(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fix, validate and publish raw batch folders into ``store_dir``; one row per folder."""
+    t = _t(spark, tables_dir)
+    store = _store(spark, t, store_dir or shared_path(spark, "store", fresh_name("folders")))
+    return folders.ingest_folders(read_table(spark, tables_dir, "folder_files"), t.genes, store)

@@ -176,6 +176,15 @@ GENES_SCHEMA = T.StructType(
     ]
 )
 
+FOLDER_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), True),
+        T.StructField("folder_name", T.StringType(), True),
+        T.StructField("path", T.StringType(), True),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "batches": BATCHES_SCHEMA,
     "manifest_lines": MANIFEST_LINES_SCHEMA,
@@ -185,4 +194,5 @@ TABLE_SCHEMAS = {
     "de_results": DE_RESULTS_SCHEMA,
     "ingest_log": INGEST_LOG_SCHEMA,
     "genes": GENES_SCHEMA,
+    "folder_files": FOLDER_FILES_SCHEMA,
 }

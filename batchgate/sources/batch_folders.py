@@ -1,273 +1,206 @@
-"""Read batch folders as they arrive on disk into the four batch tables.
-
-A batch is a folder holding ``experiments.csv`` (the manifest) and a
-``results/`` folder with one CSV file per experiment.  This source turns a root
-folder of batches into the ``batches``, ``manifest_lines``, ``result_files`` and
-``result_lines`` tables every job reads, keeping all text exactly as written:
-
-* The folder listing comes from the Hadoop file system, so zero-byte files and
-  names that Spark's file sources skip (a leading ``_`` or ``.``) or misread
-  (glob characters, ``%``, ``+``) are all listed.
-* Files are read by Spark tasks (``mapInPandas`` over the listing, through
-  ``pyarrow.fs``), one file per row of the listing, so reading spreads over the
-  cluster and never passes file contents through the driver.  Manifests are
-  parsed as CSV with quoted fields, doubled quotes and quoted line breaks;
-  result files are comma-separated numbers and ids.
-* Result fields are bound to column names by each file's own header, so files
-  with different column orders or extra columns line up; a field the header
-  lacks is NULL, ``extra`` holds the value of a column other than gene_id,
-  log2fc and stat_value, and ``n_fields`` records how many fields the line
-  really had.
-
-``batch_id`` is a 64-bit hash of the folder name, so it is the same on every
-read; ``submitted_at`` is the folder's modification time.
+"""Read raw batch folders into the four batch tables.
+
+A batch is a folder holding ``experiments.csv`` (the manifest) and
+``results/<experiment_id>.csv``, one file per experiment.  The input is a table
+of files (``folder_name``, ``path`` within the folder, ``content``), which
+:func:`list_folder_files` makes from folders on disk.
+
+Files are split into records and fields by Spark's regular expressions, so a
+line never passes through Python and no file is joined to its own header:
+
+* A field in double quotes may hold commas, line breaks and doubled quotes.
+  Lines end in LF or CRLF; a byte-order mark and empty lines are ignored.
+* Fields are bound to names by each file's own header, so column order and extra
+  columns do not matter.  A field is NULL when the header lacks its name or the
+  record ends before it.
+
+``batch_id`` is a 64-bit hash of the folder name, so it is the same on every read.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from batchgate.schemas import MANIFEST_FIELDS
 
 MANIFEST_NAME = "experiments.csv"
-RESULTS_DIR = "results"
-BOM = b"\xef\xbb\xbf"
-
-LISTING_SCHEMA = T.StructType(
-    [
-        T.StructField("dir_name", T.StringType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("fs_root", T.StringType(), True),
-        T.StructField("path", T.StringType(), True),
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("size_bytes", T.LongType(), True),
-        T.StructField("modified_ms", T.LongType(), True),
-    ]
-)
-
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("record_no", T.LongType(), False),
-        T.StructField("fields", T.ArrayType(T.StringType()), True),
-        T.StructField("line", T.StringType(), True),
-        T.StructField("bom", T.BooleanType(), True),
-        T.StructField("crlf", T.BooleanType(), True),
-    ]
-)
-
-
-def list_batch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """One row per batch folder ('folder'), manifest ('manifest'), results
-    folder ('results') and result file ('result_file').
-
-    This is file metadata only -- the same listing Spark's own file sources
-    make before reading -- taken with four glob calls however many batches
-    there are, and it includes zero-byte and hidden files.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    base = Path(root)
-    fs = base.getFileSystem(conf)
+RESULT_PATH = r"^results/[^/]*\.csv\z"
+RESULT_FIELDS = ("gene_id", "log2fc", "stat_value")
 
-    def glob(*parts: str):
-        found = fs.globStatus(Path(base, "/".join(parts)))
-        return list(found) if found is not None else []
+# Quotes open a field only at its start.  All repeats are possessive, so that Java's
+# matcher loops instead of recursing on long texts.
+QUOTED = r'"(?:[^"]++|"")*+"'
+RECORD = rf'(?:(?<![^,\n]){QUOTED}|[^"\r\n,]++|,|"|\r(?!\n))++'
+FIELD = rf",({QUOTED}[^,]*+|[^,]*+)"
 
-    def located(status):
-        uri = status.getPath().toUri()
-        scheme = uri.getScheme() or "file"
-        return f"{scheme}://{uri.getAuthority() or ''}", uri.getPath()
 
-    rows = []
-    for st in glob("*"):
-        if st.isDirectory():
-            rows.append((st.getPath().getName(), "folder", None, None, None, None, st.getModificationTime()))
-    for st in glob("*", MANIFEST_NAME):
-        if st.isFile():
-            folder = st.getPath().getParent().getName()
-            rows.append((folder, "manifest", *located(st), MANIFEST_NAME, st.getLen(), st.getModificationTime()))
-    for st in glob("*", RESULTS_DIR):
-        if st.isDirectory():
-            rows.append((st.getPath().getParent().getName(), "results", None, None, None, None, None))
-    for st in glob("*", RESULTS_DIR, "*"):
-        if st.isFile():
-            folder = st.getPath().getParent().getParent().getName()
-            rows.append(
-                (folder, "result_file", *located(st), st.getPath().getName(), st.getLen(), st.getModificationTime())
-            )
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
+def _text() -> Column:
+    return F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
 
 
-def _open(fs_root: str, path: str):
-    import pyarrow.fs as pafs
+def _fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(1))
+    return F.transform(
+        raw,
+        lambda f: F.when(
+            f.rlike(rf"^{QUOTED}\z"), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+        ).otherwise(f),
+    )
 
-    if fs_root.startswith("file:"):
-        fs = pafs.LocalFileSystem()
-    else:
-        fs = pafs.FileSystem.from_uri(fs_root + "/")[0]
-    return fs.open_input_stream(path)
-
-
-CHUNK_BYTES = 1 << 23
-ROWS_PER_BATCH = 1 << 16
-
-
-def _raw_lines(stream) -> Iterator[bytes]:
-    """The lines of a byte stream, split at LF, read a chunk at a time."""
-    rest = b""
-    while True:
-        chunk = stream.read(CHUNK_BYTES)
-        if not chunk:
-            break
-        parts = (rest + chunk).split(b"\n")
-        rest = parts.pop()
-        yield from parts
-    if rest:
-        yield rest
-
-
-def _result_records(stream) -> Iterator[tuple[list[str], str | None, bool, bool]]:
-    """(fields, header line or None, bom, crlf) per line of a result file."""
-    bom = crlf = False
-    for i, raw in enumerate(_raw_lines(stream)):
-        if i == 0:
-            bom = raw.startswith(BOM)
-            raw = raw[len(BOM):] if bom else raw
-            crlf = raw.endswith(b"\r")
-        line = (raw[:-1] if raw.endswith(b"\r") else raw).decode("utf-8")
-        yield line.split(","), (line if i == 0 else None), bom, crlf
-
-
-def _manifest_records(stream) -> Iterator[tuple[list[str], str | None, bool, bool]]:
-    """(fields, header line or None, bom, crlf) per CSV record of a manifest."""
-    raw = stream.read()
-    bom = raw.startswith(BOM)
-    text = raw[len(BOM):] if bom else raw
-    first_end = text.find(b"\n")
-    crlf = first_end > 0 and text[first_end - 1 : first_end] == b"\r"
-    decoded = text.decode("utf-8")
-    first = decoded.split("\n", 1)[0]
-    first = first[:-1] if first.endswith("\r") else first
-    for i, fields in enumerate(csv.reader(io.StringIO(decoded, newline=""), strict=False)):
-        yield list(fields), (first if i == 0 else None), bom, crlf
-
-
-def _read_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per listed file: its records, numbered from 0 (the header, whose raw
-    line is kept as written).  Output is emitted in bounded batches, so a very
-    large file never sits in memory whole."""
-    columns = ("path", "record_no", "fields", "line", "bom", "crlf")
-    out = {c: [] for c in columns}
-    for listing in batches:
-        for fs_root, path, kind in zip(listing["fs_root"], listing["path"], listing["kind"]):
-            with _open(fs_root, path) as stream:
-                reader = _manifest_records if kind == "manifest" else _result_records
-                for i, (fields, line, bom, crlf) in enumerate(reader(stream)):
-                    for c, v in zip(columns, (path, i, fields, line, bom, crlf)):
-                        out[c].append(v)
-                    if len(out["path"]) >= ROWS_PER_BATCH:
-                        yield pd.DataFrame(out, columns=list(columns))
-                        out = {c: [] for c in columns}
-    if out["path"]:
-        yield pd.DataFrame(out, columns=list(columns))
 
+def _header() -> Column:
+    """The names in a file's first record; NULL for a file without one."""
+    first = F.regexp_extract(_text(), RECORD, 0)
+    return F.when(first != "", _fields(first))
 
-def read_records(listing: DataFrame) -> DataFrame:
-    """The records of every listed manifest and result file, read by tasks."""
-    files = listing.where(F.col("kind").isin("manifest", "result_file") & (F.col("size_bytes") > 0))
-    files = files.select("fs_root", "path", "kind").repartition(F.col("path"))
-    return files.mapInPandas(_read_records, RECORD_SCHEMA)
 
+def _records(files: DataFrame) -> DataFrame:
+    """One row per data record: folder_name, path, header and fields."""
+    lines = files.select(
+        "folder_name", "path", F.regexp_extract_all(_text(), F.lit(RECORD), F.lit(0)).alias("records")
+    ).where(F.size("records") > 1)
+    data = lines.select(
+        "folder_name",
+        "path",
+        _fields(F.get("records", F.lit(0))).alias("header"),
+        F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record"),
+    )
+    return data.select("folder_name", "path", "header", _fields(F.col("record")).alias("fields"))
 
-def _bind(fields: str, header: str, name: str):
-    """The field named ``name`` by the file's header, or NULL."""
-    pos = F.array_position(F.col(header), name)
-    return F.when(pos > 0, F.try_element_at(F.col(fields), pos.cast("int")))
 
+def _bound(name: str) -> Column:
+    return F.get("fields", (F.array_position("header", F.lit(name)) - 1).cast("int")).alias(name)
+
+
+def is_manifest() -> Column:
+    return F.col("path") == MANIFEST_NAME
+
+
+def is_result_file() -> Column:
+    return F.col("path").rlike(RESULT_PATH)
+
+
+def read_manifests(files: DataFrame) -> DataFrame:
+    """folder_name and the 21 manifest fields of every manifest record."""
+    return _records(files.where(is_manifest())).select("folder_name", *[_bound(f) for f in MANIFEST_FIELDS])
 
-def read_batch_folders(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four batch tables of every batch folder under ``root``."""
-    listing = list_batch_folders(spark, root)
-    records = read_records(listing)
-    folder_id = F.xxhash64("dir_name").alias("batch_id")
 
-    files = listing.where(F.col("kind").isin("manifest", "result_file")).select(
-        folder_id, "dir_name", "kind", "path", "file_name", "size_bytes", "modified_ms"
+def read_result_lines(files: DataFrame) -> DataFrame:
+    """Every data record of the result files.
+
+    ``extra`` holds the fields of all other columns in file order; ``n_fields``
+    counts the record's fields and ``n_columns`` the header's.
+    """
+    others = F.filter(
+        F.transform("header", lambda name, i: F.when(~name.isin(*RESULT_FIELDS), i)), lambda i: i.isNotNull()
     )
-    headers = records.where(F.col("record_no") == 0).select(
-        "path", F.col("fields").alias("header_fields"), F.col("line").alias("header_line"), "bom", "crlf"
+    return _records(files.where(is_result_file())).select(
+        "folder_name",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        *[_bound(f) for f in RESULT_FIELDS],
+        F.transform(others, lambda i: F.get("fields", i)).alias("extra"),
+        F.size("fields").alias("n_fields"),
+        F.size("header").alias("n_columns"),
     )
-    files = files.join(headers, "path", "left")
 
-    manifests = files.where(F.col("kind") == "manifest").select(
-        "batch_id",
-        F.col("header_line").alias("manifest_header"),
-        F.coalesce("bom", F.lit(False)).alias("manifest_bom"),
-        F.when(F.col("crlf"), F.lit("CRLF")).otherwise(F.lit("LF")).alias("line_ending"),
-    )
-    has_results = listing.where(F.col("kind") == "results").select(folder_id).withColumn(
-        "has_results_dir", F.lit(True)
+
+def batch_tables(files: DataFrame) -> dict[str, DataFrame]:
+    """The tables ``batches``, ``manifest_lines``, ``result_files`` and ``result_lines``.
+
+    Times are NULL when ``files`` has no ``modified_at``.
+    """
+    if "modified_at" not in files.columns:
+        files = files.withColumn("modified_at", F.lit(None).cast("timestamp"))
+    batch_id = F.xxhash64("folder_name").alias("batch_id")
+    in_manifest = F.when(is_manifest(), F.array_join(_header(), ","))
+    batches = files.groupBy("folder_name").agg(
+        F.max("modified_at").alias("submitted_at"),
+        # A manifest without a single character has an empty header, not a missing one.
+        F.max(F.when(is_manifest(), F.coalesce(in_manifest, F.lit("")))).alias("manifest_header"),
+        F.coalesce(F.max(F.when(is_manifest(), F.col("content").cast("string").startswith("\ufeff"))), F.lit(False)).alias(
+            "manifest_bom"
+        ),
+        F.when(F.max(is_manifest() & _text().rlike(r"^[^\n]*\r\n")), "CRLF").otherwise("LF").alias("line_ending"),
+        F.coalesce(F.max(F.col("path").startswith("results/")), F.lit(False)).alias("has_results_dir"),
     )
-    batches = (
-        listing.where(F.col("kind") == "folder")
-        .select(
-            folder_id,
-            "dir_name",
-            F.timestamp_millis("modified_ms").alias("submitted_at"),
-            F.lit(None).cast("string").alias("submitter"),
-        )
-        .join(manifests, "batch_id", "left")
-        .join(has_results, "batch_id", "left")
-        .select(
-            "batch_id",
-            "dir_name",
+    in_results = F.col("path").rlike("^results/[^/]+\\z")
+    return {
+        "batches": batches.select(
+            batch_id,
+            F.col("folder_name").alias("dir_name"),
             "submitted_at",
-            "submitter",
+            F.lit(None).cast("string").alias("submitter"),
             "manifest_header",
-            F.coalesce("manifest_bom", F.lit(False)).alias("manifest_bom"),
-            F.coalesce("line_ending", F.lit("LF")).alias("line_ending"),
-            F.coalesce("has_results_dir", F.lit(False)).alias("has_results_dir"),
-        )
-    )
+            "manifest_bom",
+            "line_ending",
+            "has_results_dir",
+        ),
+        "manifest_lines": read_manifests(files).select(batch_id, *MANIFEST_FIELDS),
+        "result_files": files.where(in_results).select(
+            batch_id,
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.array_join(_header(), ",").alias("header"),
+            F.octet_length("content").cast("long").alias("size_bytes"),
+            "modified_at",
+        ),
+        "result_lines": read_result_lines(files).select(
+            batch_id, "file_name", *RESULT_FIELDS, F.array_join("extra", ",").alias("extra"), "n_fields", "n_columns"
+        ),
+    }
 
-    data = records.where(F.col("record_no") > 0).join(
-        files.select("batch_id", "path", "kind", "file_name", "header_fields"), "path"
-    )
-    manifest_lines = data.where(F.col("kind") == "manifest").select(
-        "batch_id", *[_bind("fields", "header_fields", f).alias(f) for f in MANIFEST_FIELDS]
-    )
 
-    result_files = files.where(F.col("kind") == "result_file").select(
-        "batch_id",
-        "file_name",
-        F.col("header_line").alias("header"),
-        "size_bytes",
-        F.timestamp_millis("modified_ms").alias("modified_at"),
+def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The listed files with their bytes, one at a time."""
+    import pyarrow.fs as pafs
+
+    for listing in batches:
+        for row in listing.itertuples(index=False):
+            content = None
+            if row.location is not None:
+                local = row.fs_root.startswith("file:")
+                fs = pafs.LocalFileSystem() if local else pafs.FileSystem.from_uri(row.fs_root + "/")[0]
+                with fs.open_input_stream(row.location) as stream:
+                    content = stream.read()
+            yield pd.DataFrame(
+                {"folder_name": [row.folder_name], "path": [row.path], "modified_ms": [row.modified_ms], "content": [content]}
+            )
+
+
+def list_folder_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files of every batch folder under ``root``: folder_name, path, modified_at, content.
+
+    Spark's file sources skip names that start with ``_`` or ``.``, so the names come
+    from the Hadoop file system and tasks read the bytes.  A folder also gives a row
+    without a path, so that one without files is seen.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    for depth, pattern in ((0, "*"), (1, f"*/{MANIFEST_NAME}"), (2, "*/results/*")):
+        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, pattern)) or ():
+            uri = status.getPath().toUri()
+            parts = uri.getPath().split("/")
+            if depth == 0 and status.isDirectory():
+                rows.append((parts[-1], None, None, None, status.getModificationTime()))
+            elif depth and status.isFile():
+                fs_root = f"{uri.getScheme() or 'file'}://{uri.getAuthority() or ''}"
+                inner = "/".join(parts[-depth:])
+                rows.append((parts[-depth - 1], inner, fs_root, uri.getPath(), status.getModificationTime()))
+    listing = spark.createDataFrame(
+        rows, "folder_name string, path string, fs_root string, location string, modified_ms long"
     )
-    known = F.array(*[F.lit(c) for c in ("gene_id", "log2fc", "stat_value")])
-    extra_name = F.try_element_at(F.array_except("header_fields", known), F.lit(1))
-    extra_pos = F.array_position("header_fields", extra_name)
-    result_lines = data.where(F.col("kind") == "result_file").select(
-        "batch_id",
-        "file_name",
-        _bind("fields", "header_fields", "gene_id").alias("gene_id"),
-        _bind("fields", "header_fields", "log2fc").alias("log2fc"),
-        _bind("fields", "header_fields", "stat_value").alias("stat_value"),
-        F.when(extra_pos > 0, F.try_element_at("fields", extra_pos.cast("int"))).alias("extra"),
-        F.size("fields").alias("n_fields"),
+    files = listing.repartition(F.col("folder_name"), F.col("path")).mapInPandas(
+        _read_files, "folder_name string, path string, modified_ms long, content binary"
     )
-    return {
-        "batches": batches,
-        "manifest_lines": manifest_lines,
-        "result_files": result_files,
-        "result_lines": result_lines,
-    }
+    return files.select("folder_name", "path", F.timestamp_millis("modified_ms").alias("modified_at"), "content")
+
+
+def read_batch_folders(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four batch tables of every batch folder under ``root``."""
+    return batch_tables(list_folder_files(spark, root))

@@ -6,7 +6,8 @@ and results partitions first and its log partition last; the log row is the
 commit mark.  Readers see only partitions whose ``ingest_id`` is logged, so a
 batch interrupted half-way stays invisible and re-publishing it overwrites the
 same partitions.  Rows that existed before any publish (a *base*, such as an
-earlier export) are read alongside.  One writer at a time is assumed.
+earlier export) are read alongside.  A withdrawn ingest is listed in
+``withdrawn/`` and no longer read.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -54,14 +55,34 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def logged_ids(self) -> DataFrame:
+    def finished_ids(self) -> DataFrame:
+        """Every ingest_id that was ever published whole, withdrawn ones included."""
         return self._published("ingest_log").select("ingest_id").distinct()
 
+    def withdrawn_ids(self) -> DataFrame:
+        path = self._path("withdrawn")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], "ingest_id long")
+        return self.spark.read.schema("ingest_id long").parquet(path)
+
+    def logged_ids(self) -> DataFrame:
+        return self.finished_ids().join(self.withdrawn_ids(), "ingest_id", "left_anti")
+
+    def withdraw(self, ingest_ids: DataFrame) -> None:
+        """Hide published ingests from readers, all of them at once.  Their ids are not used again."""
+        ingest_ids.select("ingest_id").coalesce(1).write.mode("append").parquet(self._path("withdrawn"))
+
     def table(self, name: str) -> DataFrame:
         """Committed rows: the base plus every logged partition."""
-        published = self._published(name)
-        if name != "ingest_log":
-            published = published.join(self.logged_ids(), "ingest_id", "left_semi")
+        visible = self._published(name).join(self.logged_ids(), "ingest_id", "left_semi")
+        return self._with_base(name, visible)
+
+    @property
+    def used_log(self) -> DataFrame:
+        """The ingest log with withdrawn entries, from which the next ingest_id follows."""
+        return self._with_base("ingest_log", self._published("ingest_log"))
+
+    def _with_base(self, name: str, published: DataFrame) -> DataFrame:
         cols = STORE_TABLES[name].fieldNames()
         rows = published.select(*cols)
         if self.base and name in self.base:

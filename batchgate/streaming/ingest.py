@@ -1,16 +1,17 @@
-"""Ingest batches continuously as their rows land.
-
-The four batch tables are streamed and landed exactly once per epoch (see
-:mod:`batchgate.streaming.landing`).  Every landed batch is ready to be judged
-when an ``available_now`` run has drained its input; a continuously running
-query also judges a batch once it has received no rows for a few epochs.
-Ready batches are judged together, in submission order, against the store as
-it is at that moment, exactly as the batch job does.
-
-Every judgement is written to ``<work>/plans/run=<k>`` before anything is
-published, and publishing skips ingest ids the store has logged already.  After
-a stop, a restart first finishes publishing the recorded plans and never judges
-a batch twice.
+"""Ingest batches as their rows land.
+
+Each run streams in what has landed since the last one, exactly once (see
+:mod:`batchgate.streaming.landing`), and then judges the batches that got rows,
+together and in submission order, exactly as the batch job does.  Run it as often as
+batches should be taken in.
+
+A batch may arrive in parts.  When rows land for a batch that was judged before, it is
+judged again over all of its rows: what it had published is withdrawn from the store,
+and if it passes it is published whole under a new ingest id.
+
+Every judgement is written to ``<work>/plans/run=<k>`` before anything is published,
+with the last epoch it saw and the date it fills in.  After a stop, the next run first
+finishes publishing it from the same epochs, so no row is stored unjudged.
 """
 
 from __future__ import annotations
@@ -18,22 +19,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.plans.ingest import PLAN_COLUMNS, plan_ingest, publish_plan
+from batchgate.plans.ingest import COMMITTED, PLAN_COLUMNS, plan_ingest, publish_plan
+from batchgate.session import materialize
 from batchgate.sources.store import Store, path_exists
 from batchgate.sources.tables import BatchTables
-from batchgate.streaming.landing import BATCH_TABLES, land, landed, landed_epochs, tagged_stream
+from batchgate.streaming.landing import BATCH_TABLES, land, landed, landed_since, tagged_stream
 
 PLAN_SCHEMA = (
     "batch_id long, status string, failed_check string, ingest_id long, n_experiments long, "
-    "n_results long, n_results_dropped long, experiment_ids string, run int"
+    "n_results long, n_results_dropped long, experiment_ids string, as_of date, epoch int, run int"
 )
 
 
 def plan_log(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The latest judgement of every batch."""
     root = f"{work_dir.rstrip('/')}/plans"
     if not path_exists(spark, root):
         return spark.createDataFrame([], PLAN_SCHEMA)
-    return spark.read.schema(PLAN_SCHEMA).parquet(root)
+    plans = spark.read.schema(PLAN_SCHEMA).parquet(root)
+    return plans.join(plans.groupBy("batch_id").agg(F.max("run").alias("run")), ["batch_id", "run"], "left_semi")
 
 
 def open_store(spark: SparkSession, tables_dir: str, work_dir: str) -> Store:
@@ -45,72 +49,68 @@ def open_store(spark: SparkSession, tables_dir: str, work_dir: str) -> Store:
     )
 
 
-def landed_tables(spark: SparkSession, tables_dir: str, work_dir: str) -> BatchTables:
+def landed_tables(spark: SparkSession, tables_dir: str, work_dir: str, upto_epoch: int) -> BatchTables:
     base = BatchTables(spark, tables_dir)
-    return base.replace(**{name: landed(spark, work_dir, name) for name in BATCH_TABLES})
+    return base.replace(**{name: landed(spark, work_dir, name, upto_epoch) for name in BATCH_TABLES})
 
 
-def settle(spark: SparkSession, tables_dir: str, work_dir: str, ready: DataFrame) -> None:
-    """Finish earlier plans, then judge and publish the ready, unjudged batches."""
+def finish_plans(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
+    """Publish what was judged and is not in the store yet, from the rows that were judged."""
+    store = open_store(spark, tables_dir, work_dir)
+    plans = plan_log(spark, work_dir)
+    left = plans.where(F.col("status") == COMMITTED).join(store.finished_ids(), "ingest_id", "left_anti")
+    for row in left.select("run", "epoch", "as_of").distinct().collect():
+        t = landed_tables(spark, tables_dir, work_dir, row["epoch"])
+        publish_plan(t, store, plans.where(F.col("run") == row["run"]), row["as_of"])
+
+
+def settle(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
+    """Finish earlier judgements, then judge and publish every batch that got rows since."""
     root = work_dir.rstrip("/")
-    store = open_store(spark, tables_dir, root)
-    landed_t = landed_tables(spark, tables_dir, root)
+    finish_plans(spark, tables_dir, root)
     plans = plan_log(spark, root)
-    publish_plan(landed_t, store, plans)
-    todo = ready.select("batch_id").distinct().join(plans.select("batch_id"), "batch_id", "left_anti")
-    todo = todo.join(landed_t.batches.select("batch_id"), "batch_id", "left_semi")
-    if todo.limit(1).count() == 0:
+    last = plans.agg(F.max("epoch").alias("epoch"), F.max("run").alias("run")).first()
+    fresh = landed_since(spark, root, -1 if last["epoch"] is None else last["epoch"])
+    epoch = fresh.agg(F.max("epoch")).first()[0]
+    if epoch is None:
         return
-    keep = {name: landed_t.table(name).join(todo, "batch_id", "left_semi") for name in BATCH_TABLES}
-    t = landed_t.replace(
-        **keep,
-        experiments=store.experiments,
-        de_results=store.de_results,
-        ingest_log=store.ingest_log,
-    )
-    run = (plans.agg(F.max("run")).first()[0] or 0) + 1
-    plan = plan_ingest(t)
-    plan.select(*PLAN_COLUMNS, "experiment_ids").write.mode("overwrite").parquet(
-        f"{root}/plans/run={run}"
+    t = landed_tables(spark, tables_dir, root, epoch)
+    todo = fresh.select("batch_id").distinct().join(t.batches.select("batch_id"), "batch_id", "left_semi")
+    todo = materialize(todo, "touched_batches")
+    if todo.isEmpty():
+        return
+    store = open_store(spark, tables_dir, root)
+    outdated = plans.join(todo, "batch_id", "left_semi").join(store.logged_ids(), "ingest_id", "left_semi")
+    if not outdated.isEmpty():
+        store.withdraw(outdated)
+    plan = plan_ingest(
+        t.replace(
+            **{name: t.table(name).join(todo, "batch_id", "left_semi") for name in BATCH_TABLES},
+            experiments=store.experiments,
+            de_results=store.de_results,
+            ingest_log=store.used_log,
+        )
     )
-    publish_plan(t, store, plan_log(spark, root).where(F.col("run") == run))
+    plan.select(
+        *PLAN_COLUMNS, "experiment_ids", F.current_date().alias("as_of"), F.lit(epoch).alias("epoch")
+    ).write.mode("overwrite").parquet(f"{root}/plans/run={(last['run'] or 0) + 1}")
+    finish_plans(spark, tables_dir, root)
 
 
 def run_streaming_ingest(
-    spark: SparkSession,
-    tables_dir: str,
-    work_dir: str,
-    max_files: int | None = None,
-    available_now: bool = True,
-    quiet_epochs: int = 3,
-):
-    """Start (or resume) the streaming ingest.
-
-    With ``available_now`` the query lands everything available, stops, and
-    then judges every landed batch together, exactly as the batch job would.
-    Otherwise it keeps running, and after each epoch judges the batches that
-    received no rows during the last ``quiet_epochs`` epochs.
-    """
+    spark: SparkSession, tables_dir: str, work_dir: str, max_files: int | None = None
+) -> None:
+    """Take in everything that has landed since the last run, then judge and publish."""
     root = work_dir.rstrip("/")
-    stream = tagged_stream(spark, tables_dir, BATCH_TABLES, max_files)
 
     def on_epoch(df: DataFrame, epoch_id: int) -> None:
         if not df.isEmpty():
             land(df, epoch_id, root)
-        if available_now:
-            return
-        recent = landed_epochs(spark, root, epoch_id - quiet_epochs + 1, epoch_id)
-        everything = landed(spark, root, "batches").select("batch_id")
-        quiet = everything.join(recent.select("batch_id").distinct(), "batch_id", "left_anti")
-        settle(spark, tables_dir, root, quiet)
 
+    stream = tagged_stream(spark, tables_dir, BATCH_TABLES, max_files)
     writer = stream.writeStream.foreachBatch(on_epoch).option("checkpointLocation", f"{root}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-        settle(spark, tables_dir, root, landed(spark, root, "batches").select("batch_id"))
-    return query
+    writer.trigger(availableNow=True).start().awaitTermination()
+    settle(spark, tables_dir, root)
 
 
 def streaming_ingest(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:

@@ -77,12 +77,12 @@ def landed_epoch(spark: SparkSession, work_dir: str, epoch_id: int) -> DataFrame
     return rows.where(F.col("epoch") == epoch_id)
 
 
-def landed_epochs(spark: SparkSession, work_dir: str, first: int, last: int) -> DataFrame:
-    """Tagged rows of the epochs from ``first`` to ``last``."""
+def landed_since(spark: SparkSession, work_dir: str, epoch_id: int) -> DataFrame:
+    """Tagged rows of the epochs after ``epoch_id``."""
     rows = _landing(spark, work_dir)
     if rows is None:
         return spark.createDataFrame([], envelope_schema())
-    return rows.where((F.col("epoch") >= first) & (F.col("epoch") <= last))
+    return rows.where(F.col("epoch") > epoch_id)
 
 
 def landed(spark: SparkSession, work_dir: str, name: str, upto_epoch: int | None = None) -> DataFrame:

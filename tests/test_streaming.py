@@ -4,21 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from batchgate.operators.reference_sql import all_queries
 from batchgate.plans import jobs
 from batchgate.streaming import drop_report as SD
 from batchgate.streaming import ingest as SI
 from batchgate.streaming import verdicts as SV
-from compare import diff, duckdb_connection, normalize_rows, oracle_rows, spark_rows
+from compare import diff, spark_rows
+
+
+def _write_tables(spark, like: str, src: str, tables: dict[str, list[dict]]) -> None:
+    """Write made-up rows as tables with the schemas of the tables in ``like``."""
+    for name, rows in tables.items():
+        schema = spark.read.parquet(f"{like}/{name}.parquet").schema
+        full = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
 
 
 def test_streaming_drop_report_counts_every_line_once(spark, scratch, sf0001):
-    work = f"{scratch}/drops"
-    first = spark_rows(SD.streaming_drop_report(spark, sf0001, work))
-    expected = oracle_rows(duckdb_connection(sf0001), all_queries()["streaming_drop_report"])
-    assert not diff(first, expected)
-    again = spark_rows(SD.streaming_drop_report(spark, sf0001, work))
-    assert normalize_rows(again) == normalize_rows(first)
+    """Made-up lines with each cause of a drop."""
+    src, work = f"{scratch}/src", f"{scratch}/drops"
+    lines = [("a.csv", "G1", "1.5"), ("a.csv", "NA", "nan"), ("a.csv", "G2", ""), ("b.csv", "G1", "1"), ("a.txt", None, None)]
+    _write_tables(
+        spark,
+        sf0001,
+        src,
+        {
+            "manifest_lines": [{"batch_id": 1, "experiment_id": "a"}],
+            "result_lines": [
+                {"batch_id": 1, "file_name": f, "gene_id": g, "log2fc": v, "n_fields": 3} for f, g, v in lines
+            ],
+        },
+    )
+    expected = [(1, "a", 2, 1, 2), (1, "b", 1, 0, 0)]
+    for _ in range(2):
+        assert spark_rows(SD.streaming_drop_report(spark, src, work)) == expected
 
 
 def test_streaming_drop_report_grows_with_late_lines(spark, scratch, sf0001):
@@ -68,3 +86,30 @@ def test_streaming_ingest_over_several_epochs(spark, scratch, sf0001):
     got = spark_rows(SI.plan_log(spark, work).select(*SI.PLAN_COLUMNS))
     expected = spark_rows(jobs.ingest_all_batches(spark, sf0001, store_dir=f"{scratch}/store"))
     assert not diff(got, expected)
+
+
+def test_a_batch_that_lands_in_two_halves_keeps_all_its_lines(spark, scratch, sf0001):
+    src, work = f"{scratch}/src", f"{scratch}/ingest"
+    whole = jobs.ingest_all_batches(spark, sf0001, store_dir=f"{scratch}/store")
+    batch = whole.where("status = 'committed'").orderBy(F.desc("n_results")).first()
+    for name in ("batches", "manifest_lines", "result_files", "result_lines"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet").where(F.col("batch_id") == batch["batch_id"])
+        rows.write.parquet(f"{scratch}/one/{name}.parquet")
+    for name in ("experiments", "de_results", "ingest_log", "genes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    stored = spark.read.parquet(f"{src}/de_results.parquet").count()
+    late = F.abs(F.hash("gene_id")) % 2 == 1
+    for part in (~F.coalesce(late, F.lit(False)), late):
+        for name in ("batches", "manifest_lines", "result_files", "result_lines"):
+            rows = spark.read.parquet(f"{scratch}/one/{name}.parquet")
+            if name == "result_lines":
+                rows = rows.where(part)
+            elif part is late:
+                continue
+            rows.coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+        got = SI.streaming_ingest(spark, src, work).collect()
+        store = SI.open_store(spark, src, work)
+        assert len(got) == 1 and got[0]["status"] == "committed"
+        assert store.de_results.count() == stored + got[0]["n_results"]
+    assert got[0]["n_results"] == batch["n_results"]
+    assert got[0]["n_experiments"] == batch["n_experiments"]
