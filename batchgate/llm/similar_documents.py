@@ -160,21 +160,25 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links each set to the leaders of its key that are similar; rows come sorted by key.
 
     A set leads if it has no similar leader, or if it is central: similar to half of them. Leaders
-    without a similar set for the longest time give way to new ones.
+    without a similar set for the longest time give way to new ones. Leaders that links of this key
+    connect already need one link only, so a group gets no more links than it has members.
     """
-    key, leaders = None, []
+    key, leaders, part = None, [], {}
     for batch in batches:
         edges = []
         for k, name, data in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
             if k != key:
-                key, leaders = k, []
+                key, leaders, part = k, [], {}
             own = np.frombuffer(data, np.uint64)
             close = [similar(own, hashes) for _, hashes in leaders]
             near = list(itertools.compress(leaders, close))
-            edges.extend((name, leader) for leader, _ in near)
+            joined = {part[leader]: leader for leader, _ in near}
+            edges.extend((name, leader) for leader in joined.values())
             others = [leader for leader, same in zip(leaders, close, strict=True) if not same]
             leads = [(name, own)] if 2 * len(near) >= len(leaders) or not near else []
             leaders = [*leads, *near, *others][:LEADERS]
+            part[name] = name
+            part = {leader: name if part[leader] in joined else part[leader] for leader, _ in leaders}
         yield pa.record_batch([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
