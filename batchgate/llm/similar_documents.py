@@ -87,14 +87,14 @@ def parity_map(hashes: np.ndarray) -> bytes:
     return np.packbits(odd.astype(bool)).tobytes()
 
 
-def may_be_similar(n: np.ndarray, maps: np.ndarray, size: int, own: np.ndarray) -> np.ndarray:
-    """Which sets could be similar to one of ``size`` shingles, judged by sizes and parity maps; never misses one.
+def may_be_similar(n: np.ndarray, maps: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which pairs of sets could be similar, judged by sizes and parity maps; never misses one.
 
     Similar sets differ in a share of (100 - SIMILAR) / (100 + SIMILAR) of their sizes' sum at most.
     """
-    close = (100 * n >= SIMILAR * size) & (100 * size >= SIMILAR * n)
-    apart = np.bitwise_count(maps[close] ^ own).sum(axis=1, dtype=np.int64)
-    close[close] = (100 + SIMILAR) * apart <= (100 - SIMILAR) * (n[close] + size)
+    close = (100 * n >= SIMILAR * sizes) & (100 * sizes >= SIMILAR * n)
+    apart = np.bitwise_count(maps[close] ^ np.broadcast_to(others, maps.shape)[close]).sum(axis=1, dtype=np.int64)
+    close[close] = (100 + SIMILAR) * apart <= (100 - SIMILAR) * (n + sizes)[close]
     return close
 
 
@@ -217,21 +217,47 @@ def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(some), pa.array(total[some])], names=["cell", "count"])
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes in one list whose components differ; rows come sorted by shingle and component."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-    for _, group in itertools.groupby(rows, lambda row: row[0]):
-        group = list(group)
-        if group[0][1] == group[-1][1]:
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by their first column, cut so that no list of rows with one value is split."""
+    held, value = [], None
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        part, name, n = (np.array([row[i] for row in group], np.int64) for i in (1, 2, 3))
-        maps = np.frombuffer(b"".join(row[4] for row in group), np.uint64).reshape(len(group), -1)
-        after = np.searchsorted(part, part, side="right")
-        for i, j in enumerate(after.tolist()):
-            close = name[j:][may_be_similar(n[j:], maps[j:], n[i], maps[i])]
-            a, b = np.minimum(close, name[i]), np.maximum(close, name[i])
-            if len(a):
-                yield pa.record_batch([pa.array(a), pa.array(b), pa.array(np.minimum(spare(n[i]), spare(least_overlap(n[i]))).repeat(len(a)))], names=["a", "b", "need"])
+        values = batch.column(0).to_numpy()
+        if held and value != values[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        cut = int(np.searchsorted(values, values[-1]))
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+        value = values[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of classes in one list whose components differ; rows come sorted by shingle and component.
+
+    Every row meets the first row of a later component in its list, then the one after it, and so on, all rows at once.
+    """
+    for table in _whole_lists(batches):
+        lists, part, name, n = (table.column(c).to_numpy() for c in range(4))
+        maps = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint64).reshape(len(lists), -1)
+        end = np.searchsorted(lists, lists, side="right")
+        edges = np.append(np.flatnonzero((np.diff(lists) != 0) | (np.diff(part) != 0)) + 1, len(lists))
+        other = edges[np.searchsorted(edges, np.arange(len(lists)), side="right")]
+        one = np.flatnonzero(other < end)
+        other = other[one]
+        while len(one):
+            close = may_be_similar(n[one], maps[one], n[other], maps[other])
+            i, j = one[close], other[close]
+            if len(i):
+                need = np.minimum(spare(n[i]), spare(least_overlap(n[i])))
+                yield pa.record_batch([pa.array(np.minimum(name[i], name[j])), pa.array(np.maximum(name[i], name[j])), pa.array(need)], names=["a", "b", "need"])
+            left = other + 1 < end[one]
+            one, other = one[left], other[left] + 1
 
 
 def _links_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
