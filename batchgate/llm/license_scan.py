@@ -2,7 +2,8 @@
 
 Texts are cut into overlapping windows as long as the notices. A window and a notice
 become candidates when a band of their MinHash values agrees; then the notice's
-five-word shingles are looked up in the window exactly.
+five-word shingles are looked up exactly in the window and one step of words on both
+sides of it, so that a notice starting between two windows is there as a whole.
 
 With BANDS bands of one value each, a window that shares a part ``s`` of all distinct
 shingles with a notice is found with probability 1 - (1 - s) ** BANDS. Windows start
@@ -85,7 +86,8 @@ def marks(notices: dict[str, str], size: int = SHINGLE, contained: float = CONTA
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Where documents hold a notice: doc_id, license, first_word (from 0), contained (share of its shingles).
 
-    Each notice has five words at least. The best place of each notice is reported once per
+    Each notice has five words at least. first_word is where the notice starts, or would start
+    if its first words were not changed. The best place of each notice is reported once per
     document row; of equally good ones the first. Rows with a null text give nothing.
     """
     spark = docs.sparkSession
@@ -101,15 +103,20 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
     texts = texts.select("doc_id", "text_key", F.explode(F.array(_shingles(F.col("w")))).alias("h"))
     steps = F.array(*(F.struct(F.lit(n).alias("length"), F.lit(max(1, n // 8)).alias("step")) for n in lengths))
     last = F.greatest(F.size("h") - 1, F.lit(0))
+    # the shingles from a word on to the end of the window, or ``more`` words after it
+    stretch = lambda begin, more: F.slice("h", begin + 1, F.col("first_word") + F.col("length") - (SHINGLE - 1) + more - begin)
     windows = (
         texts.where(F.size("h") > 0)
         .select("*", F.inline(steps))
         .select("*", F.explode(F.sequence(F.lit(0), last, F.col("step"))).alias("first_word"))
-        .select("doc_id", "text_key", "length", "first_word", F.slice("h", F.col("first_word") + 1, F.col("length") - (SHINGLE - 1)).alias("own_h"))
+        .withColumn("begin", F.greatest(F.col("first_word") - F.col("step"), F.lit(0)))
+        .select("doc_id", "text_key", "length", "begin", stretch(F.col("first_word"), F.lit(0)).alias("own_h"), stretch(F.col("begin"), F.col("step")).alias("near"))
     )
     found = windows.select("*", F.inline(_bands(F.col("own_h")))).join(F.broadcast(banded), ["length", "band", "least"])
-    share = F.size(F.array_intersect("own", "own_h")) / F.size("own")
-    best = found.withColumn("contained", share).where(F.col("contained") >= CONTAINED)
+    kept = F.array_intersect("own", "near")
+    best = found.withColumn("contained", F.size(kept) / F.size("own")).where(F.col("contained") >= CONTAINED)
+    ahead = F.array_position("near", kept[0]) - F.array_position("own", kept[0])
+    best = best.withColumn("first_word", F.greatest(F.col("begin") + ahead, F.lit(0)))
     order = F.struct("contained", -F.col("first_word"))
     return (
         best.groupBy("doc_id", "text_key", "license")

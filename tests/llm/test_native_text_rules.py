@@ -67,6 +67,19 @@ def test_notices_are_found(spark):
     assert all(r.first_word == 150 for r in got if r.doc_id in range(len(names)) and r.license == names[r.doc_id] and r.contained == 1)
 
 
+def test_changed_notices_are_found_wherever_they_start(spark):
+    """Notices with a word changed in the middle, which keeps just enough of them, after 0 to 8 other words."""
+    rows, wanted = [], set()
+    for name in ("Apache-2.0 warranty", "MIT permission", "GPL-3.0 notice"):
+        words = re.findall(r"[^\W_]+", license_scan.NOTICES[name])
+        words[len(words) // 2] = "changed"
+        for before in range(9):
+            wanted.add((len(rows), name, before, round(1 - 5 / (len(words) - 4), 6)))
+            rows.append((len(rows), " ".join([*(f"w{i}" for i in range(before)), *words, *(f"v{i}" for i in range(50))])))
+    got = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.first_word, round(r.contained, 6)) for r in got} == wanted
+
+
 def test_every_notice_has_a_mark_in_each_large_part():
     found = license_scan.marks(license_scan.NOTICES)
     for notice in license_scan.NOTICES.values():
