@@ -26,6 +26,7 @@ EDITS = 0.2  # changed words allowed, as a share of the item's
 WALKS = 6
 STEPS = 18
 SAMPLED = 5  # outputs of a walk that must agree
+TAIL = 8  # words an item has left where its last walks start
 SPAN = 12  # words a walk reads at most before its samples end, about
 KNOWN = 8  # of these words, so many must occur in some item
 _SAMPLES = [np.sort(np.random.RandomState(7 + w).choice(STEPS, SAMPLED, replace=False)) for w in range(WALKS)]
@@ -64,7 +65,7 @@ def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class Index:
-    """The walks of a block of items, from their beginnings and from their middles."""
+    """The walks of a block of items, from each of their words, so that one start at least has no edits near it."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         block = Block([t.encode() for t in texts])
@@ -73,8 +74,9 @@ class Index:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.words >> np.uint64(42)] = True
         size = np.diff(self.first)
-        item = np.concatenate([np.flatnonzero(size), np.flatnonzero(size >= 2 * SPAN)])
-        skip = np.where(np.arange(len(item)) < (size > 0).sum(), 0, size[item] // 2)
+        starts = np.where(size > 0, np.maximum(size - TAIL, 0) + 1, 0)
+        item = np.repeat(np.arange(len(size)), starts)
+        skip = np.arange(len(item)) - np.repeat(np.cumsum(starts) - starts, starts)
         found = walks(self.words, self.first[item] + skip, self.first[item + 1])
         order = np.argsort(found.ravel(), kind="stable")
         self.hashes = found.ravel()[order]
@@ -103,7 +105,7 @@ class Index:
         out = []
         for (text, item), starts in places.items():
             own = self.words[self.first[item] : self.first[item + 1]]
-            slack, best, done = int(EDITS * len(own)) + 2, None, -1
+            slack, best, done = int(EDITS * len(own)) + 2, None, -len(own)
             for at in sorted(starts):
                 if at <= done:
                     continue  # within the stretch compared last

@@ -28,6 +28,25 @@ def test_closest_equals_the_plain_recurrence(item, text):
     assert 0 <= first <= last <= len(text)
 
 
+def test_recall_at_the_allowed_distance():
+    """Items and texts made up for the test; as many words are changed, or missing at the beginning, as may be."""
+    rnd = random.Random(6)
+    new = lambda: f"n{rnd.randrange(10**9)}"
+    items = [[f"w{rnd.randrange(10**6)}" for _ in range(rnd.randrange(15, 60))] for _ in range(400)]
+    index = dc.Index(list(range(len(items))), [" ".join(item) for item in items])
+    for missing in (False, True):
+        texts = []
+        for item in items:
+            edits, passage = len(item) // 5, item.copy()
+            for i in rnd.sample(range(len(item)), edits):
+                passage[i] = new()
+            passage = item[edits:] if missing else passage
+            texts.append([*(new() for _ in range(rnd.randrange(40))), *passage, *(new() for _ in range(40))])
+        near = {(i, i) for i, (item, text) in enumerate(zip(items, texts, strict=True)) if edits_in_memory(item, text) <= dc.EDITS * len(item)}
+        found = {(text, item) for text, item, *_ in index.find([" ".join(t).encode() for t in texts])}
+        assert len(near) == len(items) and found <= near and len(found) >= 0.99 * len(near)
+
+
 def test_recall_and_clean_documents(spark):
     """Items and texts made up for the test; half of the planted passages have words changed, added or left out."""
     rnd = random.Random(4)
