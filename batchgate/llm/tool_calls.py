@@ -20,7 +20,8 @@ CALL = ["conv_id", "call_id"]
 def link_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Each call with its result, and a row without a call for each result that answers none.
 
-    ``calls``: conv_id, turn, call_id, name, arguments (JSON text), after (ids of calls whose results it uses);
+    ``calls``: conv_id, turn, call_id, name, arguments (JSON text), after (ids of calls whose results it uses),
+    and content if the calls come with text of their own;
     ``results``: conv_id, turn, call_id, content. Adds result, result_turn and link: 'linked', 'no result',
     'no call', or 'early result' for a result that stands before its call. Of repeated ids the first turn counts.
     """
@@ -30,7 +31,9 @@ def link_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
         return df.where("conv_id is not null and call_id is not null").groupBy(*CALL).agg(row).select(*CALL, "row.*")
 
     answers = first(results, ["content"]).select(*CALL, F.col("turn").alias("result_turn"), F.col("content").alias("result"), F.lit(True).alias("answered"))
-    both = first(calls, ["name", "arguments", "after"]).withColumn("called", F.lit(True)).join(answers, CALL, "full")
+    if "content" not in calls.columns:
+        calls = calls.withColumn("content", F.lit(None).cast("string"))
+    both = first(calls, ["name", "arguments", "after", "content"]).withColumn("called", F.lit(True)).join(answers, CALL, "full")
     link = (
         F.when(F.col("called").isNull(), "no call")
         .when(F.col("answered").isNull(), "no result")
@@ -93,5 +96,5 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     Rows without a conversation or call id cannot be linked and are left out.
     """
     linked = check_arguments(link_calls(calls, results), tools).join(order_calls(calls), CALL, "left")
-    message = F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name", "result"))
+    message = F.to_json(F.struct("arguments", "content", F.col("call_id").alias("id"), "name", "result"))
     return linked.select(*CALL, "turn", "name", "link", "step", "errors", message.alias("message"))
