@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from batchgate.functions.text import codepoints, has_variant
 from batchgate.operators.unicode_ids import with_normalized
 from batchgate.schemas import AUDITED_EXPERIMENT_FIELDS, ID_LIST_SEPARATOR
+from batchgate.sources.store import split_ids
 
 
 def audit_experiments(experiments: DataFrame, fields=AUDITED_EXPERIMENT_FIELDS) -> DataFrame:
@@ -114,11 +115,7 @@ def store_integrity(experiments: DataFrame, de_results: DataFrame, genes: DataFr
 
 def listed_ids(ingest_log: DataFrame) -> DataFrame:
     """(ingest_id, pos, experiment_id) for each id a log row lists."""
-    ids = F.when(
-        F.coalesce(F.col("experiment_ids"), F.lit("")) != "",
-        F.split("experiment_ids", ID_LIST_SEPARATOR, -1),
-    ).otherwise(F.array().cast("array<string>"))
-    return ingest_log.select("ingest_id", F.posexplode(ids).alias("pos", "experiment_id"))
+    return ingest_log.select("ingest_id", F.posexplode(split_ids("experiment_ids")).alias("pos", "experiment_id"))
 
 
 def ingest_log_consistency(ingest_log: DataFrame, experiments: DataFrame, de_results: DataFrame) -> DataFrame:
@@ -138,10 +135,7 @@ def ingest_log_consistency(ingest_log: DataFrame, experiments: DataFrame, de_res
         .groupBy("ingest_id")
         .agg(F.sum("n_rows").alias("results_found"))
     )
-    ids = F.when(
-        F.coalesce(F.col("experiment_ids"), F.lit("")) != "",
-        F.split("experiment_ids", ID_LIST_SEPARATOR, -1),
-    ).otherwise(F.array().cast("array<string>"))
+    ids = split_ids("experiment_ids")
     base = ingest_log.select(
         "ingest_id",
         "n_experiments",

@@ -254,6 +254,18 @@ class ResultLines:
             "batch_id", "gene_id", "experiment_id", "file_experiment_id", "log2fc", "stat_value"
         )
 
+    def usable_lines(self, batches: DataFrame) -> DataFrame:
+        """The usable lines of ``batches`` (batch_id and any other columns, which are kept).
+
+        Only files that give a usable line are joined to the lines."""
+        own = [c for c in batches.columns if c != "batch_id"]
+        files = self.readable_files.where(F.col("n_usable") > 0).join(batches, "batch_id")
+        return (
+            self.typed.where(would_be_usable())
+            .join(files.select("batch_id", "file_name", "experiment_id", *own), ["batch_id", "file_name"])
+            .select("batch_id", "gene_id", "experiment_id", "log2fc", "stat_value", *own)
+        )
+
     def problem_lines(self) -> DataFrame:
         """Unreadable lines with the offending text: an unparsable value first,
         else 'ragged line' (the field count differs from the header).  One scan:

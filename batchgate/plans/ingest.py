@@ -17,25 +17,30 @@ batches with each other:
   batch is judged against is the initial store plus, per normalized id, at
   most one spelling with the position of the batch that added it.
 
-Publishing writes each committed batch's experiments and results partitions,
-then its log partition as the commit mark (see :mod:`batchgate.sources.store`).
-The plan depends only on the input tables and the initial store, so a rerun
-after a stop computes the same plan and publishes only what is not yet logged.
+Every run saves its decisions before it publishes, in one log for the whole store
+(``plans/``).  Publishing then writes each committed batch's experiments and results
+partitions, and its log partition as the commit mark (see
+:mod:`batchgate.sources.store`).  After a stop, the next run first publishes what was
+decided and not stored yet, under the same ingest ids and date.
+
+A committed batch is never judged again while it is in the store.  A rejected one is, since
+its rows or the store may have changed.  The exception is a batch that failed a check of
+its own rows that comes before every comparison with the store: it keeps that verdict as long as a
+fingerprint of these rows stays the same.
 """
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchgate.functions.text import nullify
+from batchgate.functions.text import is_csv, nullify
 from batchgate.operators.results import ResultLines
 from batchgate.operators.staging import (
-    drop_incomplete,
     drop_report_of,
     manifest_ids,
     manifest_summary,
@@ -44,7 +49,6 @@ from batchgate.operators.staging import (
     stage_experiments,
 )
 from batchgate.operators.unicode_ids import id_key_table
-from batchgate.session import materialize, run_together
 from batchgate.operators.verdicts import (
     first_failures,
     labelled,
@@ -54,14 +58,19 @@ from batchgate.operators.verdicts import (
     store_independent_offenders,
     summarize_offenders,
 )
-from batchgate.sources.store import Store, path_exists
+from batchgate.schemas import CHECK_ORDER
+from batchgate.session import materialize, run_together
+from batchgate.sources.store import Store
 from batchgate.sources.tables import BatchTables
 
-log = logging.getLogger(__name__)
-
 COMMITTED = "committed"
 REJECTED = "rejected"
 
+# Checks that come before any comparison with the store.  They read only the tables below.
+OWN_CHECKS = CHECK_ORDER[: CHECK_ORDER.index("check_new_ids")]
+OWN_TABLES = ("batches", "manifest_lines", "result_files")
+BATCH_TABLES = (*OWN_TABLES, "result_lines")
+
 
 class IngestRejected(Exception):
     """A batch failed a check; nothing was written."""
@@ -245,6 +254,23 @@ def committed_keys_of(run: IngestRun, plan: DataFrame) -> DataFrame:
     ).select("experiment_id", "normalized_id", F.col("ord").alias("c_ord"))
 
 
+def numbered(rows: DataFrame, by: str, first: int, name: str) -> DataFrame:
+    """Rows with a column ``name`` that counts from ``first`` in the order of ``by``.
+
+    Each range of the order is counted by itself and starts where the ranges before it end, so
+    no task sees all rows."""
+    ranged = materialize(rows.repartitionByRange(by).withColumn("range", F.spark_partition_id()), "ranges")
+    starts, start = [], first
+    for part, n in sorted(map(tuple, ranged.groupBy("range").count().collect())):
+        starts.append((part, start))
+        start += n
+    own = F.row_number().over(Window.partitionBy("range").orderBy(by)) - 1
+    offsets = ranged.sparkSession.createDataFrame(starts, "range int, start long")
+    return ranged.withColumn(name, own).join(F.broadcast(offsets), "range").select(
+        *rows.columns, (F.col(name) + F.col("start")).alias(name)
+    )
+
+
 def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
     """The verdict of every batch when all are ingested in submission order.
 
@@ -270,15 +296,9 @@ def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
     growing = store_offenders(t.manifest_lines, order, t.experiments, committed_keys, run.keys)
     counts = local_counts.unionByName(labelled_counts(growing))
     verdicts = order.join(first_failures(counts), "batch_id", "left")
-    w = Window.orderBy("ord")
-    committed = (
-        verdicts.where(F.col("failed_check").isNull())
-        .crossJoin(next_ingest_id(t.ingest_log))
-        .select(
-            "batch_id",
-            (F.col("next_ingest_id") + F.row_number().over(w) - 1).alias("ingest_id"),
-        )
-    )
+    first_id = next_ingest_id(t.ingest_log).first()[0]
+    passed = verdicts.where(F.col("failed_check").isNull()).select("batch_id", "ord")
+    committed = numbered(passed, "ord", first_id, "ingest_id").select("batch_id", "ingest_id")
     plan = (
         verdicts.join(committed, "batch_id", "left")
         .join(batch_counts(t, r), "batch_id", "left")
@@ -335,36 +355,32 @@ def rejection_report(run: IngestRun, plan: DataFrame) -> DataFrame:
 def publish_plan(
     t: BatchTables, store: Store, plan: DataFrame, as_of=None, r: ResultLines | None = None
 ) -> None:
-    """Publish every committed batch of ``plan`` that the store has not logged yet."""
+    """Publish every committed batch of ``plan`` that the store has not logged yet.
+
+    ``r`` are the line summaries of these batches, where they exist already."""
     committed = plan.where(F.col("status") == COMMITTED).select("batch_id", "ingest_id")
-    pending = committed.join(store.finished_ids(), "ingest_id", "left_anti")
-    if pending.limit(1).count() == 0:
+    pending = materialize(committed.join(store.finished_ids(), "ingest_id", "left_anti"), "pending")
+    if pending.isEmpty():
         return
-    r = r or result_lines_of(t)
-    experiments = stage_experiments(read_manifest(t.batches, t.manifest_lines), as_of).join(
-        pending, "batch_id"
-    )
-    results = drop_incomplete(r.resolved()).join(pending, "batch_id")
+    if r is None:
+        t = only_batches(t, pending)
+        r = ResultLines(t.result_files, t.result_lines, t.manifest_lines)
+    experiments = stage_experiments(read_manifest(t.batches, t.manifest_lines), as_of).join(pending, "batch_id")
     log_rows = plan.join(pending.select("batch_id"), "batch_id", "left_semi")
-    store.publish(experiments, results, log_rows)
-
-
-def write_reports(run: IngestRun, plan: DataFrame, store: Store, number: int) -> None:
-    """Rejection messages and the drop report of the batches that run ``number`` judged."""
-    root = f"{store.root.rstrip('/')}/reports"
-    rejection_report(run, plan).write.mode("overwrite").parquet(f"{root}/rejections/run={number}")
-    drop_report_of(run.r).write.mode("overwrite").parquet(f"{root}/drop_report/run={number}")
+    store.publish(experiments, r.usable_lines(pending), log_rows)
 
 
 DROP_REPORT = "batch_id long, experiment string, rows_dropped long, missing_gene_id long, missing_log2fc long, run long"
+REJECTIONS = "batch_id long, check_name string, n_offenders long, offenders string, run long"
 
 
-def drop_reports(store: Store) -> DataFrame:
-    """The drop reports of all runs over this store."""
-    path = f"{store.root.rstrip('/')}/reports/drop_report"
-    if not path_exists(store.spark, path):
-        return store.spark.createDataFrame([], DROP_REPORT)
-    return store.spark.read.schema(DROP_REPORT).parquet(path)
+def write_reports(run: IngestRun, plan: DataFrame, store: Store, number: int) -> None:
+    """Rejection messages and the drop report of the batches that run ``number`` judged."""
+    root = f"{store.root.rstrip('/')}/reports"
+    run_together(
+        lambda: rejection_report(run, plan).write.mode("overwrite").parquet(f"{root}/rejections/run={number}"),
+        lambda: drop_report_of(run.r).write.mode("overwrite").parquet(f"{root}/drop_report/run={number}"),
+    )
 
 
 PLAN_COLUMNS = (
@@ -377,39 +393,101 @@ PLAN_COLUMNS = (
     "n_results_dropped",
 )
 
-
 SAVED_PLAN = (
-    "batch_id long, status string, failed_check string, ingest_id long, n_experiments long, "
-    "n_results long, n_results_dropped long, experiment_ids string, as_of date, run long"
+    "batch_id long, status string, failed_check string, ingest_id long, n_experiments long, n_results long, "
+    "n_results_dropped long, experiment_ids string, as_of date, fingerprint long, epoch int, run long"
 )
 
 
 def saved_plans(store: Store) -> DataFrame:
-    """What earlier runs decided for this store, with the date each of them used."""
-    path = f"{store.root.rstrip('/')}/plans"
-    if not path_exists(store.spark, path):
-        return store.spark.createDataFrame([], SAVED_PLAN)
-    return store.spark.read.schema(SAVED_PLAN).parquet(path)
+    """What every run over this store decided, with the date and the fingerprints it saw."""
+    return store.read("plans", SAVED_PLAN)
 
 
-def next_run(store: Store) -> int:
-    return (saved_plans(store).agg(F.max("run")).first()[0] or 0) + 1
+def outcomes(store: Store) -> DataFrame:
+    """The decision that holds for each batch: the one that put it into the store, else the latest."""
+    stored = store.ingest_log.select("ingest_id").distinct().withColumn("stored", F.lit(True))
+    plans = saved_plans(store).join(stored, "ingest_id", "left").withColumn("stored", F.col("stored").isNotNull())
+    row = F.struct(*[c for c in plans.columns if c != "batch_id"])
+    held = plans.groupBy("batch_id").agg(F.max_by(row, F.struct("stored", "run")).alias("row"))
+    return held.select("batch_id", "row.*")
 
 
-def save_plan(store: Store, plan: DataFrame, as_of=None) -> None:
-    """Record a run's decisions before anything is published, so that a stopped run can be finished."""
-    date = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    run = next_run(store)
-    rows = plan.select(*PLAN_COLUMNS, "experiment_ids", date.alias("as_of"))
-    rows.write.mode("overwrite").parquet(f"{store.root.rstrip('/')}/plans/run={run}")
+def drop_reports(store: Store) -> DataFrame:
+    """The drop report of every batch, from the run whose decision holds."""
+    return store.read("reports/drop_report", DROP_REPORT).join(outcomes(store).select("batch_id", "run"), ["batch_id", "run"], "left_semi")
+
+
+def fingerprints(t: BatchTables) -> DataFrame:
+    """(batch_id, fingerprint) of each batch's own rows but for its result lines, in any order.
+
+    Files are covered by their name, header, size and time; files that are no results do not count."""
+    hashes = None
+    for name in OWN_TABLES:
+        rows = t.table(name)
+        rows = rows.where(is_csv("file_name")) if name == "result_files" else rows
+        part = rows.select("batch_id", F.xxhash64(F.lit(name), *rows.columns).alias("h"))
+        hashes = part if hashes is None else hashes.union(part)
+    # a sum besides the exclusive or, in which equal rows would cancel each other out
+    sums = F.sum(F.pmod("h", F.lit(1 << 31)))
+    return hashes.groupBy("batch_id").agg(F.xxhash64(F.bit_xor("h"), sums).alias("fingerprint"))
+
+
+def only_batches(t: BatchTables, batches: DataFrame) -> BatchTables:
+    """The tables restricted to some batches."""
+    ids = batches.select("batch_id")
+    return t.replace(**{name: t.table(name).join(ids, "batch_id", "left_semi") for name in BATCH_TABLES})
+
+
+def against_store(t: BatchTables, store: Store) -> BatchTables:
+    """The tables with what the store holds now; ingest ids that a run has planned count as used."""
+    planned = saved_plans(store).where("ingest_id is not null").select("ingest_id")
+    used = store.used_log.select("ingest_id").union(planned)
+    return t.replace(experiments=store.experiments, de_results=store.de_results, ingest_log=used)
+
+
+def today(spark: SparkSession) -> dt.date:
+    """The session's current date, asked once so that a run keeps it past midnight."""
+    return spark.range(1).select(F.current_date()).first()[0]
+
+
+def judge(
+    t: BatchTables, store: Store, as_of: dt.date, order_by: tuple[str, ...], reports: bool = True, epoch: int | None = None
+) -> tuple[DataFrame, IngestRun, int]:
+    """Judge all batches of ``t`` and save the decisions, before anything is published."""
+    run = IngestRun(against_store(t, store), order_by)
+    plan = plan_ingest(run.t, run)
+    number = (saved_plans(store).agg(F.max("run")).first()[0] or 0) + 1
+    # The reports live beside the store tables.  They come before the saved plan, so
+    # a run stopped here judges its batches anew and writes the same reports again.
+    if reports:
+        write_reports(run, plan, store, number)
+    rows = plan.join(fingerprints(t), "batch_id").select(
+        *PLAN_COLUMNS, "experiment_ids", F.lit(as_of).alias("as_of"), "fingerprint", F.lit(epoch).cast("int").alias("epoch")
+    )
+    rows.write.mode("overwrite").parquet(f"{store.root.rstrip('/')}/plans/run={number}")
+    return plan, run, number
 
 
 def finish_plans(t: BatchTables, store: Store) -> None:
-    """Publish the committed batches of saved plans that the store has not logged, each with its run's date."""
-    plans = saved_plans(store)
-    left = plans.where(F.col("status") == COMMITTED).join(store.finished_ids(), "ingest_id", "left_anti")
+    """Publish what a stopped run had decided and not stored, each batch with its run's date.
+
+    Batches that ``t`` lacks wait for a run over their tables; a batch whose rows
+    changed since is left to be judged again."""
+    open_plans = saved_plans(store).where(F.col("status") == COMMITTED).join(store.finished_ids(), "ingest_id", "left_anti")
+    if open_plans.isEmpty():
+        return
+    left = materialize(open_plans.join(fingerprints(t), ["batch_id", "fingerprint"], "left_semi"), "unfinished")
     for row in left.select("as_of").distinct().collect():
-        publish_plan(t, store, plans.where(F.col("as_of") == F.lit(row["as_of"])), row["as_of"])
+        publish_plan(t, store, left.where(F.col("as_of") == F.lit(row["as_of"])), row["as_of"])
+
+
+def undecided(t: BatchTables, store: Store) -> DataFrame:
+    """The batches to judge: all but those in the store, and those whose own rows fail as before."""
+    held = outcomes(store)
+    same = held.where(F.col("failed_check").isin(*OWN_CHECKS)).join(fingerprints(t), ["batch_id", "fingerprint"], "left_semi")
+    settled = held.where("stored").select("batch_id").union(same.select("batch_id"))
+    return materialize(t.batches.select("batch_id").join(settled, "batch_id", "left_anti"), "undecided")
 
 
 def ingest_all_batches(
@@ -418,83 +496,48 @@ def ingest_all_batches(
     as_of=None,
     reports: bool = True,
     order_by: tuple[str, ...] = ("submitted_at",),
+    epoch: int | None = None,
 ) -> DataFrame:
     """Validate every pending batch in submission order and publish each one
     that passes, all-or-nothing per batch.  Returns one row per batch:
     batch_id, status, failed_check, ingest_id and the three counts.
 
-    Batches are judged against what the store holds, and once per store: a batch
-    that an earlier run judged keeps its outcome, and what a stopped run left
-    unpublished is finished first."""
+    Batches are judged against what the store holds.  Those that are in the store stay as
+    they are; rejected ones are judged again, so a corrected batch can be
+    delivered to the same store.  What a stopped run left unpublished is finished first.
+    ``epoch`` is noted with the decisions."""
     finish_plans(t, store)
-    judged = materialize(saved_plans(store).select("batch_id").distinct(), "judged")
-    new = {
-        name: t.table(name).join(judged, "batch_id", "left_anti")
-        for name in ("batches", "manifest_lines", "result_files", "result_lines")
-    } if not judged.isEmpty() else {}
-    current = t.replace(
-        **new, experiments=store.experiments, de_results=store.de_results, ingest_log=store.used_log
-    )
-    if not current.batches.isEmpty():
-        run = IngestRun(current, order_by)
-        plan = plan_ingest(current, run)
-        # The reports live beside the store tables.  They come before the saved plan, so
-        # a run stopped here judges its batches anew and writes the same reports again.
-        if reports:
-            write_reports(run, plan, store, next_run(store))
-        save_plan(store, plan, as_of)
-        finish_plans(t, store)
-    return saved_plans(store).join(t.batches.select("batch_id"), "batch_id", "left_semi").select(*PLAN_COLUMNS)
+    todo = undecided(t, store)
+    if not todo.isEmpty():
+        as_of = as_of or today(t.spark)
+        current = t if todo.count() == t.batches.count() else only_batches(t, todo)
+        plan, run, _ = judge(current, store, as_of, order_by, reports, epoch)
+        publish_plan(run.t, store, plan, as_of, run.r)
+    return outcomes(store).join(t.batches.select("batch_id"), "batch_id", "left_semi").select(*PLAN_COLUMNS)
 
 
 def only_batch(t: BatchTables, batch_id: int) -> BatchTables:
     """The tables restricted to one batch; the filter reaches the Parquet scans."""
-    keep = F.col("batch_id") == F.lit(batch_id)
-    return t.replace(
-        batches=t.batches.where(keep),
-        manifest_lines=t.manifest_lines.where(keep),
-        result_files=t.result_files.where(keep),
-        result_lines=t.result_lines.where(keep),
-    )
+    keep: Column = F.col("batch_id") == F.lit(batch_id)
+    return t.replace(**{name: t.table(name).where(keep) for name in BATCH_TABLES})
 
 
 def ingest_one_batch(t: BatchTables, store: Store, batch_id: int, as_of=None) -> DataFrame:
     """Validate one batch against the current store and, if it passes, publish it.
 
-    Raises :class:`IngestRejected` naming the first failing check (nothing is
-    written and no ingest_id is used).  Returns the log row that was appended.
-    """
-    current = only_batch(t, batch_id).replace(
-        experiments=store.experiments, de_results=store.de_results, ingest_log=store.used_log
-    )
-    if current.batches.limit(1).count() == 0:
+    Raises :class:`IngestRejected` naming the first failing check (the stored tables stay as they
+    are and no ingest_id is used).  Returns the log row that was appended."""
+    current = only_batch(t, batch_id)
+    if current.batches.isEmpty():
         raise ValueError(f"no batch {batch_id}")
-    r = result_lines_of(current)
-    frames = store_independent_offenders(current, r)
-    frames.update(store_dependent_offenders(current))
-    first = first_failures(labelled_counts(frames, r)).collect()
-    report = drop_report_of(r)
-    report.show(n=max(report.count(), 1), truncate=False)
-    if first:
-        name = first[0]["failed_check"]
-        msg = summarize_offenders(labelled({name: frames[name]})).first()
-        raise IngestRejected(batch_id, name, msg["n_offenders"], msg["offenders"], report)
-    summary = batch_counts(current, r).crossJoin(next_ingest_id(current.ingest_log))
-    row = summary.first()
-    ingest_id = row["next_ingest_id"]
-    ids = current.batches.select("batch_id").withColumn("ingest_id", F.lit(ingest_id).cast("long"))
-    experiments = stage_experiments(read_manifest(current.batches, current.manifest_lines), as_of).join(
-        ids, "batch_id"
-    )
-    results = drop_incomplete(r.resolved()).join(ids, "batch_id")
-    log_row = summary.select(
-        F.col("next_ingest_id").cast("long").alias("ingest_id"),
-        F.col("n_experiments").cast("long").alias("n_experiments"),
-        F.col("n_results").cast("long").alias("n_results"),
-        F.col("n_results_dropped").cast("long").alias("n_results_dropped"),
-        "experiment_ids",
-    )
-    committed = ids.select("batch_id", F.lit(COMMITTED).alias("status"), F.lit(None).cast("string").alias("failed_check"))
-    save_plan(store, committed.crossJoin(log_row), as_of)
-    store.publish(experiments, results, log_row)
-    return store.ingest_log.where(F.col("ingest_id") == F.lit(ingest_id))
+    finish_plans(t, store)
+    as_of = as_of or today(t.spark)
+    plan, run, number = judge(current, store, as_of, ("submitted_at",))
+    report = store.read("reports/drop_report", DROP_REPORT).where(F.col("run") == number).drop("run")
+    report.orderBy("experiment").show(truncate=False)
+    verdict = plan.first()
+    if verdict["status"] == REJECTED:
+        told = store.read("reports/rejections", REJECTIONS).where(F.col("run") == number).first()
+        raise IngestRejected(batch_id, told["check_name"], told["n_offenders"], told["offenders"], report)
+    publish_plan(run.t, store, plan, as_of, run.r)
+    return store.ingest_log.where(F.col("ingest_id") == F.lit(verdict["ingest_id"]))

@@ -1,17 +1,19 @@
 """Ingest batches as their rows land.
 
 Each run streams in what has landed since the last one, exactly once (see
-:mod:`batchgate.streaming.landing`), and then judges the batches that got rows,
+:mod:`batchgate.streaming.landing`), and then judges every batch that is not in the store,
 together and in submission order, exactly as the batch job does.  Run it as often as
 batches should be taken in.
 
-A batch may arrive in parts.  When rows land for a batch that was judged before, it is
-judged again over all of its rows: what it had published is withdrawn from the store,
-and if it passes it is published whole under a new ingest id.
+Batches may land in any order and in parts.  Rows of a batch that was judged before, or
+of one submitted before others that are stored already, can change who comes first.  So
+the stored batches that this may concern are taken back and judged again: the batch
+itself, later ones that share an id with it, later ones that share an id with those, and so on.
+They are stored under new ingest ids.
 
-Every judgement is written to ``<work>/plans/run=<k>`` before anything is published,
-with the last epoch it saw and the date it fills in.  After a stop, the next run first
-finishes publishing it from the same epochs, so no row is stored unjudged.
+Decisions are saved with the last epoch they saw before anything is published (see
+:mod:`batchgate.plans.ingest`).  After a stop, the next run first finishes publishing them
+from the same epochs, so no row is stored unjudged.
 """
 
 from __future__ import annotations
@@ -19,25 +21,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.plans.ingest import COMMITTED, PLAN_COLUMNS, plan_ingest, publish_plan
+from batchgate.operators.staging import manifest_ids
+from batchgate.operators.unicode_ids import id_key_table
+from batchgate.plans.ingest import (
+    BATCH_TABLES,
+    PLAN_COLUMNS,
+    finish_plans,
+    ingest_all_batches,
+    outcomes,
+    saved_plans,
+    submission_order,
+)
 from batchgate.session import materialize
-from batchgate.sources.store import Store, path_exists
+from batchgate.sources.store import Store
 from batchgate.sources.tables import BatchTables
-from batchgate.streaming.landing import BATCH_TABLES, land, landed, landed_since, tagged_stream
-
-PLAN_SCHEMA = (
-    "batch_id long, status string, failed_check string, ingest_id long, n_experiments long, "
-    "n_results long, n_results_dropped long, experiment_ids string, as_of date, epoch int, run int"
-)
-
-
-def plan_log(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The latest judgement of every batch."""
-    root = f"{work_dir.rstrip('/')}/plans"
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], PLAN_SCHEMA)
-    plans = spark.read.schema(PLAN_SCHEMA).parquet(root)
-    return plans.join(plans.groupBy("batch_id").agg(F.max("run").alias("run")), ["batch_id", "run"], "left_semi")
+from batchgate.streaming.landing import land, landed, landed_since, tagged_stream
 
 
 def open_store(spark: SparkSession, tables_dir: str, work_dir: str) -> Store:
@@ -54,47 +52,41 @@ def landed_tables(spark: SparkSession, tables_dir: str, work_dir: str, upto_epoc
     return base.replace(**{name: landed(spark, work_dir, name, upto_epoch) for name in BATCH_TABLES})
 
 
-def finish_plans(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
-    """Publish what was judged and is not in the store yet, from the rows that were judged."""
-    store = open_store(spark, tables_dir, work_dir)
-    plans = plan_log(spark, work_dir)
-    left = plans.where(F.col("status") == COMMITTED).join(store.finished_ids(), "ingest_id", "left_anti")
-    for row in left.select("run", "epoch", "as_of").distinct().collect():
-        t = landed_tables(spark, tables_dir, work_dir, row["epoch"])
-        publish_plan(t, store, plans.where(F.col("run") == row["run"]), row["as_of"])
+def concerned(t: BatchTables, touched: DataFrame) -> DataFrame:
+    """The batches whose outcome may change with those in ``touched``: these, and
+    all later ones that share a normalized id with one of them, directly or through others."""
+    ids = manifest_ids(t.manifest_lines)
+    keys = ids.join(id_key_table(ids), "experiment_id").join(submission_order(t.batches), "batch_id")
+    keys = materialize(keys.select("batch_id", "ord", "normalized_id").distinct(), "batch_keys")
+    found = touched
+    while True:
+        since = keys.join(found, "batch_id", "left_semi").groupBy("normalized_id").agg(F.min("ord").alias("since"))
+        later = keys.join(since, "normalized_id").where(F.col("ord") > F.col("since")).select("batch_id").distinct()
+        more = materialize(later.join(found, "batch_id", "left_anti"), "concerned")
+        if more.isEmpty():
+            return found
+        found = materialize(found.union(more), "concerned")
 
 
 def settle(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
-    """Finish earlier judgements, then judge and publish every batch that got rows since."""
+    """Finish earlier decisions, then judge and publish what the rows landed since may change."""
     root = work_dir.rstrip("/")
-    finish_plans(spark, tables_dir, root)
-    plans = plan_log(spark, root)
-    last = plans.agg(F.max("epoch").alias("epoch"), F.max("run").alias("run")).first()
-    fresh = landed_since(spark, root, -1 if last["epoch"] is None else last["epoch"])
+    store = open_store(spark, tables_dir, root)
+    last = saved_plans(store).agg(F.max("epoch")).first()[0]
+    if last is not None:
+        finish_plans(landed_tables(spark, tables_dir, root, last), store)
+    fresh = landed_since(spark, root, -1 if last is None else last)
     epoch = fresh.agg(F.max("epoch")).first()[0]
     if epoch is None:
         return
     t = landed_tables(spark, tables_dir, root, epoch)
-    todo = fresh.select("batch_id").distinct().join(t.batches.select("batch_id"), "batch_id", "left_semi")
-    todo = materialize(todo, "touched_batches")
-    if todo.isEmpty():
-        return
-    store = open_store(spark, tables_dir, root)
-    outdated = plans.join(todo, "batch_id", "left_semi").join(store.logged_ids(), "ingest_id", "left_semi")
-    if not outdated.isEmpty():
-        store.withdraw(outdated)
-    plan = plan_ingest(
-        t.replace(
-            **{name: t.table(name).join(todo, "batch_id", "left_semi") for name in BATCH_TABLES},
-            experiments=store.experiments,
-            de_results=store.de_results,
-            ingest_log=store.used_log,
-        )
-    )
-    plan.select(
-        *PLAN_COLUMNS, "experiment_ids", F.current_date().alias("as_of"), F.lit(epoch).alias("epoch")
-    ).write.mode("overwrite").parquet(f"{root}/plans/run={(last['run'] or 0) + 1}")
-    finish_plans(spark, tables_dir, root)
+    stored = outcomes(store).where("stored").select("batch_id", "ingest_id")
+    if not stored.isEmpty():
+        back = stored.join(concerned(t, fresh.select("batch_id").distinct()), "batch_id", "left_semi")
+        back = materialize(back, "taken_back")
+        if not back.isEmpty():
+            store.withdraw(back)
+    ingest_all_batches(t, store, epoch=epoch)
 
 
 def run_streaming_ingest(
@@ -113,7 +105,12 @@ def run_streaming_ingest(
     settle(spark, tables_dir, root)
 
 
+def current_outcomes(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """One row per judged batch, as the batch job gives it."""
+    return outcomes(open_store(spark, tables_dir, work_dir)).select(*PLAN_COLUMNS)
+
+
 def streaming_ingest(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
     """Run the stream over everything available; one row per judged batch."""
     run_streaming_ingest(spark, tables_dir, work_dir)
-    return plan_log(spark, work_dir).select(*PLAN_COLUMNS)
+    return current_outcomes(spark, tables_dir, work_dir)

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from batchgate.plans import jobs
+from batchgate.plans.ingest import ingest_all_batches
+from batchgate.schemas import DECLARED_MANIFEST_HEADER
+from batchgate.sources.store import Store
+from batchgate.sources.tables import load_tables
 from batchgate.streaming import drop_report as SD
 from batchgate.streaming import ingest as SI
 from batchgate.streaming import verdicts as SV
@@ -83,11 +89,40 @@ def test_streaming_ingest_over_several_epochs(spark, scratch, sf0001):
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
     work = f"{scratch}/ingest"
     SI.run_streaming_ingest(spark, src, work, max_files=1)
-    got = spark_rows(SI.plan_log(spark, work).select(*SI.PLAN_COLUMNS))
+    got = spark_rows(SI.current_outcomes(spark, src, work))
     expected = spark_rows(jobs.ingest_all_batches(spark, sf0001, store_dir=f"{scratch}/store"))
     assert not diff(got, expected)
 
 
+def test_any_order_of_delivery_ends_like_the_batch_job(spark, scratch, sf0001):
+    """Made-up batches that share ids in a chain land latest first, over three runs."""
+    for name in ("experiments", "de_results", "ingest_log"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/src/{name}.parquet")
+    _write_tables(spark, sf0001, f"{scratch}/src", {"genes": [{"gene_id": "G1"}]})
+    holdings = {1: ["a"], 2: ["a", "b"], 3: ["b", "c"], 4: ["c"], 5: ["d"]}
+    for batch in (5, 4, 3, 2, 1):
+        ids = holdings[batch]
+        named = [{"display_label": "x", "experiment_class": "y", "data_type": "z", "experiment_id": i} for i in ids]
+        day = dt.datetime(2026, 1, batch)
+        tables = {
+            "batches": [{"dir_name": "x", "submitted_at": day, "manifest_header": DECLARED_MANIFEST_HEADER, "has_results_dir": True}],
+            "manifest_lines": named,
+            "result_files": [{"file_name": f"{i}.csv", "header": "gene_id,log2fc", "modified_at": day} for i in ids],
+            "result_lines": [{"file_name": f"{i}.csv", "gene_id": "G1", "log2fc": str(batch), "n_fields": 2} for i in ids],
+        }
+        _write_tables(spark, sf0001, f"{scratch}/src", {k: [r | {"batch_id": batch} for r in v] for k, v in tables.items()})
+        if batch in (4, 2, 1):
+            got = SI.streaming_ingest(spark, f"{scratch}/src", f"{scratch}/work")
+    store = SI.open_store(spark, f"{scratch}/src", f"{scratch}/work")
+    whole = Store(spark, f"{scratch}/whole")
+    expected = ingest_all_batches(load_tables(spark, f"{scratch}/src"), whole)
+    assert not diff(spark_rows(got.drop("ingest_id")), spark_rows(expected.drop("ingest_id")))
+    assert {r["batch_id"] for r in expected.where("status = 'committed'").collect()} == {1, 3, 5}
+    assert not diff(spark_rows(store.de_results), spark_rows(whole.de_results))
+    assert store.experiments.count() == whole.experiments.count() == 4
+    assert got.select("ingest_id").where("ingest_id is not null").distinct().count() == store.ingest_log.count() == 3
+
+
 def test_a_batch_that_lands_in_two_halves_keeps_all_its_lines(spark, scratch, sf0001):
     src, work = f"{scratch}/src", f"{scratch}/ingest"
     whole = jobs.ingest_all_batches(spark, sf0001, store_dir=f"{scratch}/store")
