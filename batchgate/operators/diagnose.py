@@ -37,7 +37,7 @@ def list_result_ids(result_files: DataFrame) -> DataFrame:
     )
 
 
-def _sides(files: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def match_sides(files: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both id sides with their match keys, computed once for the union."""
     manifest = ids.where(F.col("experiment_id").isNotNull())
     keys = id_key_table(files.select("experiment_id").union(manifest.select("experiment_id")))
@@ -54,7 +54,7 @@ def _norm_matches(file_side: DataFrame, manifest_side: DataFrame) -> DataFrame:
 
 def unmatched_file_ids(files: DataFrame, ids: DataFrame) -> DataFrame:
     """File ids with no exact manifest match, and whether normalization fixes them."""
-    file_side, manifest_side = _sides(files, ids)
+    file_side, manifest_side = match_sides(files, ids)
     exact = manifest_side.select("batch_id", "experiment_id")
     unmatched = file_side.join(exact, ["batch_id", "experiment_id"], "left_anti")
     fixed = _norm_matches(file_side, manifest_side).withColumn("fixed", F.lit(True))
@@ -88,7 +88,7 @@ def unmatched_manifest_ids(files: DataFrame, ids: DataFrame) -> DataFrame:
 
 def unfixable_file_ids(files: DataFrame, ids: DataFrame) -> DataFrame:
     """File ids still unmatched after normalizing both sides: real typos."""
-    file_side, manifest_side = _sides(files, ids)
+    file_side, manifest_side = match_sides(files, ids)
     keys = manifest_side.select("batch_id", "normalized_id").distinct()
     return (
         file_side.join(keys, ["batch_id", "normalized_id"], "left_anti")
@@ -105,7 +105,7 @@ def diagnose_batches(batches: DataFrame, files: DataFrame, ids: DataFrame) -> Da
     """One summary row per batch with a manifest: file ids, manifest ids, and
     file ids matched exactly and after normalization."""
     with_manifest = batches.where(F.col("manifest_header").isNotNull()).select("batch_id")
-    file_side, manifest_side = _sides(files, ids)
+    file_side, manifest_side = match_sides(files, ids)
     exact = files.join(
         ids.where(F.col("experiment_id").isNotNull()), ["batch_id", "experiment_id"], "left_semi"
     )

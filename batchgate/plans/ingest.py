@@ -295,7 +295,7 @@ def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
     )
     growing = store_offenders(t.manifest_lines, order, t.experiments, committed_keys, run.keys)
     counts = local_counts.unionByName(labelled_counts(growing))
-    verdicts = order.join(first_failures(counts), "batch_id", "left")
+    verdicts = materialize(order.join(first_failures(counts), "batch_id", "left"), "verdicts")
     first_id = next_ingest_id(t.ingest_log).first()[0]
     passed = verdicts.where(F.col("failed_check").isNull()).select("batch_id", "ord")
     committed = numbered(passed, "ord", first_id, "ingest_id").select("batch_id", "ingest_id")
@@ -516,6 +516,21 @@ def ingest_all_batches(
     return outcomes(store).join(t.batches.select("batch_id"), "batch_id", "left_semi").select(*PLAN_COLUMNS)
 
 
+def run_report(t: BatchTables, store: Store) -> DataFrame:
+    """One row per batch after several runs over the same store: the outcome and the run that gave it.
+
+    ``run`` is the run that committed the batch, or the latest one while it is rejected.  ``changed_since`` tells that
+    a stored batch's manifest or result files are no longer those that were judged."""
+    last = saved_plans(store).agg(F.max("run")).first()[0]
+    now = fingerprints(t).withColumnRenamed("fingerprint", "now")
+    return outcomes(store).join(now, "batch_id").select(
+        "batch_id",
+        F.when(F.col("stored"), F.col("run")).otherwise(F.lit(last)).cast("int").alias("run"),
+        *PLAN_COLUMNS[1:],
+        (F.col("stored") & (F.col("fingerprint") != F.col("now"))).alias("changed_since"),
+    )
+
+
 def only_batch(t: BatchTables, batch_id: int) -> BatchTables:
     """The tables restricted to one batch; the filter reaches the Parquet scans."""
     keep: Column = F.col("batch_id") == F.lit(batch_id)

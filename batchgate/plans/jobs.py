@@ -19,9 +19,12 @@ from batchgate.operators import preflight as P
 from batchgate.operators import staging as S
 from batchgate.operators import unicode_ids as U
 from batchgate.operators import verdicts as V
+from batchgate.operators.redelivery import compare_with_store as compare_deliveries
+from batchgate.operators.renames import suggest_renames as nearest_ids
 from batchgate.operators.results import ResultLines
 from batchgate.plans import folders
 from batchgate.plans import ingest as I
+from batchgate.plans import repair as R
 from batchgate.schemas import INGEST_LOG_SCHEMA
 from batchgate.session import fresh_name, shared_path, stable_name
 from batchgate.sources import batch_folders
@@ -201,6 +204,11 @@ def unfixable_file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.unfixable_file_ids(*_diagnosis_inputs(_t(spark, tables_dir)))
 
 
+def suggest_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each result file that matches no manifest id, the id it was most likely meant for."""
+    return nearest_ids(*_diagnosis_inputs(_t(spark, tables_dir)))
+
+
 def diagnose_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return D.diagnose_batches(t.batches, *_diagnosis_inputs(t))
@@ -382,6 +390,45 @@ def ingest_one_batch(
     return I.ingest_one_batch(t, _store(spark, t, root), batch_id)
 
 
+def as_submitted(t: BatchTables) -> BatchTables:
+    """The batch tables without the result files that were changed or added after their batch was submitted."""
+    late = P.late_result_files(t.batches, t.result_files).select("batch_id", "file_name")
+    return t.replace(**{name: t.table(name).join(late, ["batch_id", "file_name"], "left_anti") for name in ("result_files", "result_lines")})
+
+
+def ingest_corrected_batches(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest every batch as it was submitted, then again with the files that came later.
+
+    Batches that were rejected for want of these files get a second chance; those stored already stay as they
+    are, and ``changed_since`` marks the ones whose files have changed."""
+    t = _t(spark, tables_dir)
+    store = _store(spark, t, store_dir or shared_path(spark, "store", fresh_name("corrected")))
+    for tables in (as_submitted(t), t):
+        I.ingest_all_batches(tables, store)
+    return I.run_report(t, store)
+
+
+def publish_canonical_store(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """Write the store with canonical ids as the next version of the folder ``home``; the new id of every stored one.
+
+    Run again on the same ``home`` it starts from the version before."""
+    home = home or shared_path(spark, "canonical_store", fresh_name("home"))
+    first = _store(spark, _t(spark, tables_dir), f"{home}/first")
+    return R.publish_canonical_store(R.current_store(spark, home, first), home)
+
+
+def withdraw_ingest(spark: SparkSession, tables_dir: str, ingest_id: int | None = None, store_dir: str | None = None) -> DataFrame:
+    """Take an ingest (by default the latest) out of the store; returns its experiments."""
+    root = store_dir or shared_path(spark, "store", fresh_name("withdraw"))
+    return R.withdraw_ingest(_store(spark, _t(spark, tables_dir), root), ingest_id)
+
+
+def compare_with_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the results of experiments that are delivered again differ from the stored ones."""
+    t = _t(spark, tables_dir)
+    return compare_deliveries(_lines(t), t.de_results)
+
+
 # ------------------------------------------------------------------ streaming
 
 
