@@ -12,34 +12,65 @@ from compare import TABLES
 
 BATCH_TABLES = ("batches", "manifest_lines", "result_files", "result_lines")
 
+# Files that came or changed after their batch was submitted.
+LATE_FILES = """
+    SELECT f.batch_id, f.file_name FROM all_result_files f JOIN all_batches b USING (batch_id)
+    WHERE f.modified_at > b.submitted_at"""
 
-def sequential_ingest(con) -> dict[int, tuple]:
+
+def _own_tables(con) -> None:
     for t in TABLES:
         con.execute(f"CREATE TABLE all_{t} AS SELECT * FROM {t}")
         con.execute(f"DROP VIEW {t}")
-    for t in ("experiments", "de_results", "ingest_log", "genes"):
+    for t in ("de_results", "ingest_log", "genes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM all_{t}")
-    con.execute("DROP VIEW experiments")
     con.execute("CREATE TABLE experiments AS SELECT * FROM all_experiments")
-    order = [
-        r[0]
-        for r in con.execute("SELECT batch_id FROM all_batches ORDER BY submitted_at, batch_id").fetchall()
-    ]
-    next_id = con.execute("SELECT coalesce(max(ingest_id), 0) + 1 FROM all_ingest_log").fetchone()[0]
-    out = {}
-    for batch_id in order:
+    con.execute(f"CREATE TABLE late AS {LATE_FILES}")
+
+
+def _run(con, done: dict[int, tuple], next_id: int, without_late: bool) -> int:
+    """Judge the batches that are not committed yet; returns the next ingest id."""
+    order = con.execute("SELECT batch_id FROM all_batches ORDER BY submitted_at, batch_id").fetchall()
+    for (batch_id,) in order:
+        if done.get(batch_id, ("",))[0] == "committed":
+            continue
         for t in BATCH_TABLES:
-            con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM all_{t} WHERE batch_id = {batch_id}")
+            late = "AND (batch_id, file_name) NOT IN (SELECT (batch_id, file_name) FROM late)" if without_late and t.startswith("result") else ""
+            con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM all_{t} WHERE batch_id = {batch_id} {late}")
         _, failed, n = con.execute(BATCH_FIRST_FAILURE).fetchone()
         if failed is not None:
-            out[batch_id] = ("rejected", failed, None, None, None, None)
+            done[batch_id] = ("rejected", failed, None, None, None, None)
             continue
         row = con.execute(
             f"SELECT n_experiments, n_results, n_results_dropped FROM ({BATCH_SUMMARY})"
         ).fetchone()
-        out[batch_id] = ("committed", None, next_id, *row)
+        done[batch_id] = ("committed", None, next_id, *row)
         con.execute(
             f"INSERT INTO experiments (experiment_id) SELECT {nz('experiment_id')} FROM manifest_lines"
         )
         next_id += 1
-    return out
+    return next_id
+
+
+def _first_id(con) -> int:
+    return con.execute("SELECT coalesce(max(ingest_id), 0) + 1 FROM all_ingest_log").fetchone()[0]
+
+
+def sequential_ingest(con) -> dict[int, tuple]:
+    _own_tables(con)
+    done: dict[int, tuple] = {}
+    _run(con, done, _first_id(con), without_late=False)
+    return done
+
+
+def ingest_twice(con) -> dict[int, tuple]:
+    """The outcome when batches are ingested as submitted and then again as they are now:
+    run, status, failed check, ingest id, counts, and whether files of a batch stored by run 1 came late."""
+    _own_tables(con)
+    first: dict[int, tuple] = {}
+    next_id = _run(con, first, _first_id(con), without_late=True)
+    both = dict(first)
+    _run(con, both, next_id, without_late=False)
+    late = {b for (b,) in con.execute("SELECT DISTINCT batch_id FROM late WHERE ends_with(file_name, '.csv')").fetchall()}
+    committed = {b for b, row in first.items() if row[0] == "committed"}
+    return {b: (1 if b in committed else 2, *row, b in committed and b in late) for b, row in both.items()}

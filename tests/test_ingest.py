@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from batchgate.plans import ingest as I
 from batchgate.plans import jobs
+from batchgate.schemas import DECLARED_MANIFEST_HEADER, TABLE_SCHEMAS
 from batchgate.sources.store import Store
-from batchgate.sources.tables import load_tables
+from batchgate.sources.tables import BatchTables, load_tables
 from compare import duckdb_connection, normalize_rows
 from datasets import data_dir
-from ingest_oracle import sequential_ingest
+from ingest_oracle import ingest_twice, sequential_ingest
 
 
 def _as_dict(df):
@@ -121,3 +124,59 @@ def test_one_batch_then_all_stores_each_batch_once(spark, scratch, sf001):
     assert len({r["ingest_id"] for r in committed}) == len(committed)
     assert store.de_results.count() == t.de_results.count() + sum(r["n_results"] for r in committed)
     assert store.ingest_log.count() == t.ingest_log.count() + len(committed)
+
+
+def test_late_files_give_rejected_batches_a_second_chance(spark, scratch, sf001):
+    got = {r[0]: tuple(r[1:]) for r in jobs.ingest_corrected_batches(spark, sf001, f"{scratch}/store").collect()}
+    expected = ingest_twice(duckdb_connection(sf001))
+    assert got == expected
+    assert {1, 2} == {r[0] for r in got.values() if r[1] == "committed"}
+
+
+def small_batches(spark, genes: dict[int, str], ids: dict[int, str] | None = None) -> BatchTables:
+    """Made-up batches of one experiment and one result line each, with the given gene."""
+    day = dt.datetime(2026, 1, 1)
+    ids = {b: f"e{b}" for b in genes} | (ids or {})
+    rows = {
+        "batches": [{"batch_id": b, "submitted_at": day, "manifest_header": DECLARED_MANIFEST_HEADER, "has_results_dir": True} for b in genes],
+        "manifest_lines": [{"batch_id": b, "display_label": "x", "experiment_class": "y", "data_type": "z", "experiment_id": ids[b]} for b in genes],
+        "result_files": [{"batch_id": b, "file_name": f"{ids[b]}.csv", "header": "gene_id,log2fc"} for b in genes],
+        "result_lines": [{"batch_id": b, "file_name": f"{ids[b]}.csv", "gene_id": g, "log2fc": "1", "n_fields": 2} for b, g in genes.items()],
+        "genes": [{"gene_id": "G1"}],
+    }
+    made = {n: spark.createDataFrame([tuple(r.get(c) for c in TABLE_SCHEMAS[n].names) for r in rs], TABLE_SCHEMAS[n]) for n, rs in rows.items()}
+    return BatchTables(spark, "", made)
+
+
+def test_corrected_batch_is_judged_again_and_an_unchanged_one_is_not(spark, scratch):
+    """Batch 1 names an unknown gene at first, batch 2 has no id and stays so."""
+    store = Store(spark, f"{scratch}/store")
+    first = _as_dict(I.ingest_all_batches(small_batches(spark, {1: "nope", 2: "G1"}, {2: "NA"}), store))
+    assert first[1][:2] == ("rejected", "check_known_genes") and first[2][:2] == ("rejected", "check_required_fields")
+    corrected = small_batches(spark, {1: "G1", 2: "G1"}, {2: "NA"})
+    second = _as_dict(I.ingest_all_batches(corrected, store))
+    assert second == {1: ("committed", None, 1, 1, 1, 0), 2: first[2]}
+    assert {(r["batch_id"], r["run"]) for r in I.outcomes(store).collect()} == {(1, 2), (2, 1)}
+    assert [r["gene_id"] for r in store.de_results.collect()] == ["G1"]
+
+
+def test_batch_stopped_before_publishing_is_stored_after_another_one(spark, scratch):
+    """A run stops once batch 1's decision is saved; then batch 2 comes alone, then all again."""
+    store = Store(spark, f"{scratch}/store")
+    both = small_batches(spark, {1: "G1", 2: "G1"})
+    day = dt.date(2026, 2, 3)
+    I.judge(I.only_batch(both, 1), store, day, ("submitted_at",))
+    assert store.experiments.count() == 0
+    assert I.ingest_one_batch(I.only_batch(both, 2), store, 2).first()["ingest_id"] == 2
+    assert {r["experiment_id"] for r in store.experiments.collect()} == {"e2"}  # batch 1's tables were not given
+    outcome = _as_dict(I.ingest_all_batches(both, store))
+    assert outcome == {1: ("committed", None, 1, 1, 1, 0), 2: ("committed", None, 2, 1, 1, 0)}
+    assert {(r["experiment_id"], r["date_added"] == day) for r in store.experiments.collect()} == {("e1", True), ("e2", False)}
+    assert store.de_results.count() == store.ingest_log.count() == 2
+
+
+def test_numbers_follow_the_order_over_many_ranges(spark):
+    rows = spark.range(500).select((F.col("id") * 7919 % 1009).alias("ord")).repartition(9)
+    numbered = I.numbered(rows, "ord", 40, "n")
+    assert [r["n"] for r in numbered.orderBy("ord").collect()] == list(range(40, 540))
+    assert "SinglePartition" not in numbered._jdf.queryExecution().toString().split("Window")[1]
