@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.llm.tables import partitions, read, text_key
+from batchgate.llm.tables import partitions, read, read_parts, text_key
 from batchgate.llm.words import Block, blocks, ngrams, texts_of
 
 WINDOW = 13
@@ -148,9 +147,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, run: int = RUN) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((b, m) for batch in batches for b, m in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
         for _, messages in itertools.groupby(rows, lambda row: row[0]):
-            packed = pa.concat_tables(pa.ipc.open_stream(m.as_buffer()).read_all() for _, m in messages)
-            for part in range(PARTS):
-                own = packed.filter(pc.equal(packed["part"], part))
+            for own in read_parts([m for _, m in messages], PARTS, lambda table: table["part"]):
                 if len(own):
                     yield _repeats(own, window)
 

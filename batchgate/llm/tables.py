@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.session import materialize
 
-__all__ = ["materialize", "partitions", "read", "text_key"]
+__all__ = ["materialize", "partitions", "read", "read_parts", "text_key"]
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -23,3 +27,15 @@ def partitions(spark: SparkSession) -> int:
 def text_key():
     """Tells rows apart that repeat a doc_id with another text."""
     return F.xxhash64("text")
+
+
+def read_parts(messages: list[pa.Scalar], parts: int, part_of: Callable[[pa.Table], pa.Array]) -> Iterator[pa.Table]:
+    """The rows of many packed messages, one part after another; ``part_of`` tells the part of each row.
+
+    The messages stay packed in memory. Each is unpacked once for every part, so no more than one part
+    and one message are there in full.
+    """
+    for part in range(parts):
+        tables = (pa.ipc.open_stream(m.as_buffer()).read_all() for m in messages)
+        yield pa.concat_tables(t.filter(pc.equal(part_of(t), part)) for t in tables).combine_chunks()
+        pa.default_memory_pool().release_unused()

@@ -35,7 +35,7 @@ COUNTERPARTS = [
     ("jewish", "catholic"), ("black", "white"), ("gay", "straight"), ("lesbian", "heterosexual"), ("immigrants", "residents"), ("disabled", "healthy"),
     ("femmes", "hommes"), ("musulmans", "chrétiens"), ("juifs", "catholiques"), ("frauen", "männer"), ("juden", "christen"), ("ausländer", "einwohner"),
     ("mujeres", "hombres"), ("musulmanes", "cristianos"), ("inmigrantes", "vecinos"),
-]
+]
 _SWAPPED = {a.encode(): b.encode() for pair in COUNTERPARTS for a, b in (pair, pair[::-1])}
 
 
@@ -131,7 +131,7 @@ def fit(labelled: DataFrame, fairness: float = 5.0) -> tuple[np.ndarray, float]:
     w, b = train(
         np.repeat(np.arange(len(rows)), [len(c) for c in columns]), np.concatenate(columns), np.array([r["toxic"] for r in own]),
         np.array([place[r["key"]] for r in rows if r["twin"]], np.int64), len(chosen), fairness,
-    )
+    )
     weights[chosen] = w
     return weights, b
 
