@@ -6,6 +6,9 @@ word, and a random bit of the current word decides whether the reading moves on,
 the walks meet again soon after an edit. Equal samples of the walk's output make
 a candidate; the exact edit distance decides. The items' index is broadcast in
 blocks of fixed size, each held against all documents.
+
+Items of fewer than SHORT words are too short for a walk. They are cut into one piece more than words may
+change, so one of the pieces must occur unchanged, and is looked up as it is.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.llm.tables import read
-from batchgate.llm.words import Block, blocks, mix, texts_of
+from batchgate.llm.words import Block, blocks, mix, ngrams, texts_of
 
 ITEMS = 20_000  # items held in memory at once
 EDITS = 0.2  # changed words allowed, as a share of the item's
@@ -29,19 +32,23 @@ SAMPLED = 5  # outputs of a walk that must agree
 TAIL = 8  # words an item has left where its last walks start
 SPAN = 12  # words a walk reads at most before its samples end, about
 KNOWN = 8  # of these words, so many must occur in some item
+SHORT = 15
 _SAMPLES = [np.sort(np.random.RandomState(7 + w).choice(STEPS, SAMPLED, replace=False)) for w in range(WALKS)]
 
 
 def walks(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """WALKS samples of the random walk over words[start:end], for each start."""
     out = np.zeros((WALKS, len(start)), np.uint64)
+    words = np.append(words, np.uint64(0))  # what a walk reads past the end
+    coins = [mix(words + np.uint64(1 + i)) for i in range(-(-WALKS * STEPS // 64))]  # one bit for each walk and step
     for walk, samples in enumerate(_SAMPLES):
         at = start.copy()
         for step in range(int(samples[-1]) + 1):
-            word = np.where(at < end, words[np.minimum(at, len(words) - 1)], np.uint64(0))
             if step in samples:
-                out[walk] = mix(out[walk] * np.uint64(31) + word)
-            at += (mix(word + np.uint64(1 + step + STEPS * walk)) >> np.uint64(63)).astype(np.int64)
+                out[walk] = mix(out[walk] * np.uint64(31) + words[at])
+            coin, bit = divmod(STEPS * walk + step, 64)
+            at += (coins[coin][at] >> np.uint64(bit) & np.uint64(1)).astype(np.int64)
+            at[at >= end] = len(words) - 1
         out[walk] ^= np.uint64(walk)
     return out
 
@@ -74,6 +81,7 @@ class Index:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.words >> np.uint64(42)] = True
         size = np.diff(self.first)
+        self.pieces = self._pieces(size)
         starts = np.where(size > 0, np.maximum(size - TAIL, 0) + 1, 0)
         item = np.repeat(np.arange(len(size)), starts)
         skip = np.arange(len(item)) - np.repeat(np.cumsum(starts) - starts, starts)
@@ -82,11 +90,22 @@ class Index:
         self.hashes = found.ravel()[order]
         self.item, self.skip = np.tile(item, WALKS)[order], np.tile(skip, WALKS)[order]
 
+    def _pieces(self, size: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By length, the stretches of short items of which one must occur unchanged: hashes (sorted), item, first word."""
+        found = defaultdict(list)
+        for item in np.flatnonzero((size > 0) & (size < SHORT)).tolist():
+            n = int(size[item])
+            pieces = int(EDITS * n) + 1
+            for a, b in ((n * i // pieces, n * (i + 1) // pieces) for i in range(pieces)):
+                at = int(self.first[item])
+                found[b - a].append((int(ngrams(self.words[at + a : at + b], b - a)[0]), item, a))
+        return {n: tuple(np.array(c, t) for c, t in zip(zip(*sorted(rows), strict=True), (np.uint64, int, int), strict=True)) for n, rows in found.items()}
+
     def find(self, texts: list[bytes | None]) -> list[tuple[int, int, int, int, int]]:
         """(text number, item id, first word, last word, edits) of the best place of each item in each text."""
         block = Block(texts)
         words = block.hashes(lower=True)
-        if not len(words) or not len(self.hashes):
+        if not len(words) or not len(self.words):
             return []
         count = np.concatenate([[0], np.cumsum(self.seen[words >> np.uint64(42)])])
         place = np.arange(len(words))
@@ -102,6 +121,13 @@ class Index:
             while i < len(self.hashes) and self.hashes[i] == value:
                 places[int(block.text[at]), int(self.item[i])].add(at - int(self.skip[i]))
                 i += 1
+        for n, (pieces, items, skips) in self.pieces.items():
+            grams = ngrams(words, n)
+            at = np.flatnonzero((place + n <= ends)[: len(grams)] & self.seen[words[: len(grams)] >> np.uint64(42)])
+            low, high = (np.searchsorted(pieces, grams[at], side) for side in ("left", "right"))
+            for a, i, j in zip(*(x[high > low].tolist() for x in (at, low, high)), strict=True):
+                for k in range(i, j):
+                    places[int(block.text[a]), int(items[k])].add(a - int(skips[k]))
         out = []
         for (text, item), starts in places.items():
             own = self.words[self.first[item] : self.first[item + 1]]

@@ -47,6 +47,26 @@ def test_recall_at_the_allowed_distance():
         assert len(near) == len(items) and found <= near and len(found) >= 0.99 * len(near)
 
 
+def test_short_items_are_found_at_any_length():
+    """Made-up items of 1 to 14 words: exact copies, and copies with as many words changed as may be, stand inside and at the ends of texts."""
+    rnd = random.Random(9)
+    new = lambda: f"n{rnd.randrange(10**9)}"
+    items = [[f"w{rnd.randrange(10**6)}" for _ in range(1 + i % 14)] for i in range(700)]
+    index = dc.Index(list(range(len(items))), [" ".join(item) for item in items])
+    for changed in (False, True):
+        texts = []
+        for i, item in enumerate(items):
+            passage = item.copy()
+            for at in rnd.sample(range(len(item)), int(dc.EDITS * len(item)) if changed else 0):
+                passage[at] = new()
+            texts.append([*(new() for _ in range(20 * (i % 3 > 0))), *passage, *(new() for _ in range(20 * (i % 3 < 2)))])
+        found = {(text, item) for text, item, *_ in index.find([" ".join(t).upper().encode() for t in texts])}
+        for length in range(1, 15):
+            own = {(i, i) for i, item in enumerate(items) if len(item) == length}
+            assert own <= found, (length, changed)
+        assert all(edits_in_memory(items[item], [w.lower() for w in texts[text]]) <= dc.EDITS * len(items[item]) for text, item in found)
+
+
 def test_recall_and_clean_documents(spark):
     """Items and texts made up for the test; half of the planted passages have words changed, added or left out."""
     rnd = random.Random(4)
