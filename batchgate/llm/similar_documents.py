@@ -33,7 +33,7 @@ SHINGLE = 5
 SIMILAR = 80  # per cent
 SALTS = 8  # parts of a group with one MinHash value, each with its own leaders
 LEADERS = 16  # leaders a document is compared with; the lists find what this misses
-TURNS = 4  # MinHash values, each with its own groups and leaders
+TURNS = 2  # MinHash values, each with its own groups and leaders
 MAP_BITS = 512  # of a set's parity map
 CELLS = 1 << 18  # of the summary of list lengths, whose size does not depend on the data
 
