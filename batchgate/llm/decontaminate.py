@@ -136,6 +136,8 @@ class Index:
                 if at <= done:
                     continue  # within the stretch compared last
                 a, b = max(at - slack, int(block.first[text])), min(at + len(own) + slack, int(block.first[text + 1]))
+                if np.isin(own, words[a:b], invert=True).sum() > EDITS * len(own):
+                    continue  # every word that the stretch lacks is an edit
                 edits, first, last = closest(own, words[a:b])
                 done = at + slack // 2
                 if edits <= EDITS * len(own) and (best is None or edits < best[0]):
