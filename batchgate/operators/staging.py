@@ -23,7 +23,7 @@ from batchgate.functions.text import (
     nullify,
     parse_manifest_date,
 )
-from batchgate.operators.results import ResultLines
+from batchgate.operators.results import ResultLines, log2fc_missing
 from batchgate.schemas import (
     DECLARED_MANIFEST_HEADER,
     ID_LIST_SEPARATOR,
@@ -32,7 +32,6 @@ from batchgate.schemas import (
 )
 
 
-
 # ---------------------------------------------------------------- manifest
 
 
@@ -93,11 +92,6 @@ def tag_file_ids(result_lines: DataFrame) -> DataFrame:
     )
 
 
-def malformed_batches(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
-    """Distinct batch_id of batches with at least one unreadable result line."""
-    return ResultLines(result_files, result_lines).unreadable_batches
-
-
 def read_results(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
     """Typed result lines of every batch whose lines all parse.
 
@@ -109,15 +103,6 @@ def read_results(result_files: DataFrame, result_lines: DataFrame) -> DataFrame:
     return ResultLines(result_files, result_lines).read()
 
 
-def resolve_results(read: DataFrame, manifest_lines: DataFrame) -> DataFrame:
-    """Each read line with ``experiment_id`` = its file id when the batch's
-    manifest spells exactly that id, else NULL (never multiplied by repeats)."""
-    ids = manifest_ids(manifest_lines).withColumn("file_experiment_id", F.col("experiment_id"))
-    return read.join(ids, ["batch_id", "file_experiment_id"], "left").select(
-        "batch_id", "gene_id", "experiment_id", "file_experiment_id", "log2fc", "stat_value"
-    )
-
-
 def is_usable() -> Column:
     """A resolved line is usable with a gene, a matched experiment and a real log2fc."""
     return (
@@ -128,10 +113,6 @@ def is_usable() -> Column:
     )
 
 
-def log2fc_missing() -> Column:
-    return F.col("log2fc").isNull() | F.isnan("log2fc")
-
-
 def drop_incomplete(resolved: DataFrame) -> DataFrame:
     """The usable lines; repeats are kept."""
     return resolved.where(is_usable()).select(
@@ -151,20 +132,6 @@ def dropped_lines(resolved: DataFrame) -> DataFrame:
     )
 
 
-def drop_report(resolved: DataFrame) -> DataFrame:
-    """Per batch and file, how many lines were dropped and why (causes overlap)."""
-    return (
-        resolved.where(~is_usable())
-        .groupBy("batch_id", F.col("file_experiment_id").alias("experiment"))
-        .agg(
-            F.count(F.lit(1)).alias("rows_dropped"),
-            F.count_if(F.col("gene_id").isNull()).alias("missing_gene_id"),
-            F.count_if(log2fc_missing()).alias("missing_log2fc"),
-        )
-        .orderBy("batch_id", "experiment")
-    )
-
-
 def drop_report_of(r: ResultLines) -> DataFrame:
     """The drop report from per-file counts, without touching single lines."""
     return (
