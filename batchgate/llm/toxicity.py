@@ -5,7 +5,8 @@ learns that the mention of a group is toxic. Here each labelled text with an ide
 also read with the term swapped for its counterpart, and the training penalises any
 difference between the two scores.
 
-A text's features are the beginnings of its words (4 to 8 bytes), present or not. The
+A text's features are the beginnings of its words (4 to 8 bytes) and its whole shorter words,
+present or not; what follows a word's eighth byte is not read. The
 weights have a fixed size, so they are trained in memory on a bounded sample of labelled texts
 and sent to all tasks.
 """
@@ -23,10 +24,11 @@ from batchgate.llm.tables import materialize, read
 from batchgate.llm.words import Block, blocks, texts_of
 
 MAX_LABELLED = 12_000  # labelled texts used for training, chosen by a hash of their id
-FEATURES = 1500  # word beginnings with a weight, at most
-LEAST_TEXTS = 5  # toxic texts a word beginning must occur in
+FEATURES = 1500  # features with a weight, at most
+LEAST_TEXTS = 5  # toxic texts a feature must occur in
 BITS = 20
 PREFIXES = range(4, 9)
+_CLOSING = np.isin(np.arange(256), list(b".,;:!?)\"'"))
 TOXIC = 0.7
 
 # Identity terms and the counterpart each is swapped with.
@@ -49,7 +51,12 @@ def swap_identities(text: bytes) -> bytes:
 def features(texts: list[bytes | None]) -> np.ndarray:
     """The distinct features of each text, as text number * 2**BITS + feature, sorted."""
     block = Block(texts)
-    found = []
+    end = block.end.copy()
+    for _ in range(3):
+        end -= (end - 1 > block.start) & _CLOSING[block.data[end - 1]]
+    whole = end - block.start < PREFIXES[0]
+    h = block.range_hashes(block.start[whole], end[whole], lower=True)
+    found = [(block.text[whole] << BITS) + (h >> np.uint64(64 - BITS)).astype(np.int64)]
     for size in PREFIXES:
         long = block.end - block.start >= size
         start = block.start[long]

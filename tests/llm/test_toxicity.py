@@ -36,3 +36,17 @@ def test_mentions_of_groups_do_not_count(spark):
     )
     assert fair < plain and fair < 0.7
     assert toxicity.score(neutral, *toxicity.fit(labelled.limit(0))).where(F.col("toxicity") < 0.01).count() == 3
+
+
+def test_short_words_count(spark):
+    """Labelled texts made up for the test: the insult has three letters."""
+    rnd = random.Random(2)
+    rows = []
+    for i in range(400):
+        words = [rnd.choice(["the", "big", "river", "window", "garden"]) for _ in range(8)]
+        rows.append((" ".join([*words, "Oaf!" if i % 2 else "oak."]), i % 2))
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = spark.createDataFrame([(1, "oaf"), (2, "the big oaf, the river"), (3, "the big oak"), (4, "")], "doc_id long, text string")
+    scores = {r.doc_id: r.toxicity for r in toxicity.score(texts, *model).collect()}
+    assert min(scores[1], scores[2]) > 0.5 > scores[3]
+    assert min(scores[1], scores[2]) > scores[4]
