@@ -35,6 +35,7 @@ SALTS = 8  # parts of a group with one MinHash value, each with its own leaders
 LEADERS = 16  # leaders a document is compared with; the lists find what this misses
 TURNS = 4  # MinHash values, each with its own groups and leaders
 MAP_BITS = 512  # of a set's parity map
+WHOLE = 128  # shingles; leaders compare larger sets by half of each hash
 CELLS = 1 << 18  # of the summary of list lengths, whose size does not depend on the data
 
 
@@ -73,11 +74,17 @@ def class_of(hashes: np.ndarray) -> int:
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets reach the similarity, by binary search of the smaller in the larger."""
+    """Whether two sorted sets reach the similarity, by binary search of the smaller in the larger.
+
+    Halves of hashes can be equal by chance. Sets of halves are similar only if they would be so
+    without more such shingles than ever occur; this misses a few pairs at the very limit.
+    """
     small, large = (a, b) if len(a) <= len(b) else (b, a)
     if 100 * len(small) < SIMILAR * len(large):
         return False
     common = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+    if a.dtype == np.uint32:
+        common -= 2 + len(large) // 1000 + (len(small) * len(large) >> 30)
     return 100 * common >= SIMILAR * (len(a) + len(b) - common)
 
 
@@ -169,7 +176,7 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, name, data in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
             if k != key:
                 key, leaders, part = k, [], {}
-            own = np.frombuffer(data, np.uint64)
+            own = np.frombuffer(data, np.uint32 if k & 1 else np.uint64)
             close = [similar(own, hashes) for _, hashes in leaders]
             near = list(itertools.compress(leaders, close))
             joined = {part[leader]: leader for leader, _ in near}
@@ -183,13 +190,19 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _minhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set under several MinHash values, salted by different parts of its name."""
+    """Each set under several MinHash values, salted by different parts of its name.
+
+    Sets of more than WHOLE shingles travel as the first half of each hash and have odd keys.
+    """
     for batch in batches:
-        names, data = batch.column(0), batch.column(1)
-        sets = [np.frombuffer(d, np.uint64) for d in data.to_pylist()]
+        names = batch.column(0)
+        sets = [np.frombuffer(d, np.uint64) for d in batch.column(1).to_pylist()]
+        large = np.array([len(s) > WHOLE for s in sets], np.uint64)
+        data = pa.array([((s >> np.uint64(32)).astype(np.uint32) if half else s).tobytes() for s, half in zip(sets, large, strict=True)], pa.binary())
         for turn in range(TURNS):
             salt = (names.to_numpy() >> (8 * turn + 5)).astype(np.uint64) % np.uint64(SALTS)
-            keys = mix(np.array([mix(s + np.uint64(turn)).min() for s in sets], np.uint64)) * np.uint64(SALTS) + salt
+            lowest = np.array([mix(s + np.uint64(turn)).min() for s in sets], np.uint64)
+            keys = (mix(lowest) * np.uint64(SALTS) + salt) * np.uint64(2) + large
             yield pa.record_batch([pa.array(keys.astype(np.int64)), names, data], names=["key", "class", "hashes"])
 
 
@@ -317,10 +330,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     overlap = F.ceil(n * SIMILAR / 100)
     need = F.ceil(F.ceil(overlap * SIMILAR / 100) / 5)
     able = shared.groupBy("class", "n").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= need)
-    chosen = materialize(classes.join(able.select("class"), "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "chosen")
+    rows = classes.join(able.select("class"), "class", "left_semi").where("doc_id is not null").groupBy("class", "doc_id").agg(F.count("*").alias("copies"))
+    chosen = materialize(rows.groupBy("class").agg(F.min(F.struct("doc_id", "copies")).alias("first")).select("class", "first.*"), "chosen")
     texts = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.mapInArrow(_sets, "doc_id long, class long, n long, hashes binary").join(chosen, ["doc_id", "class"], "left_semi")
-    sets = materialize(sets.dropDuplicates(["class"]).select("class", "hashes"), "sets")
+    sets = texts.mapInArrow(_sets, "doc_id long, class long, n long, hashes binary").join(chosen, ["doc_id", "class"])
+    sets = materialize(sets.select("class", "hashes", "copies"), "sets")
+    repeated = sets.where("copies > 1").dropDuplicates(["class"])  # only repeated rows have to be shuffled for this
+    sets = sets.where("copies = 1").union(repeated).select("class", "hashes")
     led = materialize(
         sets.mapInArrow(_minhash, "key long, class long, hashes binary")
         .repartition(partitions(spark), "key")
