@@ -21,8 +21,8 @@ are written to the shared folder when first used: every check of a job
 then reads them instead of scanning the lines again, and a lost executor
 cannot force the line scan to be redone.  Aggregation combines map-side first,
 so a hot batch or a file of copied lines never sends all its lines to one
-task.  Only jobs that must return lines (``read`` / ``resolved``) join lines
-to the per-file table.
+task.  Jobs that return lines (``read`` / ``resolved``) join them only to the
+exceptions: the unreadable batches and the files that match no experiment.
 """
 
 from __future__ import annotations
@@ -234,26 +234,29 @@ class ResultLines:
             F.sum("n_lines").alias("n_resolved"), F.sum("n_usable").alias("n_results")
         )
 
+    @cached_property
+    def _readable_lines(self) -> DataFrame:
+        lines = self.typed.where(F.col("batch_id").isNotNull()).join(self.unreadable_batches, "batch_id", "left_anti")
+        return lines.withColumn("file_experiment_id", file_id("file_name"))
+
     def read(self) -> DataFrame:
         """Typed lines of readable batches (the rows of ``read_results``)."""
-        ok = self.files.join(self.unreadable_batches, "batch_id", "left_anti").select(
-            "batch_id", "file_name"
+        return self._readable_lines.select("batch_id", "gene_id", "file_experiment_id", "log2fc", "stat_value")
+
+    def resolved(self) -> DataFrame:
+        """Typed lines of readable batches with the matched experiment_id, which is the file's own id or NULL."""
+        unmatched = self.readable_files.where(F.col("experiment_id").isNull()).select(
+            "batch_id", "file_name", F.lit(True).alias("unmatched")
         )
-        return self.typed.join(ok, ["batch_id", "file_name"], "left_semi").select(
+        return self._readable_lines.join(unmatched, ["batch_id", "file_name"], "left").select(
             "batch_id",
             "gene_id",
-            file_id("file_name").alias("file_experiment_id"),
+            F.when(F.col("unmatched").isNull(), F.col("file_experiment_id")).alias("experiment_id"),
+            "file_experiment_id",
             "log2fc",
             "stat_value",
         )
 
-    def resolved(self) -> DataFrame:
-        """Typed lines of readable batches with the matched experiment_id."""
-        info = self.readable_files.select("batch_id", "file_name", "file_experiment_id", "experiment_id")
-        return self.typed.join(info, ["batch_id", "file_name"]).select(
-            "batch_id", "gene_id", "experiment_id", "file_experiment_id", "log2fc", "stat_value"
-        )
-
     def usable_lines(self, batches: DataFrame) -> DataFrame:
         """The usable lines of ``batches`` (batch_id and any other columns, which are kept).
 

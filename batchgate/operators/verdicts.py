@@ -10,7 +10,7 @@ from batchgate.operators import checks as C
 from batchgate.operators.results import ResultLines
 from batchgate.operators.unicode_ids import id_key_table
 from batchgate.schemas import CHECK_ORDER, OFFENDER_SAMPLE_SIZE
-from batchgate.session import run_together
+from batchgate.session import materialize, run_together
 from batchgate.sources.tables import BatchTables
 
 
@@ -114,12 +114,6 @@ def check_counts(t: BatchTables) -> DataFrame:
     return labelled_counts(frames, r)
 
 
-def offender_counts(offenders: DataFrame) -> DataFrame:
-    return offenders.groupBy("batch_id", "check_order", "check_name").agg(
-        F.count(F.lit(1)).alias("n_offenders")
-    )
-
-
 def first_failures(counts: DataFrame) -> DataFrame:
     """Per batch with any offender: the earliest failing check and its count."""
     return counts.groupBy("batch_id").agg(
@@ -148,23 +142,17 @@ def summarize_offenders(offenders: DataFrame, sample: int = OFFENDER_SAMPLE_SIZE
     """Per batch and failing check: exact offender count and the ``sample``
     smallest offenders by code point, repeats kept, joined by ', '.
 
-    The ranking keeps only ``sample`` rows per group before and after the
+    The checks run once: equal offenders are counted together and stored, and both results come
+    from that.  The ranking keeps only ``sample`` rows per group before and after the
     shuffle (Spark inserts a per-partition group limit), so a check with
     millions of offenders in one batch never gathers them in one task.
     """
-    counts = offender_counts(offenders)
-    w = Window.partitionBy("batch_id", "check_name").orderBy("offender")
-    top = (
-        offenders.withColumn("rn", F.row_number().over(w))
-        .where(F.col("rn") <= sample)
-        .groupBy("batch_id", "check_name")
-        .agg(F.array_sort(F.collect_list(F.struct("rn", "offender"))).alias("top"))
-        .select(
-            "batch_id",
-            "check_name",
-            F.array_join(F.transform("top", lambda s: s["offender"]), ", ").alias("offenders"),
-        )
-    )
-    return counts.join(top, ["batch_id", "check_name"]).select(
-        "batch_id", "check_name", "n_offenders", "offenders"
-    )
+    group = ["batch_id", "check_name"]
+    counted = materialize(offenders.groupBy(*group, "offender").agg(F.count(F.lit(1)).alias("n")), "offenders")
+    w = Window.partitionBy(*group).orderBy("offender")
+    repeats = F.least("n", F.lit(sample)).cast("int").alias("repeats")
+    smallest = counted.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= sample)
+    top = smallest.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("rn", "offender", repeats))).alias("top"))
+    listed = F.flatten(F.transform("top", lambda s: F.array_repeat(s["offender"], s["repeats"])))
+    counts = counted.groupBy(*group).agg(F.sum("n").alias("n_offenders"))
+    return counts.join(top, group).select(*group, "n_offenders", F.array_join(F.slice(listed, 1, sample), ", ").alias("offenders"))
