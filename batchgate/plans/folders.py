@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.text import canonical_deltas
 from batchgate.operators import diagnose as D
+from batchgate.operators.results import ResultLines
 from batchgate.operators.unicode_ids import canonicalize_manifest, canonicalize_result_lines
 from batchgate.plans.ingest import PLAN_COLUMNS, drop_reports, ingest_all_batches
 from batchgate.schemas import CHECK_ORDER
 from batchgate.session import materialize
-from batchgate.sources.batch_folders import RESULT_FIELDS, batch_tables
+from batchgate.sources.batch_folders import RESULT_FIELDS, batch_tables, read_listed_files
+from batchgate.sources.export_folders import cannot_name_a_file, export_folders, exported_ingest_id
 from batchgate.sources.store import Store
 from batchgate.sources.tables import BatchTables
 
@@ -77,3 +79,19 @@ def diagnose_folders(files: DataFrame) -> dict[str, DataFrame]:
     return {
         name: names.join(report, "batch_id").drop("batch_id") for name, report in reports.items()
     }
+
+
+def export_store(experiments: DataFrame, de_results: DataFrame, ingest_log: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write a store as batch folders under ``root`` and read the results back from the files.
+
+    Returns ``results`` (ingest_id, experiment_id, gene_id, log2fc, stat_value) and ``left_out``, the
+    ids of experiments that no file can be named after.
+    """
+    t = batch_tables(read_listed_files(export_folders(experiments, de_results, ingest_log, root)))
+    ids = materialize(t["batches"].withColumnRenamed("dir_name", "folder_name").select("batch_id", exported_ingest_id().alias("ingest_id")), "exported_ingests")
+    lines = ResultLines(materialize(t["result_files"], "exported_headers"), materialize(t["result_lines"], "exported_lines"))
+    results = lines.read().join(ids, "batch_id")
+    return {
+        "results": results.select("ingest_id", F.col("file_experiment_id").alias("experiment_id"), "gene_id", "log2fc", "stat_value"),
+        "left_out": experiments.where(cannot_name_a_file()).select("experiment_id").distinct(),
+    }

@@ -483,3 +483,12 @@ def ingest_batch_folders(spark: SparkSession, tables_dir: str, store_dir: str |
     t = _t(spark, tables_dir)
     store = _store(spark, t, store_dir or shared_path(spark, "store", fresh_name("folders")))
     return folders.ingest_folders(read_table(spark, tables_dir, "folder_files"), t.genes, store)
+
+
+def export_batch_folders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store as batch folders into the new folder ``out_dir``; the results as read back from the files.
+
+    Without ``out_dir`` a folder is made in the shared folder."""
+    t = _t(spark, tables_dir)
+    root = out_dir or shared_path(spark, "exports", fresh_name("store"))
+    return folders.export_store(t.experiments, t.de_results, t.ingest_log, root)["results"]

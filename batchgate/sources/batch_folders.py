@@ -154,23 +154,34 @@ def batch_tables(files: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The listed files with their bytes, one at a time."""
+def file_system(fs_root: str):
+    """The file system of a root such as 'file://' or 'hdfs://host:port', for use in tasks."""
     import pyarrow.fs as pafs
 
+    return pafs.LocalFileSystem() if fs_root.startswith("file:") else pafs.FileSystem.from_uri(fs_root + "/")[0]
+
+
+def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The listed files with their bytes, one at a time."""
     for listing in batches:
         for row in listing.itertuples(index=False):
             content = None
             if row.location is not None:
-                local = row.fs_root.startswith("file:")
-                fs = pafs.LocalFileSystem() if local else pafs.FileSystem.from_uri(row.fs_root + "/")[0]
-                with fs.open_input_stream(row.location) as stream:
+                with file_system(row.fs_root).open_input_stream(row.location) as stream:
                     content = stream.read()
             yield pd.DataFrame(
                 {"folder_name": [row.folder_name], "path": [row.path], "modified_ms": [row.modified_ms], "content": [content]}
             )
 
 
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """Files by folder_name, path, fs_root, location and modified_ms, with their content."""
+    files = listing.repartition(F.col("folder_name"), F.col("path")).mapInPandas(
+        _read_files, "folder_name string, path string, modified_ms long, content binary"
+    )
+    return files.select("folder_name", "path", F.timestamp_millis("modified_ms").alias("modified_at"), "content")
+
+
 def list_folder_files(spark: SparkSession, root: str) -> DataFrame:
     """The files of every batch folder under ``root``: folder_name, path, modified_at, content.
 
@@ -195,10 +206,7 @@ def list_folder_files(spark: SparkSession, root: str) -> DataFrame:
     listing = spark.createDataFrame(
         rows, "folder_name string, path string, fs_root string, location string, modified_ms long"
     )
-    files = listing.repartition(F.col("folder_name"), F.col("path")).mapInPandas(
-        _read_files, "folder_name string, path string, modified_ms long, content binary"
-    )
-    return files.select("folder_name", "path", F.timestamp_millis("modified_ms").alias("modified_at"), "content")
+    return read_listed_files(listing)
 
 
 def read_batch_folders(spark: SparkSession, root: str) -> dict[str, DataFrame]:
