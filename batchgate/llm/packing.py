@@ -95,11 +95,13 @@ def plan_slots(histogram: dict[int, int], size: int = SEQUENCE) -> list[tuple[in
 def take_slots(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     """Adds each piece's sequence_id and offset; ``pieces`` must be a stored table with a length column.
 
+    A column ids is carried along and decides nothing.
+
     Ranks are counted within (length, part) and then shifted by the sizes of the
     parts before, so no task ever holds all pieces of one length.
     """
     spark = pieces.sparkSession
-    order = [c for c in pieces.columns]
+    order = [c for c in pieces.columns if c != "ids"]
     parted = pieces.withColumn("part", F.pmod(F.xxhash64(*order), F.lit(PARTS)))
     counts = parted.groupBy("length", "part").count()
     by_length = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -124,25 +126,27 @@ def take_slots(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE, end: int = DOCUMENT_END) -> DataFrame:
-    """Where each piece of each document goes: the columns of ``tokenize_pieces`` but ids, with sequence_id and offset.
+    """Every piece of each document with its ids and its place: the columns of ``tokenize_pieces``, sequence_id and offset.
 
     Only documents longer than ``size`` are cut. The offsets of a sequence have no gaps.
     """
-    return take_slots(materialize(tokenize_pieces(docs, definition, size, end).drop("ids"), "pieces"), size)
+    return take_slots(materialize(tokenize_pieces(docs, definition, size, end), "pieces"), size)
 
 
 def assemble_sequences(docs: DataFrame, packed: DataFrame, definition: str, size: int = SEQUENCE, end: int = DOCUMENT_END) -> DataFrame:
     """The packed sequences themselves: sequence_id, n_tokens and ids (little-endian unsigned 32-bit).
 
-    ``packed`` is what ``pack_documents`` returned for the same documents.
+    ``packed`` is what ``pack_documents`` returned for the same documents; without its ids, they are made again.
     """
-    key = ["doc_id", "piece", "length", "ids_crc32"]
-    ids = tokenize_pieces(docs, definition, size, end).groupBy(*key).agg(F.first("ids").alias("ids"))
-    placed = packed.join(ids, [packed[k].eqNullSafe(ids[k]) for k in key]).groupBy("sequence_id")
-    whole = placed.agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"), F.sum(packed["length"]).alias("n_tokens"))
+    if "ids" not in packed.columns:
+        key = ["doc_id", "piece", "length", "ids_crc32"]
+        ids = tokenize_pieces(docs, definition, size, end).groupBy(*key).agg(F.first("ids").alias("ids"))
+        packed = packed.join(ids, [packed[k].eqNullSafe(ids[k]) for k in key]).select(*(packed[c] for c in packed.columns), "ids")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+    whole = packed.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
     return whole.select("sequence_id", "n_tokens", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids"))
 
 
 def packing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packing of all documents into sequences of 2048 tokens."""
-    return pack_documents(read(spark, sf_dir, "documents"), tokenizer_json("word_bpe_49k.json"))
+    """The packing of all documents into sequences of 2048 tokens; checksums stand for the ids."""
+    return pack_documents(read(spark, sf_dir, "documents"), tokenizer_json("word_bpe_49k.json")).drop("ids")

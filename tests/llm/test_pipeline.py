@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import zlib
+
 import corpus_pipeline
 from batchgate.llm.tables import materialize
 from datasets import data_dir
@@ -17,3 +19,5 @@ def test_stages_keep_the_columns_and_take_effect(spark):
     assert counts == sorted(counts, reverse=True)
     assert counts[1] < counts[0] and counts[2] < counts[1] and counts[3] == counts[2] and counts[4] < counts[3]
     assert docs.where("piece = 0").count() == counts[4]
+    rows = docs.collect()  # the tokens themselves are there, not only their places
+    assert rows and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)

@@ -87,6 +87,8 @@ def test_packed_sequences_hold_every_document(spark):
         if i != 3:
             assert sum((ids for _, _, ids in sorted(out[i])), []) == [*encode(text or "", add_special_tokens=False).ids, 0]
     assert sum(map(len, whole.values())) == packed.agg({"length": "sum"}).first()[0]
+    again = packing.assemble_sequences(docs, packed.drop("ids"), definition, 64).collect()
+    assert {r.sequence_id: r.ids for r in again} == {k: v.tobytes() for k, v in whole.items()}
 
 
 def test_packing_an_empty_table(spark):
