@@ -64,12 +64,14 @@ def _records(files: DataFrame) -> DataFrame:
     lines = files.select(
         "folder_name", "path", F.regexp_extract_all(_text(), F.lit(RECORD), F.lit(0)).alias("records")
     ).where(F.size("records") > 1)
-    data = lines.select(
+    # The header is read before the explode, so that no record carries all others of its file along.
+    split = lines.select(
         "folder_name",
         "path",
         _fields(F.get("records", F.lit(0))).alias("header"),
-        F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record"),
+        F.slice("records", F.lit(2), F.size("records")).alias("records"),
     )
+    data = split.select("folder_name", "path", "header", F.explode("records").alias("record"))
     return data.select("folder_name", "path", "header", _fields(F.col("record")).alias("fields"))
 
 
@@ -175,8 +177,12 @@ def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_listed_files(listing: DataFrame) -> DataFrame:
-    """Files by folder_name, path, fs_root, location and modified_ms, with their content."""
-    files = listing.repartition(F.col("folder_name"), F.col("path")).mapInPandas(
+    """Files by folder_name, path, fs_root, location and modified_ms, with their content.
+
+    A listing is small however large its files are, so the number of tasks is given; by the
+    listing's size, adaptive execution would read all files in one."""
+    tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = listing.repartition(tasks, "folder_name", "path").mapInPandas(
         _read_files, "folder_name string, path string, modified_ms long, content binary"
     )
     return files.select("folder_name", "path", F.timestamp_millis("modified_ms").alias("modified_at"), "content")

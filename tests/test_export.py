@@ -11,9 +11,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchgate.plans.folders import export_store
 from batchgate.schemas import DE_RESULTS_SCHEMA, EXPERIMENTS_SCHEMA, INGEST_LOG_SCHEMA, NULL_TOKENS
+from batchgate.sources.batch_folders import read_listed_files
 from batchgate.sources.tables import load_tables
 from compare import diff, spark_rows
 from datasets import data_dir
@@ -72,3 +74,14 @@ def test_given_stores(spark, tmp_path, folder):
     expected = [(ingest.get(r.experiment_id), r.experiment_id, clean(r.gene_id), r.log2fc, r.stat_value) for r in t.de_results.collect() if r.experiment_id in names]
     got = export_store(t.experiments, t.de_results, t.ingest_log, str(tmp_path / "out"))["results"]
     assert expected and not diff(spark_rows(got), expected)
+
+
+def test_listed_files_are_read_in_several_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_text(f"gene_id\nG{i}\n")
+    listing = spark.createDataFrame(
+        [("a", f"results/{i}.csv", "file://", str(tmp_path / f"{i}.csv"), None) for i in range(40)],
+        "folder_name string, path string, fs_root string, location string, modified_ms long",
+    )
+    tasks = read_listed_files(listing).select(F.spark_partition_id().alias("task"), "content").collect()
+    assert len(tasks) == 40 and len({r.task for r in tasks}) > 1
