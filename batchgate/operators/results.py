@@ -2,8 +2,7 @@
 
 Result lines are by far the largest input, so the checks never join them with
 another table.  Each line is typed in the scan (null tokens, number parsing,
-problem flags; no shuffle) and then aggregated by two grouping sets in one
-pass (one scan, one shuffle):
+problem flags; no shuffle) and then summarized twice:
 
 * ``shapes``: per (batch, file, field count) -- how many lines, how many are
   unreadable, drop causes.  Map-side combining shrinks this to a few rows per
@@ -14,14 +13,16 @@ pass (one scan, one shuffle):
   usable experiments, log counts, orphan and missing files) reads.
 * ``pair_findings``: per (batch, file, gene) over usable lines -- the one
   shuffle as large as the lines, needed to find repeated gene/experiment
-  pairs.  Only pairs that repeat or name a gene outside the catalog are kept.
+  pairs.  Nearly every line is a pair of its own, so lines are dealt to tasks
+  of a fixed size first and a task's memory does not grow with the input.
+  Only pairs that repeat or name a gene outside the catalog are kept.
 
 Both summaries are small (one row per file; one per offending pair), so they
 are written to the shared folder when first used: every check of a job
 then reads them instead of scanning the lines again, and a lost executor
-cannot force the line scan to be redone.  Aggregation combines map-side first,
-so a hot batch or a file of copied lines never sends all its lines to one
-task.  Jobs that return lines (``read`` / ``resolved``) join them only to the
+cannot force the line scan to be redone.  No summary groups lines by less than
+file and gene without combining them map-side first, so a hot batch or file
+never sends all its lines to one task.  Jobs that return lines (``read`` / ``resolved``) join them only to the
 exceptions: the unreadable batches and the files that match no experiment.
 """
 
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.text import file_id, header_width, is_csv, is_number, nullify, to_double
-from batchgate.session import materialize
+from batchgate.session import deal, materialize
 
 
 def typed_lines(result_lines: DataFrame) -> DataFrame:
@@ -97,62 +98,61 @@ class ResultLines:
         return typed_lines(self.result_lines)
 
     @cached_property
-    def summary(self) -> DataFrame:
-        """Both line summaries from one scan and one shuffle, stored.
-
-        Grouping sets aggregate every line twice over: by (batch, file, field
-        count) -- which map-side combining shrinks to a few rows per file --
-        and by (batch, file, gene) over usable lines.  Of the second set only
-        pairs that repeat or name a gene outside the catalog are kept, so the
-        stored summary stays small.
-        """
+    def flagged(self) -> DataFrame:
+        """What the summaries need of each line: its file, field count, gene and flags.
+
+        Stored if there are gene pairs to find: reading the numbers is most of the
+        work, and both summaries use them."""
+        lines = self.typed.select(
+            "batch_id",
+            "file_name",
+            "n_fields",
+            "gene_id",
+            F.col("bad_value").isNotNull().alias("bad"),
+            log2fc_missing().alias("log_missing"),
+            would_be_usable().alias("usable"),
+        )
+        return materialize(lines, "line_flags") if self.with_pairs else lines
+
+    @cached_property
+    def shape_counts(self) -> DataFrame:
+        """Line counts per (batch_id, file_name, n_fields), stored."""
         counts = [
             F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(F.col("bad_value").isNotNull()).alias("n_bad"),
+            F.count_if("bad").alias("n_bad"),
             F.count_if(F.col("gene_id").isNull()).alias("n_gene_null"),
-            F.count_if(log2fc_missing()).alias("n_log_missing"),
-            F.count_if(~would_be_usable()).alias("n_incomplete"),
+            F.count_if("log_missing").alias("n_log_missing"),
+            F.count_if(~F.col("usable")).alias("n_incomplete"),
         ]
+        return materialize(self.flagged.groupBy("batch_id", "file_name", "n_fields").agg(*counts), "line_shapes")
+
+    @cached_property
+    def gene_findings(self) -> DataFrame:
+        """(batch_id, file_name, gene_id, n, known) of usable genes that repeat in
+        their file or that the catalog lacks, stored."""
         if not self.with_pairs:
-            shapes_only = self.typed.groupBy("batch_id", "file_name", "n_fields").agg(*counts)
-            return materialize(
-                shapes_only.select(
-                    "*",
-                    F.lit(None).cast("string").alias("usable_gene"),
-                    F.lit(1).alias("gid"),
-                    F.lit(None).cast("boolean").alias("known"),
-                ),
-                "line_summary",
-            )
-        lines = self.typed.withColumn("usable_gene", F.when(would_be_usable(), F.col("gene_id")))
-        keys = ["batch_id", "file_name", "n_fields", "usable_gene"]
-        agg = lines.groupingSets(
-            [["batch_id", "file_name", "n_fields"], ["batch_id", "file_name", "usable_gene"]], *keys
-        ).agg(*counts, F.grouping_id().alias("gid"))
-        # One filter over one branch keeps the plan to a single scan: shape rows
-        # always stay; gene rows stay when they repeat or the catalog lacks them.
-        shape_row = F.col("gid") == 1
-        gene_row = (F.col("gid") == 2) & F.col("usable_gene").isNotNull()
+            raise ValueError("gene pairs were not summarized; build ResultLines with with_pairs=True")
+        pair = ["batch_id", "file_name", "gene_id"]
+        usable = F.col("n_lines") - F.col("n_incomplete")
+        n_usable = self.shape_counts.agg(F.coalesce(F.sum(usable), F.lit(0))).first()[0]
+        lines = deal(self.flagged.where("usable").select(*pair), n_usable, *pair)
+        pairs = lines.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
         if self.genes is None:
-            keep = shape_row | (gene_row & (F.col("n_lines") > 1))
-            return materialize(
-                agg.withColumn("known", F.lit(None).cast("boolean")).where(keep), "line_summary"
-            )
-        catalog = self.genes.select(F.col("gene_id").alias("usable_gene")).distinct()
-        joined = agg.join(catalog.withColumn("in_catalog", F.lit(True)), "usable_gene", "left")
-        known = F.when(gene_row, F.coalesce(F.col("in_catalog"), F.lit(False)))
-        keep = shape_row | (gene_row & ((F.col("n_lines") > 1) | ~known))
-        return materialize(joined.withColumn("known", known).drop("in_catalog").where(keep), "line_summary")
+            return materialize(pairs.where("n > 1").withColumn("known", F.lit(None).cast("boolean")), "gene_findings")
+        # Genes outside the catalog are few, so the pairs are joined to these and not to the catalog.
+        named = self.flagged.where("usable").select("gene_id").distinct()
+        unknown = materialize(named.join(self.genes.select("gene_id"), "gene_id", "left_anti"), "unknown_genes")
+        found = pairs.join(unknown.withColumn("unknown", F.lit(True)), "gene_id", "left")
+        return materialize(
+            found.select(*pair, "n", F.col("unknown").isNull().alias("known")).where("n > 1 or not known"), "gene_findings"
+        )
 
     @cached_property
     def shapes(self) -> DataFrame:
         """Per (batch_id, file_name, n_fields): counts, ``ragged`` and ``n_problems``."""
-        agg = self.summary.where(F.col("gid") == 1).select(
-            "batch_id", "file_name", "n_fields", "n_lines", "n_bad", "n_gene_null", "n_log_missing", "n_incomplete"
-        )
         ragged = F.coalesce(F.col("n_fields") != F.col("header_width"), F.lit(False))
         return (
-            agg.join(file_widths(self.result_files), ["batch_id", "file_name"], "left")
+            self.shape_counts.join(file_widths(self.result_files), ["batch_id", "file_name"], "left")
             .withColumn("ragged", ragged)
             .withColumn("n_problems", F.when(F.col("ragged"), F.col("n_lines")).otherwise(F.col("n_bad")))
         )
@@ -201,21 +201,11 @@ class ResultLines:
         """(batch_id, gene_id, experiment_id, n, known) for usable gene/experiment
         pairs of readable batches that repeat (n > 1) or whose gene the catalog
         lacks; ``known`` is NULL when no catalog was given."""
-        if not self.with_pairs:
-            raise ValueError("gene pairs were not summarized; build ResultLines with with_pairs=True")
         matched = self.readable_files.where(F.col("experiment_id").isNotNull()).select(
             "batch_id", "file_name", "experiment_id"
         )
-        return (
-            self.summary.where(F.col("gid") == 2)
-            .join(matched, ["batch_id", "file_name"])
-            .select(
-                "batch_id",
-                F.col("usable_gene").alias("gene_id"),
-                "experiment_id",
-                F.col("n_lines").alias("n"),
-                "known",
-            )
+        return self.gene_findings.join(matched, ["batch_id", "file_name"]).select(
+            "batch_id", "gene_id", "experiment_id", "n", "known"
         )
 
     @cached_property

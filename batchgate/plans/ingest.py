@@ -279,7 +279,7 @@ def plan_ingest(t: BatchTables, run: IngestRun | None = None) -> DataFrame:
     small (one row per batch) and is stored, since publishing reuses it.
     """
     run = run or IngestRun(t)
-    run_together(lambda: run.r.summary, lambda: run.keys)
+    run_together(lambda: run.r.gene_findings, lambda: run.keys)
     order, r = run.order, run.r
     local_counts = materialize(
         labelled_counts(store_independent_offenders(t, r), r), "local_counts"
