@@ -15,6 +15,7 @@ from batchgate.functions.text import (
 )
 from batchgate.operators.staging import manifest_ids
 from batchgate.operators.unicode_ids import with_normalized
+from batchgate.session import deal
 
 
 def cross_batch_duplicate_ids(manifest_lines: DataFrame) -> DataFrame:
@@ -154,7 +155,8 @@ def empty_result_files(
 def repeated_result_lines(result_lines: DataFrame) -> DataFrame:
     """Result lines occurring more than once, identically, in the same file."""
     return (
-        result_lines.groupBy(*result_lines.columns)
+        deal(result_lines, result_lines.count(), *result_lines.columns)
+        .groupBy(*result_lines.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("batch_id", "file_name", "gene_id", "log2fc", "copies")

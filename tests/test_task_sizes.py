@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from batchgate import session
+from batchgate.operators.preflight import repeated_result_lines
 from batchgate.operators.results import ResultLines
 from batchgate.sources.tables import load_tables
 from datasets import data_dir
@@ -25,3 +26,12 @@ def test_gene_findings_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10**9)
     one = ResultLines(t.result_files, t.result_lines, t.manifest_lines, t.genes).gene_findings.collect()
     assert few and sorted(map(repr, few)) == sorted(map(repr, one))
+
+
+def test_repeated_lines_are_grouped_where_they_were_dealt(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    t = load_tables(spark, data_dir("sf0.001"))
+    lines = t.result_lines.count()
+    assert lines > 1000
+    repeated_result_lines(t.result_lines).explain()
+    assert f", {-(-lines // 100)}), REPARTITION_BY_NUM" in capsys.readouterr().out
