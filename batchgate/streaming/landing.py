@@ -3,7 +3,7 @@
 The tables are read with Structured Streaming file sources and merged into one
 stream of rows tagged with their table, so every micro-batch (epoch) carries a
 consistent slice of all four.  Each epoch is written once to
-``<work>/landing/epoch=<n>/tbl=<table>``; a replayed epoch overwrites its own
+``<work>/landing/epoch=<n>``; a replayed epoch overwrites its own
 folder, so together with the query's checkpoint a restart neither loses nor
 repeats input.
 """
@@ -44,12 +44,12 @@ def tagged_stream(spark: SparkSession, tables_dir: str, tables=BATCH_TABLES, max
 
 
 def land(micro_batch: DataFrame, epoch_id: int, work_dir: str) -> None:
-    """Write one epoch of tagged rows to the landing area (idempotent)."""
-    (
-        micro_batch.write.mode("overwrite")
-        .partitionBy("tbl")
-        .parquet(f"{work_dir.rstrip('/')}/landing/epoch={epoch_id}")
-    )
+    """Write one epoch of tagged rows to the landing area (idempotent).
+
+    A task reads files of one table only, so each file it writes holds one value of ``tbl`` and readers
+    skip the files of other tables by their statistics.  Folders by table would make each task
+    sort all its rows first."""
+    micro_batch.write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/landing/epoch={epoch_id}")
 
 
 def envelope_schema(tables=BATCH_TABLES) -> T.StructType:

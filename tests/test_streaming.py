@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from batchgate.plans import jobs
 from batchgate.plans.ingest import ingest_all_batches
-from batchgate.schemas import DECLARED_MANIFEST_HEADER
+from batchgate.schemas import DECLARED_MANIFEST_HEADER, TABLE_SCHEMAS
 from batchgate.sources.store import Store
 from batchgate.sources.tables import load_tables
 from batchgate.streaming import drop_report as SD
 from batchgate.streaming import ingest as SI
 from batchgate.streaming import verdicts as SV
+from batchgate.streaming.landing import land, landed
 from compare import diff, spark_rows
 
 
@@ -148,3 +149,13 @@ def test_a_batch_that_lands_in_two_halves_keeps_all_its_lines(spark, scratch, sf
         assert store.de_results.count() == stored + got[0]["n_results"]
     assert got[0]["n_results"] == batch["n_results"]
     assert got[0]["n_experiments"] == batch["n_experiments"]
+
+
+def test_landing_does_not_sort_its_rows(spark, scratch):
+    rows = load_tables(spark, data_dir("sf0.001")).batches
+    land(rows.withColumn("tbl", F.lit("batches")), 3, scratch)
+    files = spark.read.parquet(f"{scratch}/landing").select("_metadata.file_path").distinct().collect()
+    assert files and not any("tbl=" in r.file_path for r in files)  # folders by table need sorted rows
+    assert landed(spark, scratch, "batches").count() == rows.count()
+    assert landed(spark, scratch, "result_lines").count() == 0
+    assert landed(spark, scratch, "batches").columns == TABLE_SCHEMAS["batches"].fieldNames()
