@@ -91,6 +91,10 @@ def is_number(c: Column | str) -> Column:
     return col_(c).rlike(NUMBER_PATTERN)
 
 
+def _value(number: Column) -> Column:
+    return F.coalesce(number.try_cast("double"), F.lit(float("nan")))
+
+
 def to_double(c: Column | str) -> Column:
     """Parse number text (see :data:`NUMBER_PATTERN`); anything else is NULL.
 
@@ -98,7 +102,13 @@ def to_double(c: Column | str) -> Column:
     in which it returns NULL for text that matched the pattern.
     """
     c = col_(c)
-    return F.when(c.rlike(NUMBER_PATTERN), F.coalesce(c.try_cast("double"), F.lit(float("nan"))))
+    return F.when(c.rlike(NUMBER_PATTERN), _value(c))
+
+
+def number_value(c: Column | str) -> Column:
+    """The value of text that is known to be a number (see :func:`is_number`); NULL stays NULL."""
+    c = col_(c)
+    return F.when(c.isNotNull(), _value(c))
 
 
 def is_malformed_number(c: Column | str) -> Column:

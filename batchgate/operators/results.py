@@ -33,12 +33,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.text import file_id, header_width, is_csv, is_number, nullify, to_double
+from batchgate.functions.text import file_id, header_width, is_csv, is_number, nullify, number_value, to_double
 from batchgate.session import deal, materialize
 
 
-def typed_lines(result_lines: DataFrame) -> DataFrame:
-    """Lines of '.csv' files with typed values and the first unreadable value."""
+def typed_lines(result_lines: DataFrame, *others: str) -> DataFrame:
+    """Lines of '.csv' files with typed values and the first unreadable value; ``others`` are columns to keep."""
     lv, sv = nullify("log2fc"), nullify("stat_value")
     bad_value = F.when(lv.isNotNull() & ~is_number(lv), F.col("log2fc")).when(
         sv.isNotNull() & ~is_number(sv), F.col("stat_value")
@@ -51,6 +51,7 @@ def typed_lines(result_lines: DataFrame) -> DataFrame:
         to_double(lv).alias("log2fc"),
         to_double(sv).alias("stat_value"),
         bad_value.alias("bad_value"),
+        *others,
     )
 
 
@@ -250,25 +251,39 @@ class ResultLines:
     def usable_lines(self, batches: DataFrame) -> DataFrame:
         """The usable lines of ``batches`` (batch_id and any other columns, which are kept).
 
-        Only files that give a usable line are joined to the lines."""
+        Only files that give a usable line are joined to the lines.  Their batches are readable, so
+        every value is a number or missing and is not checked again.  The files are stored first: with
+        their size known, they are sent to the lines and not shuffled with them."""
         own = [c for c in batches.columns if c != "batch_id"]
         files = self.readable_files.where(F.col("n_usable") > 0).join(batches, "batch_id")
+        files = materialize(files.select("batch_id", "file_name", "experiment_id", *own), "usable_files")
+        lines = self.result_lines.where(is_csv("file_name")).select(
+            "batch_id",
+            "file_name",
+            nullify("gene_id").alias("gene_id"),
+            *[number_value(nullify(c)).alias(c) for c in ("log2fc", "stat_value")],
+        )
         return (
-            self.typed.where(would_be_usable())
-            .join(files.select("batch_id", "file_name", "experiment_id", *own), ["batch_id", "file_name"])
+            lines.where(would_be_usable())
+            .join(files, ["batch_id", "file_name"])
             .select("batch_id", "gene_id", "experiment_id", "log2fc", "stat_value", *own)
         )
 
+    @cached_property
+    def problem_shapes(self) -> DataFrame:
+        """The (batch_id, file_name, n_fields) with unreadable lines and whether they are ragged, stored."""
+        return materialize(
+            self.shapes.where(F.col("n_problems") > 0).select("batch_id", "file_name", "n_fields", "ragged"), "problem_shapes"
+        )
+
     def problem_lines(self) -> DataFrame:
         """Unreadable lines with the offending text: an unparsable value first,
-        else 'ragged line' (the field count differs from the header).  One scan:
-        the few ragged (file, field count) shapes are joined to the lines."""
-        ragged_shapes = (
-            self.shapes.where(F.col("ragged"))
-            .select("batch_id", "file_name", "n_fields")
-            .withColumn("is_ragged", F.lit(True))
-        )
-        lines = self.typed.join(ragged_shapes, ["batch_id", "file_name", "n_fields"], "left")
-        return lines.where(F.col("bad_value").isNotNull() | F.col("is_ragged").isNotNull()).select(
+        else 'ragged line' (the field count differs from the header).  Only lines of a
+        (file, field count) that has problems are read for their values."""
+        shape = ["batch_id", "file_name", "n_fields"]
+        found = self.problem_shapes.withColumnsRenamed({c: f"of_{c}" for c in shape})
+        same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in shape]
+        lines = typed_lines(self.result_lines.join(found, same), "ragged")
+        return lines.where(F.col("bad_value").isNotNull() | F.col("ragged")).select(
             "batch_id", "file_name", F.coalesce(F.col("bad_value"), F.lit("ragged line")).alias("problem")
         )

@@ -35,3 +35,25 @@ def test_repeated_lines_are_grouped_where_they_were_dealt(spark, monkeypatch, ca
     assert lines > 1000
     repeated_result_lines(t.result_lines).explain()
     assert f", {-(-lines // 100)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_result_lines_stay_in_place_when_files_are_looked_up(spark, capsys):
+    t = load_tables(spark, data_dir("sf0.001"))
+    r = ResultLines(t.result_files, t.result_lines, t.manifest_lines)
+    for lines in (r.usable_lines(t.batches.select("batch_id")), r.problem_lines()):
+        assert lines.count()
+        lines.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_lines_to_publish_are_not_checked_for_numbers_again(spark, capsys):
+    t = load_tables(spark, data_dir("sf0.001"))
+    r = ResultLines(t.result_files, t.result_lines, t.manifest_lines)
+    usable = r.usable_lines(t.batches.select("batch_id"))
+    usable.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+    resolved = r.resolved().where("experiment_id is not null and gene_id is not null and log2fc is not null and not isnan(log2fc)")
+    columns = ["batch_id", "gene_id", "experiment_id", "log2fc", "stat_value"]
+    assert not usable.select(columns).exceptAll(resolved.select(columns)).count()
+    assert usable.count() == resolved.count()
