@@ -26,7 +26,7 @@ from batchgate.plans import folders
 from batchgate.plans import ingest as I
 from batchgate.plans import repair as R
 from batchgate.schemas import INGEST_LOG_SCHEMA
-from batchgate.session import fresh_name, shared_path, stable_name
+from batchgate.session import fresh_name, materialize, shared_path, stable_name
 from batchgate.sources import batch_folders
 from batchgate.sources.store import Store
 from batchgate.sources.tables import BatchTables, load_tables, read_table
@@ -392,7 +392,8 @@ def ingest_one_batch(
 
 def as_submitted(t: BatchTables) -> BatchTables:
     """The batch tables without the result files that were changed or added after their batch was submitted."""
-    late = P.late_result_files(t.batches, t.result_files).select("batch_id", "file_name")
+    # stored, so that the few late files are sent to the lines and not shuffled with them
+    late = materialize(P.late_result_files(t.batches, t.result_files).select("batch_id", "file_name"), "late_files")
     return t.replace(**{name: t.table(name).join(late, ["batch_id", "file_name"], "left_anti") for name in ("result_files", "result_lines")})
 
 
