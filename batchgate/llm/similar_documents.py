@@ -73,21 +73,26 @@ def class_of(hashes: np.ndarray) -> int:
     return int(mix(np.array([mix(hashes).sum(dtype=np.uint64) + np.uint64(len(hashes))]))[0].astype(np.int64))
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
+def similar(a: np.ndarray, b: np.ndarray, by_chance: int = 0) -> bool:
     """Whether two sorted sets reach the similarity, by binary search of the smaller in the larger.
 
-    Halves of hashes can be equal by chance. Sets of halves are similar only if they would be so
-    without more such shingles than ever occur; this misses a few pairs at the very limit.
+    ``by_chance`` of the common hashes do not count.
     """
     small, large = (a, b) if len(a) <= len(b) else (b, a)
     if 100 * len(small) < SIMILAR * len(large):
         return False
     common = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
-    if a.dtype == np.uint32:
-        common -= 2 + len(large) // 1000 + (len(small) * len(large) >> 30)
+    common -= by_chance
     return 100 * common >= SIMILAR * (len(a) + len(b) - common)
 
 
+def certain(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two similar sets would be so without more chance hits than halves of hashes ever have."""
+    if a.dtype != np.uint32:
+        return True
+    return similar(a, b, 2 + max(len(a), len(b)) // 1000 + (len(a) * len(b) >> 30))
+
+
 def parity_map(hashes: np.ndarray) -> bytes:
     """MAP_BITS bits, each telling whether an odd number of the set's shingles falls on it."""
     odd = np.bincount((mix(hashes) % np.uint64(MAP_BITS)).astype(np.int64), minlength=MAP_BITS) & 1
@@ -169,6 +174,9 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A set leads if it has no similar leader, or if it is central: similar to half of them. Leaders
     without a similar set for the longest time give way to new ones. Leaders that links of this key
     connect already need one link only, so a group gets no more links than it has members.
+
+    A certain link names the smaller class first. One that names the larger first is so close to the limit that
+    the whole hashes have to decide.
     """
     key, leaders, part = None, [], {}
     for batch in batches:
@@ -180,7 +188,8 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             close = [similar(own, hashes) for _, hashes in leaders]
             near = list(itertools.compress(leaders, close))
             joined = {part[leader]: leader for leader, _ in near}
-            edges.extend((name, leader) for leader in joined.values())
+            found = dict(leaders)
+            edges.extend(sorted((name, leader), reverse=not certain(own, found[leader])) for leader in joined.values())
             others = [leader for leader, same in zip(leaders, close, strict=True) if not same]
             leads = [(name, own)] if 2 * len(near) >= len(leaders) or not near else []
             leaders = [*leads, *near, *others][:LEADERS]
@@ -251,7 +260,7 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes in one list whose components differ; rows come sorted by shingle and component.
+    """Pairs of classes in one list whose components differ, and these; rows come sorted by shingle and component.
 
     Every row meets the first row of a later component in its list, then the one after it, and so on, all rows at once.
     """
@@ -268,13 +277,34 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             i, j = one[close], other[close]
             if len(i):
                 need = np.minimum(spare(n[i]), spare(least_overlap(n[i])))
-                yield pa.record_batch([pa.array(np.minimum(name[i], name[j])), pa.array(np.maximum(name[i], name[j])), pa.array(need)], names=["a", "b", "need"])
+                ends = [pa.array(pick(x[i], x[j])) for x in (name, part) for pick in (np.minimum, np.maximum)]
+                yield pa.record_batch([*ends, pa.array(need)], names=["a", "b", "low", "high", "need"])
             left = other + 1 < end[one]
             one, other = one[left], other[left] + 1
 
 
+def _probe(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The (a, b) pairs of classes whose whole sets are similar. Only the sets of these classes are shuffled."""
+    columns = pairs.columns
+    pairs = materialize(pairs, "pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = materialize(sets.join(named, "class", "left_semi"), "named_sets")
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = ([np.frombuffer(d, np.uint64) for d in batch.column(c).to_pylist()] for c in (0, 1))
+            keep = pa.array([similar(x, y) for x, y in zip(left, right, strict=True)], pa.bool_())
+            yield batch.select(columns).filter(keep)
+
+    one, other = (sets.select(F.col("class").alias(c), F.col("hashes").alias(f"{c}_hashes")) for c in ("a", "b"))
+    return pairs.join(one, "a").join(other, "b").select("a_hashes", "b_hashes", *columns).mapInArrow(probe, pairs.schema)
+
+
 def _links_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Links between classes of different components, from the short lists and then from the long ones."""
+    """Links between different components, from the short lists of their classes and then from the long ones.
+
+    However many classes link two components, they get one link.
+    """
     spark = sets.sparkSession
     lengths = np.zeros(CELLS, np.int64)
     for r in sets.select("hashes").mapInArrow(_lengths, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("n")).collect():
@@ -297,18 +327,17 @@ def _links_across(sets: DataFrame, parts: DataFrame) -> DataFrame:
         lists.join(mixed, "hash", "left_semi")
         .repartition(partitions(spark), "hash")
         .sortWithinPartitions("hash", "part", "class")
-        .mapInArrow(_across, "a long, b long, need long")
+        .mapInArrow(_across, "a long, b long, low long, high long, need long")
     )
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("found"), F.min("need").alias("need")).where("found >= need").select("a", "b")
+    pairs = pairs.groupBy("a", "b", "low", "high").agg(F.count("*").alias("found"), F.min("need").alias("need")).where("found >= need")
+    return _probe(pairs.select("a", "b", "low", "high"), sets).select(F.col("low").alias("a"), F.col("high").alias("b")).distinct()
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = ([np.frombuffer(d, np.uint64) for d in batch.column(c).to_pylist()] for c in (2, 3))
-            keep = pa.array([similar(x, y) for x, y in zip(left, right, strict=True)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
 
-    one, other = (sets.select(F.col("class").alias(c), F.col("hashes").alias(f"{c}_hashes")) for c in ("a", "b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "a_hashes", "b_hashes").mapInArrow(probe, "a long, b long")
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (node, component) after links between them; a node that is in none is one of its own."""
+    whole = components(links)
+    inside = parts.join(whole.toDF("component", "whole"), "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+    return inside.union(whole.join(parts, "node", "left_anti"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -344,8 +373,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .mapInArrow(_follow, "a long, b long"),
         "led",
     )
-    links = led.union(materialize(_links_across(sets, components(led)), "linked"))
-    parts = components(links)
+    checked = materialize(_probe(led.where("a > b").distinct(), sets), "checked")
+    parts = components(led.where("a < b").union(checked))
+    parts = _merged(parts, materialize(_links_across(sets, parts), "linked"))
     named = classes.join(parts, classes["class"] == parts["node"], "left").select("doc_id", "class", "n", F.coalesce("component", "class").alias("part"))
     first = named.where("n > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return named.join(first, (named["part"] == first["part"]) & (named["n"] > 0), "left").select(

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchgate.llm import similar_documents as sd
@@ -67,3 +68,18 @@ def test_parity_maps_never_rule_out_a_similar_set():
         assert all(a or not sd.similar(own, o) for a, o in zip(allowed, others, strict=True))
         if size == 150:
             assert not allowed[-1]
+
+
+def test_leaders_do_not_miss_large_sets_at_the_very_limit():
+    shingles = np.arange(1, 163, dtype=np.uint32)
+    rows = [(1, 7, shingles[:146].tobytes()), (1, 3, shingles[16:].tobytes())]  # 130 of 162 are common
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["key", "class", "hashes"])
+    (links,) = sd._follow(iter([batch]))
+    assert links.to_pylist() == [{"a": 7, "b": 3}]  # the larger class first: to be compared in full
+
+
+def test_two_components_get_one_link_however_many_classes_are_similar(spark):
+    sets = [(i, np.sort(np.append(np.arange(40), 100 + i)).astype(np.uint64).tobytes()) for i in range(12)]
+    parts = [(i, i // 6 * 6) for i in range(12)]
+    links = sd._links_across(spark.createDataFrame(sets, "class long, hashes binary"), spark.createDataFrame(parts, "node long, component long"))
+    assert [tuple(r) for r in links.collect()] == [(0, 6)]
